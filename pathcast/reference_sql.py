@@ -1,3 +1,141 @@
-"""DuckDB SQL stating what some queries return, used by the tests as an independent check."""
+"""DuckDB SQL stating what some queries return, over the landed tables registered as views.
 
-QUERIES: dict[str, str] = {}
+The tests run each statement and the matching query on the same tables and
+compare the rows. The SQL is written independently of the Spark plans (plain
+joins, correlated subqueries, no shared helpers), so agreement is evidence.
+"""
+
+# Shared pieces: distinct cell positions, cell text as read (numbers in
+# shortest decimal form) and the white-space class that sheet names collapse.
+_CELLS = """
+WITH d AS (
+  SELECT workbook_id, sheet, row_num, col_num,
+         any_value(cell_text) AS cell_text, any_value(cell_number) AS cell_number
+  FROM sheet_cells GROUP BY ALL
+),
+t AS (
+  SELECT *, coalesce(cell_text,
+           CASE WHEN cell_number = trunc(cell_number) AND abs(cell_number) < 1e15
+                THEN CAST(CAST(cell_number AS BIGINT) AS VARCHAR)
+                ELSE CAST(cell_number AS VARCHAR) END) AS txt
+  FROM d
+)"""
+
+_SPACE_RUN = r"[\s\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{000B}]+"
+_TRIM = r"^[\s\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{000B}]+|[\s\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{000B}]+$"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+DEDUPE_CELLS_SQL = """
+SELECT workbook_id, sheet, row_num, col_num,
+       any_value(cell_text) AS cell_text, any_value(cell_number) AS cell_number
+FROM sheet_cells GROUP BY ALL
+"""
+
+SHEET_CELL_PROFILE_SQL = _CELLS + """
+SELECT workbook_id, sheet,
+       count(cell_text) AS n_text, count(cell_number) AS n_number,
+       count(*) FILTER (WHERE cell_text IS NULL AND cell_number IS NULL) AS n_blank,
+       count(DISTINCT row_num) AS n_rows, CAST(max(row_num) AS INTEGER) AS max_row,
+       CAST(max(col_num) AS INTEGER) AS max_col
+FROM d GROUP BY ALL
+"""
+
+HEADER_INVENTORY_SQL = _CELLS + f"""
+SELECT regexp_replace(sheet, '{_SPACE_RUN}', '_', 'g') AS table_name, col_num, txt AS header,
+       count(DISTINCT workbook_id) AS n_workbooks
+FROM t WHERE row_num = 1 AND txt IS NOT NULL
+GROUP BY ALL
+"""
+
+MANIFEST_SCAN_SQL = _CELLS + f""",
+ip AS (SELECT * FROM t WHERE sheet = 'Input_Params'),
+pos AS (
+  SELECT workbook_id,
+         min(col_num) FILTER (WHERE txt = 'SheetName') AS c_name,
+         min(col_num) FILTER (WHERE txt = 'YrStartCol') AS c_start,
+         min(col_num) FILTER (WHERE txt = 'ValueName') AS c_value
+  FROM ip WHERE row_num = 1 GROUP BY 1
+),
+body AS (SELECT DISTINCT workbook_id, row_num FROM ip WHERE row_num > 1),
+parsed AS (
+  SELECT b.workbook_id, b.row_num, n.txt AS sheet_name, v.txt AS value_name,
+         coalesce(s.cell_number,
+           CASE WHEN regexp_full_match(regexp_replace(s.cell_text, '{_TRIM}', '', 'g'), '{_DECIMAL}')
+                THEN TRY_CAST(regexp_replace(s.cell_text, '{_TRIM}', '', 'g') AS DOUBLE) END) AS start_value
+  FROM body b LEFT JOIN pos p USING (workbook_id)
+  LEFT JOIN ip n ON n.workbook_id = b.workbook_id AND n.row_num = b.row_num AND n.col_num = p.c_name
+  LEFT JOIN ip s ON s.workbook_id = b.workbook_id AND s.row_num = b.row_num AND s.col_num = p.c_start
+  LEFT JOIN ip v ON v.workbook_id = b.workbook_id AND v.row_num = b.row_num AND v.col_num = p.c_value
+)
+SELECT workbook_id, row_num, sheet_name,
+       CASE WHEN start_value > -2147483649 AND start_value < 2147483648
+            THEN CAST(trunc(start_value) AS INTEGER) END AS yr_start_col,
+       value_name
+FROM parsed
+"""
+
+ADOPTION_RAMP_SQL = """
+SELECT scenario_id, workbook_id, technology, CAST(y AS INTEGER) AS year, annual_increase,
+       annual_increase * (y - 2025) AS saturation_increase
+FROM adoption_scenarios, range(2025, 2031) AS r(y)
+"""
+
+_UPLOADS = """
+WITH u AS (SELECT DISTINCT ON (upload_id) * FROM workbook_uploads ORDER BY upload_id),
+arrivals AS (
+  SELECT u.*,
+    NOT EXISTS (
+      SELECT 1 FROM u e
+      WHERE e.utility_code = u.utility_code AND e.plan_name = u.plan_name
+        AND (e.received_at < u.received_at OR (e.received_at = u.received_at AND e.upload_id < u.upload_id))
+        AND (e.revision > u.revision OR (e.revision = u.revision AND (e.received_at > u.received_at
+             OR (e.received_at = u.received_at AND e.upload_id > u.upload_id))))
+    ) AS became_current
+  FROM u
+)"""
+
+CURRENT_REVISION_UPSERT_SQL = """
+WITH u AS (SELECT DISTINCT ON (upload_id) * FROM workbook_uploads ORDER BY upload_id),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY utility_code, plan_name
+                               ORDER BY revision DESC, received_at DESC, upload_id DESC) AS pos
+  FROM u
+)
+SELECT utility_code, plan_name, upload_id, workbook_id, revision, received_at FROM ranked WHERE pos = 1
+"""
+
+PLAN_REVISION_HISTORY_SQL = _UPLOADS + """
+SELECT utility_code, plan_name, upload_id, workbook_id, revision, received_at AS valid_from,
+       lead(received_at) OVER (PARTITION BY utility_code, plan_name ORDER BY received_at, upload_id) AS valid_to
+FROM arrivals WHERE became_current
+"""
+
+OUT_OF_ORDER_UPLOADS_SQL = _UPLOADS + """
+SELECT a.upload_id, a.utility_code, a.plan_name, a.revision, a.received_at,
+  (SELECT e.upload_id FROM u e
+   WHERE e.utility_code = a.utility_code AND e.plan_name = a.plan_name
+     AND (e.received_at < a.received_at OR (e.received_at = a.received_at AND e.upload_id < a.upload_id))
+   ORDER BY e.revision DESC, e.received_at DESC, e.upload_id DESC LIMIT 1) AS current_upload_id,
+  (SELECT e.revision FROM u e
+   WHERE e.utility_code = a.utility_code AND e.plan_name = a.plan_name
+     AND (e.received_at < a.received_at OR (e.received_at = a.received_at AND e.upload_id < a.upload_id))
+   ORDER BY e.revision DESC, e.received_at DESC, e.upload_id DESC LIMIT 1) AS current_revision
+FROM arrivals a WHERE NOT became_current
+"""
+
+UNDECODED_UPLOADS_SQL = CURRENT_REVISION_UPSERT_SQL.replace(
+    "SELECT utility_code, plan_name, upload_id, workbook_id, revision, received_at FROM ranked WHERE pos = 1",
+    """SELECT upload_id, workbook_id, utility_code, plan_name, revision, received_at, pos = 1 AS is_current
+FROM ranked WHERE workbook_id NOT IN (SELECT DISTINCT workbook_id FROM sheet_cells)""")
+
+QUERIES = {
+    "dedupe_cells": DEDUPE_CELLS_SQL,
+    "sheet_cell_profile": SHEET_CELL_PROFILE_SQL,
+    "header_inventory": HEADER_INVENTORY_SQL,
+    "manifest_scan": MANIFEST_SCAN_SQL,
+    "adoption_ramp": ADOPTION_RAMP_SQL,
+    "current_revision_upsert": CURRENT_REVISION_UPSERT_SQL,
+    "plan_revision_history": PLAN_REVISION_HISTORY_SQL,
+    "out_of_order_uploads": OUT_OF_ORDER_UPLOADS_SQL,
+    "undecoded_uploads": UNDECODED_UPLOADS_SQL,
+}
