@@ -17,9 +17,13 @@ with map-side partial aggregation that also collapses repeated cells). Sheet
 level facts (extent, header cells, manifest entries and their checks) are small
 aggregates of that table. Row-level work joins the row table to one small spec
 row per sheet on ``(workbook_id, sheet)``; identifier and year values are then
-read from the row's own map, so no second pass over the cells is needed. A sheet
-with very many rows is one hot join key; adaptive execution splits its
-partition (skew join), and nothing groups a whole sheet into one task.
+read from the row's own map, so no second pass over the cells is needed.
+
+A sheet with very many rows would be one hot join key. The largest sheets are
+found from the stored sheet table (a bounded top-k above a row threshold);
+their rows meet a broadcast of their specs with no shuffle, and the remaining
+rows take an ordinary shuffle join in which no key is large. Nothing groups a
+whole sheet into one task.
 """
 
 from __future__ import annotations
@@ -100,6 +104,13 @@ def cell_number_at(cells: Column, col_num: Column) -> Column:
     return _lookup(cells, col_num)["number"]
 
 
+# A sheet with more data rows than this is hot: its rows meet their sheet spec
+# through a broadcast instead of a shuffle. At most MAX_HOT_SHEETS are treated so;
+# the list is collected from the stored sheet table and is bounded by that limit.
+HOT_SHEET_ROWS = 200_000
+MAX_HOT_SHEETS = 1_000
+
+
 class WorkbookLoad:
     """Lazily built load plans for every workbook of a cell table.
 
@@ -108,10 +119,13 @@ class WorkbookLoad:
     Spark reuse its shuffle.
     """
 
-    def __init__(self, cells: DataFrame, settings: ModelSettings = ModelSettings(), materialize: bool = True):
+    def __init__(self, cells: DataFrame, settings: ModelSettings = ModelSettings(), materialize: bool = True,
+                 hot_sheet_rows: int = HOT_SHEET_ROWS, max_hot_sheets: int = MAX_HOT_SHEETS):
         self.source = cells
         self.settings = settings
         self.materialize = materialize
+        self.hot_sheet_rows = hot_sheet_rows
+        self.max_hot_sheets = max_hot_sheets
 
     def _keep(self, df: DataFrame) -> DataFrame:
         """Store a small sheet-level table once (reliable checkpoint in the shared folder).
@@ -174,6 +188,30 @@ class WorkbookLoad:
             F.col("cell.number").alias("header_number"),
         )
 
+    @cached_property
+    def hot_sheets(self) -> list[tuple[int, str]]:
+        """The largest sheets above ``hot_sheet_rows`` data rows (at most ``max_hot_sheets``)."""
+        top = (self.sheets.filter(F.col("n_data_rows") > self.hot_sheet_rows)
+               .orderBy(F.col("n_data_rows").desc()).limit(self.max_hot_sheets)
+               .select("workbook_id", "sheet").collect())
+        return [(r.workbook_id, r.sheet) for r in top]
+
+    def rows_with_spec(self, rows: DataFrame, spec: DataFrame) -> DataFrame:
+        """Join sheet rows to a small per-sheet spec on ``(workbook_id, sheet)``.
+
+        Rows of hot sheets join a broadcast of their (bounded) specs without a
+        shuffle; all other rows take an ordinary shuffle join, where no key is
+        large. Without hot sheets this is one plain join.
+        """
+        keys = ["workbook_id", "sheet"]
+        if not self.hot_sheets:
+            return rows.join(spec, keys)
+        hot = F.broadcast(rows.sparkSession.createDataFrame(self.hot_sheets, "workbook_id long, sheet string"))
+        hot_spec = F.broadcast(spec.join(hot, keys, "left_semi"))
+        hot_part = rows.join(hot, keys, "left_semi").join(hot_spec, keys)
+        cold_part = rows.join(hot, keys, "left_anti").join(spec.join(hot, keys, "left_anti"), keys)
+        return hot_part.unionByName(cold_part)
+
     # --------------------------------------------------------------- manifest
     @cached_property
     def manifest_workbooks(self) -> DataFrame:
@@ -186,8 +224,9 @@ class WorkbookLoad:
         name_col, start_col, value_col = MANIFEST_HEADERS
         header = F.col("header")
         positions = (
-            self.header_cells.filter(F.col("sheet") == MANIFEST_SHEET)
-            .groupBy("workbook_id")
+            self.extent.filter(F.col("sheet") == MANIFEST_SHEET).select("workbook_id", "sheet")
+            .join(self.header_cells, ["workbook_id", "sheet"], "left")
+            .groupBy("workbook_id", "sheet")
             .agg(
                 F.min(F.when(header == name_col, F.col("col_num"))).alias("c_name"),
                 F.min(F.when(header == start_col, F.col("col_num"))).alias("c_start"),
@@ -195,7 +234,7 @@ class WorkbookLoad:
             )
         )
         body = self.data_rows.filter(F.col("sheet") == MANIFEST_SHEET)
-        joined = body.join(positions, "workbook_id", "left")
+        joined = self.rows_with_spec(body, positions)
         start_cell = _lookup(F.col("cells"), F.col("c_start"))
         return joined.select(
             "workbook_id",
@@ -299,7 +338,7 @@ class WorkbookLoad:
     def _mixed_cells_by_entry(self) -> DataFrame:
         """Text cells at or right of the year-start column in data rows, per manifest entry."""
         entries = self._start_ok_entries.select("workbook_id", "sheet", "manifest_row", "yr_start_col")
-        joined = self.data_rows.join(entries, ["workbook_id", "sheet"])
+        joined = self.rows_with_spec(self.data_rows, entries)
         text_in_years = F.map_filter(
             "cells", lambda k, v: (k >= F.col("yr_start_col")) & v["text"].isNotNull())
         return joined.select(
@@ -422,7 +461,7 @@ class WorkbookLoad:
         """
         entries = self.valid_entries if entries is None else entries
         spec = entries.select("workbook_id", "sheet", "table_name", "value_name", "year_cols")
-        joined = self.data_rows.join(spec, ["workbook_id", "sheet"])
+        joined = self.rows_with_spec(self.data_rows, spec)
         return joined.select(
             "workbook_id", "table_name", "sheet", "row_num", "value_name", "cells",
             F.inline("year_cols"),
@@ -459,7 +498,7 @@ class WorkbookLoad:
         )
         spec = entries.join(id_positions, ["workbook_id", "manifest_row"], "left").select(
             "workbook_id", "sheet", "year_cols", *[f"__c_{out}" for out in identifiers])
-        joined = self.data_rows.join(spec, ["workbook_id", "sheet"])
+        joined = self.rows_with_spec(self.data_rows, spec)
         ids = [cell_text_at(F.col("cells"), F.col(f"__c_{out}")).alias(out) for out in identifiers]
         return joined.select(
             "workbook_id", "row_num", *ids, "cells", F.inline("year_cols"),
@@ -473,15 +512,17 @@ class WorkbookLoad:
         """Typed rows of a static sheet: text columns as read, number columns null unless numeric."""
         headers = {**text_columns, **number_columns}
         positions = (
-            self.header_cells.filter((F.col("sheet") == sheet) & F.col("header").isin(*headers.values()))
-            .groupBy("workbook_id")
+            self.extent.filter(F.col("sheet") == sheet).select("workbook_id", "sheet")
+            .join(self.header_cells.filter(F.col("header").isin(*headers.values())),
+                  ["workbook_id", "sheet"], "left")
+            .groupBy("workbook_id", "sheet")
             .agg(*[F.min(F.when(F.col("header") == h, F.col("col_num"))).alias(f"__c_{out}")
                    for out, h in headers.items()])
         )
         body = self.data_rows.filter(F.col("sheet") == sheet)
         if loaded_only:
             body = body.join(self.loaded_workbooks, "workbook_id", "left_semi")
-        joined = body.join(positions, "workbook_id", "left")
+        joined = self.rows_with_spec(body, positions)
         cols = [cell_text_at(F.col("cells"), F.col(f"__c_{out}")).alias(out) for out in text_columns]
         cols += [cell_number_at(F.col("cells"), F.col(f"__c_{out}")).alias(out) for out in number_columns]
         return joined.select("workbook_id", "row_num", *cols)

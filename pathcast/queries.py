@@ -16,6 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pathcast.functions.values import clean_sum
 from pathcast.plans import baseline as B
 from pathcast.plans import jobs as J
 from pathcast.plans import profile as P
@@ -316,7 +317,7 @@ def statewide_consumption_by_fuel(spark, folder):
     wbs = p.current.select("workbook_id").distinct().join(p.computed, "workbook_id", "left_semi")
     rows = p.computed_consumption.join(wbs, "workbook_id", "left_semi")
     return rows.groupBy("year", "fuel_type").agg(
-        B.clean_sum(F.col("consumption_mmbtu")).alias("consumption_mmbtu"),
+        clean_sum(F.col("consumption_mmbtu")).alias("consumption_mmbtu"),
         F.countDistinct("workbook_id").alias("n_workbooks"))
 
 
@@ -445,10 +446,11 @@ def planning_run(spark, folder):
     J.ingest_workbooks(spark, p.cells, layout, p.settings)
     inputs = J.stored_inputs(spark, layout, p.settings)
     J.forecast_baseline(spark, inputs, p.factors, layout)
-    ran = J.forecast_scenarios(spark, inputs, p.scenarios, layout, p.settings)
+    J.forecast_scenarios(spark, inputs, p.scenarios, layout, p.settings)
     load_status = spark.read.parquet(layout.path("load_status"))
     failures = spark.read.parquet(layout.path("baseline_skipped"))
+    ran = spark.read.parquet(layout.path("scenario_reasons")).filter(F.col("reason").isNull())
     status = R.run_status(load_status.select("workbook_id", "status"), failures,
-                          ran.select("scenario_id", "workbook_id").distinct())
+                          ran.select("scenario_id", "workbook_id"))
     J.write_table(status, layout.path("run_status"))
     return J._read(spark, layout.path("run_status"), status)

@@ -1,0 +1,24 @@
+"""Rows of hot sheets take the broadcast path; results must not change."""
+
+import os
+
+from pathcast.plans.series import SERIES
+from pathcast.plans.workbooks import WorkbookLoad
+from pathcast.sources.tables import read_cells
+
+
+def rows(df):
+    return sorted(repr(tuple(r)) for r in df.collect())
+
+
+def test_hot_path_gives_same_rows(spark, data_dir):
+    cells = read_cells(spark, os.path.join(data_dir, "sf0.001"))
+    plain = WorkbookLoad(cells)
+    split = WorkbookLoad(cells, hot_sheet_rows=5, max_hot_sheets=3)
+    assert plain.hot_sheets == []
+    assert len(split.hot_sheets) == 3
+    stock = SERIES["stock_series"]
+    for frame in (lambda load: load.unpivot_years(), lambda load: load.manifest,
+                  lambda load: load.mixed_year_cells(), lambda load: load.load_status,
+                  lambda load: load.annual_series(stock.table_name, stock.identifiers, "stock_value")):
+        assert rows(frame(plain)) == rows(frame(split))
