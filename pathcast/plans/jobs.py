@@ -17,14 +17,19 @@ from pyspark.sql import functions as F
 
 from pathcast.plans import baseline as B
 from pathcast.plans import scenario as S
-from pathcast.plans.series import SERIES, STOCK_TURNOVER, TECH_CHARACTERISTICS, ModelInputs
-from pathcast.sources.tables import CELL_SCHEMA
+from pathcast.plans.series import (SERIES, STOCK_TURNOVER, TECH_CHARACTERISTICS, ModelInputs, series_schema,
+                                   static_schema, typed_series)
 from pathcast.plans.workbooks import ModelSettings, WorkbookLoad
 
 
 def write_by_workbook(df: DataFrame, path: str, extra_partitions: tuple[str, ...] = ()) -> None:
-    """Replace the workbook partitions ``df`` covers, leaving the others in place."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the workbook partitions ``df`` covers, leaving the others in place.
+
+    The ``rebalance`` hint lets adaptive execution pack small workbooks into few
+    files and split a very large workbook over several tasks before the write.
+    """
+    balanced = df.hint("rebalance", *extra_partitions, "workbook_id")
+    (balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*extra_partitions, "workbook_id").parquet(path))
 
 
@@ -54,7 +59,8 @@ def ingest_workbooks(spark: SparkSession, cells: DataFrame, layout: JobLayout,
     """Load every landed workbook, store its tables and quarantine the ones that fail.
 
     Stored: ``load_status``; ``long_values`` (one long table per table name,
-    partitioned by workbook); one typed table per series and static sheet (all
+    partitioned by workbook, with each row's identifier cells); one typed table
+    per series, projected from its table's partition, and per static sheet (all
     years); ``quarantine`` (cells of failing workbooks with their status).
     Returns the long rows of loaded workbooks.
     """
@@ -68,36 +74,38 @@ def ingest_workbooks(spark: SparkSession, cells: DataFrame, layout: JobLayout,
     write_by_workbook(cells.join(failing, "workbook_id"),
                       layout.path("quarantine"))
 
-    long_rows = load.unpivot_years(load.valid_entries.join(loaded, "workbook_id", "left_semi")).select(
-        "workbook_id", "table_name", "row_num", "year", "value")
+    long_rows = load.long_with_identifiers(load.valid_entries.join(loaded, "workbook_id", "left_semi")).select(
+        "workbook_id", "table_name", "row_num", "year", "value", "ids")
     write_by_workbook(long_rows, layout.path("long_values"), extra_partitions=("table_name",))
+    stored_long = _read(spark, layout.path("long_values"), long_rows)
 
-    for name, spec in SERIES.items():
-        typed = load.annual_series(spec.table_name, spec.identifiers, spec.value_column, horizon_only=False,
-                                   loaded_only=False).join(loaded, "workbook_id", "left_semi")
-        write_by_workbook(typed, layout.path("series", name))
+    for name in SERIES:
+        # Each typed table reads only its own table_name partition of the stored long rows.
+        write_by_workbook(typed_series(stored_long, name), layout.path("series", name))
     for sheet, text, numbers in (TECH_CHARACTERISTICS, STOCK_TURNOVER):
         typed = load.static_table(sheet, text, numbers, loaded_only=False).join(loaded, "workbook_id", "left_semi")
         write_by_workbook(typed, layout.path("static", sheet))
-    return _read(spark, layout.path("long_values"), long_rows).join(loaded, "workbook_id", "left_semi")
+    return stored_long.join(loaded, "workbook_id", "left_semi").drop("ids")
+
+
+def _read_schema(spark: SparkSession, path: str, schema) -> DataFrame:
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def stored_inputs(spark: SparkSession, layout: JobLayout,
                   settings: ModelSettings = ModelSettings()) -> ModelInputs:
     """Model inputs read from an ingest's stored tables (horizon applied where the model needs it)."""
-    template = ModelInputs.from_load(WorkbookLoad(spark.createDataFrame([], CELL_SCHEMA), settings))
     status = spark.read.parquet(layout.path("load_status"))
     loaded = status.filter(F.col("status") == "ok").select("workbook_id")
     tables = {}
     for name, spec in SERIES.items():
-        df = _read(spark, layout.path("series", name), template[name].limit(0))
+        df = _read_schema(spark, layout.path("series", name), series_schema(name))
         if spec.horizon_only:
             df = df.filter(settings.in_horizon(F.col("year")))
         tables[name] = df.join(loaded, "workbook_id", "left_semi")
-    tables["tech_characteristics"] = _read(spark, layout.path("static", TECH_CHARACTERISTICS[0]),
-                                           template["tech_characteristics"].limit(0))
-    tables["stock_turnover"] = _read(spark, layout.path("static", STOCK_TURNOVER[0]),
-                                     template["stock_turnover"].limit(0))
+    for key, (sheet, text, numbers) in (("tech_characteristics", TECH_CHARACTERISTICS),
+                                        ("stock_turnover", STOCK_TURNOVER)):
+        tables[key] = _read_schema(spark, layout.path("static", sheet), static_schema(text, numbers))
     return ModelInputs(tables, loaded, settings)
 
 

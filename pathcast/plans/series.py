@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pathcast.plans.workbooks import WorkbookLoad
 
@@ -51,6 +53,41 @@ TECH_CHARACTERISTICS = (
 STOCK_TURNOVER = ("Stock_Turnover", {"technology": "Demand Technology"}, {"lifetime": "Lifetime"})
 
 
+LONG_SCHEMA = T.StructType([
+    T.StructField("workbook_id", T.LongType()),
+    T.StructField("table_name", T.StringType()),
+    T.StructField("row_num", T.IntegerType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("ids", T.MapType(T.StringType(), T.StringType())),
+])
+
+
+def series_schema(name: str) -> T.StructType:
+    spec = SERIES[name]
+    return T.StructType(
+        [T.StructField("workbook_id", T.LongType()), T.StructField("row_num", T.IntegerType())]
+        + [T.StructField(out, T.StringType()) for out in spec.identifiers]
+        + [T.StructField("year", T.IntegerType()), T.StructField(spec.value_column, T.DoubleType())])
+
+
+def static_schema(text_columns: dict, number_columns: dict) -> T.StructType:
+    return T.StructType(
+        [T.StructField("workbook_id", T.LongType()), T.StructField("row_num", T.IntegerType())]
+        + [T.StructField(out, T.StringType()) for out in text_columns]
+        + [T.StructField(out, T.DoubleType()) for out in number_columns])
+
+
+def typed_series(long_rows: DataFrame, name: str) -> DataFrame:
+    """A typed series projected from long rows that carry an ``ids`` map (all years)."""
+    spec = SERIES[name]
+    rows = long_rows.filter(F.col("table_name") == spec.table_name)
+    return rows.select(
+        "workbook_id", "row_num",
+        *[F.col("ids")[header].alias(out) for out, header in spec.identifiers.items()],
+        "year", F.col("value").alias(spec.value_column))
+
+
 def series(load: WorkbookLoad, name: str, horizon_only: bool | None = None) -> DataFrame:
     """A typed series of loaded workbooks, by name (a key of ``SERIES``)."""
     spec = SERIES[name]

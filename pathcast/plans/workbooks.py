@@ -471,6 +471,36 @@ class WorkbookLoad:
             "value_name",
         )
 
+    def long_with_identifiers(self, entries: DataFrame | None = None) -> DataFrame:
+        """Long rows of every loaded sheet with its identifier cells as a map ``header -> text``.
+
+        One pass over the row table serves every annual table: a typed series
+        is then a projection of its ``table_name`` (see ``typed_series``).
+        Identifier columns are those left of the year columns; a repeated header
+        takes its leftmost column.
+        """
+        entries = self.valid_entries if entries is None else entries
+        index = (
+            self.header_cells.join(entries.select("workbook_id", "sheet", "manifest_row", "yr_start_col"),
+                                   ["workbook_id", "sheet"])
+            .filter((F.col("col_num") < F.col("yr_start_col")) & F.col("header").isNotNull())
+            .groupBy("workbook_id", "manifest_row", "header").agg(F.min("col_num").alias("col_num"))
+            .groupBy("workbook_id", "manifest_row")
+            .agg(F.map_from_entries(F.collect_list(F.struct("header", "col_num"))).alias("id_cols"))
+        )
+        spec = entries.join(index, ["workbook_id", "manifest_row"], "left").select(
+            "workbook_id", "sheet", "table_name", "value_name", "year_cols",
+            F.coalesce("id_cols", F.create_map().cast("map<string,int>")).alias("id_cols"))
+        joined = self.rows_with_spec(self.data_rows, spec)
+        ids = F.transform_values("id_cols", lambda header, col: cell_text_at(F.col("cells"), col))
+        return joined.select(
+            "workbook_id", "table_name", "sheet", "row_num", "value_name", "cells", ids.alias("ids"),
+            F.inline("year_cols"),
+        ).select(
+            "workbook_id", "table_name", "sheet", "row_num", "year",
+            cell_number_at(F.col("cells"), F.col("col_num")).alias("value"), "value_name", "ids",
+        )
+
     def annual_series(self, table_name: str, identifiers: dict[str, str], value_column: str,
                       horizon_only: bool = True, loaded_only: bool = True) -> DataFrame:
         """Typed long series of one annual table, with identifier columns read from the same row.
