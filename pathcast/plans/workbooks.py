@@ -516,26 +516,10 @@ class WorkbookLoad:
             s = self.settings
             entries = entries.withColumn(
                 "year_cols", F.filter("year_cols", lambda c: s.in_horizon(c["year"])))
-        id_positions = (
-            self.header_cells.join(
-                entries.select("workbook_id", "sheet", "manifest_row", "yr_start_col"),
-                ["workbook_id", "sheet"])
-            .filter((F.col("col_num") < F.col("yr_start_col"))
-                    & F.col("header").isin(*identifiers.values()))
-            .groupBy("workbook_id", "manifest_row")
-            .agg(*[F.min(F.when(F.col("header") == h, F.col("col_num"))).alias(f"__c_{out}")
-                   for out, h in identifiers.items()])
-        )
-        spec = entries.join(id_positions, ["workbook_id", "manifest_row"], "left").select(
-            "workbook_id", "sheet", "year_cols", *[f"__c_{out}" for out in identifiers])
-        joined = self.rows_with_spec(self.data_rows, spec)
-        ids = [cell_text_at(F.col("cells"), F.col(f"__c_{out}")).alias(out) for out in identifiers]
-        return joined.select(
-            "workbook_id", "row_num", *ids, "cells", F.inline("year_cols"),
-        ).select(
-            "workbook_id", "row_num", *identifiers.keys(), "year",
-            cell_number_at(F.col("cells"), F.col("col_num")).alias(value_column),
-        )
+        long_rows = self.long_with_identifiers(entries)
+        return long_rows.select(
+            "workbook_id", "row_num", *[F.col("ids")[h].alias(out) for out, h in identifiers.items()],
+            "year", F.col("value").alias(value_column))
 
     def static_table(self, sheet: str, text_columns: dict[str, str],
                      number_columns: dict[str, str], loaded_only: bool = True) -> DataFrame:
