@@ -139,3 +139,199 @@ QUERIES = {
     "out_of_order_uploads": OUT_OF_ORDER_UPLOADS_SQL,
     "undecoded_uploads": UNDECODED_UPLOADS_SQL,
 }
+
+
+def _number_or_decimal(text: str, number: str) -> str:
+    trimmed = f"regexp_replace({text}, '{_TRIM}', '', 'g')"
+    return (f"coalesce({number}, CASE WHEN regexp_full_match({trimmed}, '{_DECIMAL}') "
+            f"THEN TRY_CAST({trimmed} AS DOUBLE) END)")
+
+
+def _truncated(value: str) -> str:
+    return f"CASE WHEN {value} > -2147483649 AND {value} < 2147483648 THEN CAST(trunc({value}) AS INTEGER) END"
+
+
+# The load pipeline: manifest entries, their sheet checks, required tables,
+# horizon coverage and one status per workbook.
+_MANIFEST_CTES = MANIFEST_SCAN_SQL.rsplit("SELECT workbook_id, row_num, sheet_name,", 1)[0].rstrip() + ","
+_LOAD = (
+    _MANIFEST_CTES
+    + f"""
+manifest AS (
+  SELECT workbook_id, row_num, sheet_name, {_truncated('start_value')} AS yr_start_col, value_name FROM parsed
+),
+ext AS (
+  SELECT workbook_id, sheet, max(col_num) AS n_cols,
+         count(DISTINCT row_num) FILTER (WHERE row_num > 1) AS n_data_rows
+  FROM d GROUP BY ALL
+),
+ipw AS (SELECT DISTINCT workbook_id FROM d WHERE sheet = 'Input_Params'),
+annual AS (
+  SELECT workbook_id, row_num AS mrow, sheet_name AS sheet,
+         regexp_replace(sheet_name, '{_SPACE_RUN}', '_', 'g') AS table_name, yr_start_col, value_name
+  FROM manifest
+  WHERE NOT coalesce(sheet_name IN ('Demand_Tech_Characteristics', 'Stock_Turnover'), false)
+),
+entries AS (
+  SELECT a.*, coalesce(e.n_cols, 0) AS n_cols, coalesce(e.n_data_rows, 0) AS n_data_rows
+  FROM annual a LEFT JOIN ext e ON e.workbook_id = a.workbook_id AND e.sheet = a.sheet
+),
+spans AS (
+  SELECT workbook_id, mrow, sheet, unnest(generate_series(greatest(yr_start_col, 1), n_cols)) AS col_num
+  FROM entries WHERE yr_start_col IS NOT NULL AND n_cols >= yr_start_col AND n_cols >= greatest(yr_start_col, 1)
+),
+ycols AS (
+  SELECT s.workbook_id, s.mrow, s.sheet, s.col_num, h.txt AS header,
+         {_truncated(_number_or_decimal('h.cell_text', 'h.cell_number'))} AS year
+  FROM spans s LEFT JOIN t h
+    ON h.workbook_id = s.workbook_id AND h.sheet = s.sheet AND h.row_num = 1 AND h.col_num = s.col_num
+),
+checked AS (
+  SELECT en.*,
+    (en.yr_start_col IS NULL OR en.n_cols < en.yr_start_col) AS start_fail,
+    (SELECT count(*) FROM ycols y WHERE y.workbook_id = en.workbook_id AND y.mrow = en.mrow
+       AND y.year IS NULL) AS n_bad,
+    (SELECT count(*) FROM ycols y WHERE y.workbook_id = en.workbook_id AND y.mrow = en.mrow
+       AND (y.year < 1900 OR y.year > 2100)) AS n_oob,
+    (SELECT count(*) FROM d c WHERE c.workbook_id = en.workbook_id AND c.sheet = en.sheet AND c.row_num > 1
+       AND c.col_num >= en.yr_start_col AND c.cell_text IS NOT NULL) AS n_mixed
+  FROM entries en
+),
+st AS (
+  SELECT *, CASE WHEN start_fail THEN 'check_year_start' WHEN n_bad > 0 THEN 'check_year_headers'
+                 WHEN n_oob > 0 THEN 'check_year_bounds' WHEN n_mixed > 0 THEN 'mixed_year_values' END AS status
+  FROM checked
+),
+first_fail AS (
+  SELECT workbook_id, arg_min(status, mrow) AS status, arg_min(sheet, mrow) AS sheet
+  FROM st WHERE status IS NOT NULL GROUP BY 1
+),
+present AS (
+  SELECT workbook_id, table_name FROM annual
+  UNION ALL SELECT workbook_id, 'Demand_Tech_Characteristics' FROM ipw
+  UNION ALL SELECT workbook_id, 'Stock_Turnover' FROM ipw
+),
+req_missing AS (
+  SELECT w.workbook_id, r.table_name
+  FROM ipw w, (VALUES ('Demand_Tech_Characteristics'), ('Baseline_Demand_Fuel_Mix'), ('Demand_Tech_Unit_Cost'),
+                      ('Demand_Tech_Efficiency'), ('Baseline_Efficiency'), ('Stock'), ('Demand_Scaling'),
+                      ('Stock_Turnover')) r(table_name)
+  WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.workbook_id = w.workbook_id AND p.table_name = r.table_name)
+),
+eligible AS (
+  SELECT workbook_id FROM ipw
+  WHERE workbook_id NOT IN (SELECT workbook_id FROM first_fail)
+    AND workbook_id NOT IN (SELECT workbook_id FROM req_missing)
+),
+present_years AS (
+  SELECT DISTINCT s.workbook_id, s.table_name, y.year
+  FROM st s JOIN ycols y ON y.workbook_id = s.workbook_id AND y.mrow = s.mrow
+  WHERE s.status IS NULL AND s.n_data_rows > 0
+),
+cov_missing AS (
+  SELECT e.workbook_id, k.table_name, CAST(r.year AS INTEGER) AS year
+  FROM eligible e, (VALUES ('Baseline_Demand_Fuel_Mix'), ('Demand_Tech_Unit_Cost'), ('Demand_Tech_Efficiency'),
+                           ('Baseline_Efficiency'), ('Stock'), ('Demand_Scaling')) k(table_name),
+       range(2025, 2031) r(year)
+  WHERE NOT EXISTS (SELECT 1 FROM present_years p WHERE p.workbook_id = e.workbook_id
+                    AND p.table_name = k.table_name AND p.year = r.year)
+),
+status AS (
+  SELECT w.workbook_id,
+    CASE WHEN w.workbook_id NOT IN (SELECT workbook_id FROM ipw) THEN 'no_manifest'
+         WHEN f.status IS NOT NULL THEN f.status
+         WHEN w.workbook_id IN (SELECT workbook_id FROM req_missing) THEN 'check_required_tables'
+         WHEN w.workbook_id IN (SELECT workbook_id FROM cov_missing) THEN 'check_year_coverage'
+         ELSE 'ok' END AS status,
+    f.sheet AS sheet
+  FROM (SELECT DISTINCT workbook_id FROM d) w LEFT JOIN first_fail f USING (workbook_id)
+),
+long AS (
+  SELECT s.workbook_id, s.table_name, s.sheet, s.mrow, s.yr_start_col, r.row_num, y.year,
+         v.cell_number AS value, s.value_name
+  FROM st s
+  JOIN (SELECT DISTINCT workbook_id, sheet, row_num FROM d WHERE row_num > 1) r
+    ON r.workbook_id = s.workbook_id AND r.sheet = s.sheet
+  JOIN ycols y ON y.workbook_id = s.workbook_id AND y.mrow = s.mrow
+  LEFT JOIN d v ON v.workbook_id = s.workbook_id AND v.sheet = s.sheet AND v.row_num = r.row_num
+                AND v.col_num = y.col_num
+  WHERE s.status IS NULL
+),
+loaded AS (SELECT workbook_id FROM status WHERE status = 'ok')""")
+
+
+def _identifier(alias: str, header: str) -> str:
+    """Text of the leftmost column headed ``header`` left of the year columns, in the same row."""
+    return f"""(SELECT c.txt FROM t c WHERE c.workbook_id = {alias}.workbook_id AND c.sheet = {alias}.sheet
+      AND c.row_num = {alias}.row_num AND c.col_num = (
+        SELECT min(h.col_num) FROM t h WHERE h.workbook_id = {alias}.workbook_id AND h.sheet = {alias}.sheet
+          AND h.row_num = 1 AND h.txt = '{header}' AND h.col_num < {alias}.yr_start_col))"""
+
+
+def _series(table: str, identifiers: dict, value: str, horizon: bool = True) -> str:
+    ids = ", ".join(f"{_identifier('l', h)} AS {out}" for out, h in identifiers.items())
+    where = " AND l.year BETWEEN 2025 AND 2030" if horizon else ""
+    return (f"SELECT l.workbook_id, l.row_num, {ids}, l.year, l.value AS {value} FROM long l "
+            f"WHERE l.table_name = '{table}' AND l.workbook_id IN (SELECT workbook_id FROM loaded){where}")
+
+
+LOAD_VALIDATION_REPORT_SQL = _LOAD + """
+SELECT workbook_id, status,
+       CASE WHEN status IN ('check_year_start', 'check_year_headers', 'check_year_bounds', 'mixed_year_values')
+            THEN sheet END AS sheet
+FROM status
+"""
+
+UNPIVOT_YEARS_SQL = _LOAD + """
+SELECT workbook_id, table_name, sheet, row_num, year, value, value_name FROM long
+"""
+
+STOCK_SERIES_SQL = _LOAD + "\n" + _series(
+    "Stock", {"stock_name": "Stock", "climate_zone": "Climate Zone"}, "stock_value")
+
+ANNUAL_EMISSIONS_SQL = _LOAD + f""",
+stock AS ({_series("Stock", {"stock_name": "Stock", "climate_zone": "Climate Zone"}, "stock_value")}),
+scaling AS ({_series("Demand_Scaling", {"demand": "Demand", "service_demand": "Service Demand",
+                                       "climate_zone": "Climate Zone", "stock_name": "Stock"}, "scale")}),
+mix AS ({_series("Baseline_Demand_Fuel_Mix", {"service_demand": "Service Demand", "fuel_type": "Fuel Type"},
+                 "share")}),
+eff AS ({_series("Baseline_Efficiency", {"service_demand": "Service Demand", "fuel_type": "Fuel Type"},
+                 "base_efficiency")}),
+need AS (
+  SELECT s.workbook_id, s.climate_zone, s.year, c.demand, c.service_demand, s.stock_value * c.scale AS need
+  FROM stock s JOIN scaling c
+    ON c.workbook_id = s.workbook_id AND c.year = s.year AND c.climate_zone IS NOT DISTINCT FROM s.climate_zone
+  WHERE s.stock_name = 'Residential Households' AND c.stock_name = 'Residential Households'
+),
+alloc AS (
+  SELECT n.*, m.fuel_type, n.need * m.share AS by_fuel
+  FROM need n JOIN mix m ON m.workbook_id = n.workbook_id AND m.year = n.year
+    AND m.service_demand IS NOT DISTINCT FROM n.service_demand
+  WHERE n.demand IS NOT NULL AND n.demand <> 'Residential Lighting'
+),
+fuel AS (
+  SELECT a.workbook_id, a.climate_zone, a.year, a.service_demand, a.fuel_type,
+         CASE WHEN a.by_fuel IS NULL OR e.base_efficiency IS NULL THEN NULL
+              WHEN e.base_efficiency = 0 THEN a.by_fuel * CAST('inf' AS DOUBLE)
+              ELSE a.by_fuel / e.base_efficiency END AS fuel_input
+  FROM alloc a JOIN eff e ON e.workbook_id = a.workbook_id AND e.year = a.year
+    AND e.service_demand IS NOT DISTINCT FROM a.service_demand AND e.fuel_type IS NOT DISTINCT FROM a.fuel_type
+),
+consumption AS (
+  SELECT workbook_id, climate_zone, year, service_demand, fuel_type,
+         coalesce(sum(fuel_input) FILTER (WHERE NOT isnan(fuel_input)), 0.0) AS consumption_mmbtu
+  FROM fuel GROUP BY ALL
+)
+SELECT c.workbook_id, c.year,
+       coalesce(sum(c.consumption_mmbtu * f.emissions_factor)
+                FILTER (WHERE NOT isnan(c.consumption_mmbtu * f.emissions_factor)), 0.0) AS emissions
+FROM consumption c LEFT JOIN emission_factors f ON f.fuel_type = c.fuel_type
+GROUP BY ALL
+"""
+
+QUERIES.update({
+    "load_validation_report": LOAD_VALIDATION_REPORT_SQL,
+    "unpivot_years": UNPIVOT_YEARS_SQL,
+    "stock_series": STOCK_SERIES_SQL,
+    "annual_emissions": ANNUAL_EMISSIONS_SQL,
+})

@@ -10,8 +10,6 @@ batch that is replayed after a restart leaves the same table.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,10 +35,10 @@ def _bucket(buckets: int) -> F.Column:
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the table folder exists (dynamic partition overwrite leaves no marker file at its root)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS")))
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def read_current_plans(spark: SparkSession, path: str) -> DataFrame:

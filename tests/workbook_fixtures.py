@@ -106,41 +106,42 @@ def sheet_cells(workbook_id: int, sheets: dict[str, list[list]]) -> list[tuple]:
                     continue
                 if isinstance(value, str):
                     out.append((workbook_id, name, r, c, value, None))
-                elif value == "BLANK":
-                    out.append((workbook_id, name, r, c, None, None))
                 else:
                     out.append((workbook_id, name, r, c, None, float(value)))
     return out
 
 
-BLANK = object()
-
-
 def blank_cells(workbook_id: int, sheet: str, positions: list[tuple[int, int]]) -> list[tuple]:
     """Explicit blank cells (both values null)."""
     return [(workbook_id, sheet, r, c, None, None) for r, c in positions]
 
 
+UPLOAD_TYPES = {"upload_id": "int64", "workbook_id": "int64", "utility_code": "string", "plan_name": "string",
+                "revision": "int32", "file_path": "string", "submitted_at": "datetime64[us]",
+                "received_at": "datetime64[us]", "file_bytes": "Int64", "uploader_note": "string"}
+
+
 def write_tables(folder: str, cells: list[tuple], scenarios: list[tuple] | None = None,
                  uploads: list[tuple] | None = None, factors: list[tuple] | None = None) -> str:
     """Write the four landed tables as Parquet into ``folder``."""
     os.makedirs(folder, exist_ok=True)
     pd.DataFrame(cells, columns=["workbook_id", "sheet", "row_num", "col_num", "cell_text", "cell_number"]).astype(
-        {"workbook_id": "int64", "row_num": "int32", "col_num": "int32", "cell_number": "float64"}
+        {"workbook_id": "int64", "sheet": "string", "row_num": "int32", "col_num": "int32", "cell_text": "string",
+         "cell_number": "float64"}
     ).to_parquet(os.path.join(folder, "sheet_cells.parquet"))
     scenarios = scenarios or []
     pd.DataFrame(scenarios, columns=["scenario_id", "workbook_id", "scenario_name", "technology",
                                      "annual_increase"]).astype(
-        {"scenario_id": "int64", "workbook_id": "int64", "annual_increase": "float64"}
+        {"scenario_id": "int64", "workbook_id": "int64", "scenario_name": "string", "technology": "string",
+         "annual_increase": "float64"}
     ).to_parquet(os.path.join(folder, "adoption_scenarios.parquet"))
     uploads = uploads or []
     pd.DataFrame(uploads, columns=["upload_id", "workbook_id", "utility_code", "plan_name", "revision",
                                    "file_path", "submitted_at", "received_at", "file_bytes",
                                    "uploader_note"]).astype(
-        {"upload_id": "int64", "workbook_id": "int64", "revision": "int32", "file_bytes": "float64",
-         "submitted_at": "datetime64[us]", "received_at": "datetime64[us]"}
-    ).to_parquet(os.path.join(folder, "workbook_uploads.parquet"))
+        UPLOAD_TYPES).to_parquet(os.path.join(folder, "workbook_uploads.parquet"))
     factors = factors if factors is not None else [("Electricity", 3.5, "pts", None), ("Natural Gas", 5.0, "pts", None)]
-    pd.DataFrame(factors, columns=["fuel_type", "emissions_factor", "factor_unit", "note"]).to_parquet(
-        os.path.join(folder, "emission_factors.parquet"))
+    pd.DataFrame(factors, columns=["fuel_type", "emissions_factor", "factor_unit", "note"]).astype(
+        {"fuel_type": "string", "emissions_factor": "float64", "factor_unit": "string", "note": "string"}
+    ).to_parquet(os.path.join(folder, "emission_factors.parquet"))
     return folder
