@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathcast.functions.values import clean_sum, null_sum, ratio_or_null, safe_divide
-from pathcast.operators.relational import bounded_broadcast, null_safe_join
+from pathcast.operators.relational import bounded_broadcast, null_safe_join, tagged_union
 
 RESIDENTIAL_STOCK = "Residential Households"
 EXCLUDED_DEMAND = "Residential Lighting"
@@ -117,16 +117,13 @@ def check_shares_sum(fuel_mix: DataFrame, tolerance: float = SHARE_TOLERANCE) ->
 
 def check_unique_keys(inputs) -> DataFrame:
     """Repeated keys in the four baseline tables; nulls equal nulls."""
-    frames = []
+    repeated = {}
     for table_name, (series_name, keys) in BASELINE_KEYS.items():
         counted = inputs[series_name].groupBy("workbook_id", *keys, "year").agg(F.count("*").alias("n_rows"))
-        frames.append(counted.filter(F.col("n_rows") > 1).select(
-            "workbook_id", F.lit(table_name).alias("table_name"),
-            F.array(*[F.col(k) for k in keys]).alias("key_values"), "year", "n_rows"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        repeated[table_name] = counted.filter(F.col("n_rows") > 1).select(
+            "workbook_id", F.array(*[F.col(k) for k in keys]).alias("key_values"), "year", "n_rows")
+    return tagged_union(repeated, "table_name").select(
+        "workbook_id", "table_name", "key_values", "year", "n_rows")
 
 
 def unmatched_join_rows(stock: DataFrame, scaling: DataFrame, fuel_mix: DataFrame, efficiency: DataFrame,
@@ -152,13 +149,8 @@ def unmatched_join_rows(stock: DataFrame, scaling: DataFrame, fuel_mix: DataFram
             fuel_allocation(need, fuel_mix, excluded_demand), eff_keys, ["service_demand", "fuel_type"],
             "left_anti", exact=["workbook_id", "year"]),
     }
-    frames = [df.groupBy("workbook_id").agg(F.count("*").alias("dropped_rows"))
-              .select("workbook_id", F.lit(step).alias("step"), "dropped_rows")
-              for step, df in steps.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    counts = {step: df.groupBy("workbook_id").agg(F.count("*").alias("dropped_rows")) for step, df in steps.items()}
+    return tagged_union(counts, "step").select("workbook_id", "step", "dropped_rows")
 
 
 def zone_service_need_share(need: DataFrame) -> DataFrame:

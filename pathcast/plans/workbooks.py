@@ -64,9 +64,6 @@ KEY_YEAR_TABLES = (
     "Demand_Scaling",
 )
 
-# Per-sheet load checks, in the order they run.
-SHEET_CHECKS = ("check_year_start", "check_year_headers", "check_year_bounds", "mixed_year_values")
-
 
 @dataclass(frozen=True)
 class ModelSettings:

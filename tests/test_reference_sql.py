@@ -13,10 +13,6 @@ FOLDERS = ["sf0.001", "odd"]
 
 
 def normalise(value):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return round(value, 9)
     if hasattr(value, "tolist"):
         return tuple(value.tolist())
     if isinstance(value, list):
@@ -26,8 +22,20 @@ def normalise(value):
     return value
 
 
+def sort_key(row):
+    return tuple(f"{v:.6g}" if isinstance(v, float) else repr(v) for v in row)
+
+
 def rows_of(records):
-    return sorted((tuple(normalise(v) for v in r) for r in records), key=repr)
+    return sorted((tuple(normalise(v) for v in r) for r in records), key=sort_key)
+
+
+def same_value(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
 
 
 def duck(folder, sql):
@@ -55,4 +63,5 @@ def test_query_matches_reference_sql(spark, data_dir, folder, name):
     expected = rows_of(duck(path, QUERIES[name]))
     got = rows_of(tuple(r) for r in ours.collect())
     assert len(got) == len(expected)
-    assert got == expected
+    for g, e in zip(got, expected):
+        assert len(g) == len(e) and all(same_value(a, b) for a, b in zip(g, e)), (g, e)

@@ -111,11 +111,6 @@ def sheet_cells(workbook_id: int, sheets: dict[str, list[list]]) -> list[tuple]:
     return out
 
 
-def blank_cells(workbook_id: int, sheet: str, positions: list[tuple[int, int]]) -> list[tuple]:
-    """Explicit blank cells (both values null)."""
-    return [(workbook_id, sheet, r, c, None, None) for r, c in positions]
-
-
 UPLOAD_TYPES = {"upload_id": "int64", "workbook_id": "int64", "utility_code": "string", "plan_name": "string",
                 "revision": "int32", "file_path": "string", "submitted_at": "datetime64[us]",
                 "received_at": "datetime64[us]", "file_bytes": "Int64", "uploader_note": "string"}
