@@ -37,33 +37,68 @@ def merge_current(current: DataFrame, uploads: DataFrame) -> DataFrame:
     return current_revisions(current.select(*CURRENT_COLUMNS).unionByName(uploads.select(*CURRENT_COLUMNS)))
 
 
-def _arrivals(uploads: DataFrame) -> DataFrame:
+# Receipt-order scans run over range partitions of this many chunks, so even a
+# plan holding a large share of all uploads is split into bounded pieces.
+SCAN_CHUNKS = 64
+
+
+def _chunked(uploads: DataFrame, chunks: int) -> DataFrame:
+    """Distinct uploads with their rank and a ``chunk``: a range partition in (plan, receipt) order.
+
+    Range partitioning splits a plan's uploads into contiguous receipt-order
+    pieces of bounded size. The chunk number is fixed by storing the result
+    (checkpoint), so every later step sees the same chunks.
+    """
+    ordered = distinct_uploads(uploads).withColumn("rank", rank_struct()).repartitionByRange(
+        chunks, *PLAN, "received_at", "upload_id")
+    return ordered.withColumn("chunk", F.spark_partition_id()).checkpoint(eager=True)
+
+
+def _arrivals(uploads: DataFrame, chunks: int = SCAN_CHUNKS) -> DataFrame:
     """Distinct uploads in receipt order with the plan's best rank before each arrival.
 
-    ``prior_best`` is a running max over earlier arrivals of the plan; an upload
-    becomes current when it outranks it. A plan's uploads form one window
-    partition.
+    ``prior_best`` is a running max over earlier arrivals of the plan, computed
+    in two levels: within each chunk by a window, plus the best rank of the
+    plan's earlier chunks from a window over one summary row per chunk. No
+    window partition is larger than a chunk. An upload becomes current when it
+    outranks ``prior_best``.
     """
-    order = Window.partitionBy(*PLAN).orderBy("received_at", "upload_id")
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    return distinct_uploads(uploads).withColumn("rank", rank_struct()).withColumn(
-        "prior_best", F.max("rank").over(earlier)).withColumn(
+    rows = _chunked(uploads, chunks)
+    in_chunk = Window.partitionBy(*PLAN, "chunk").orderBy("received_at", "upload_id") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    summaries = rows.groupBy(*PLAN, "chunk").agg(F.max("rank").alias("chunk_best"))
+    carry = summaries.withColumn(
+        "carry_in", F.max("chunk_best").over(
+            Window.partitionBy(*PLAN).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1))
+    ).select(*PLAN, "chunk", "carry_in")
+    scanned = rows.withColumn("prior_in_chunk", F.max("rank").over(in_chunk)).join(carry, [*PLAN, "chunk"])
+    return scanned.withColumn("prior_best", F.greatest("carry_in", "prior_in_chunk")).withColumn(
         "became_current", F.col("prior_best").isNull() | (F.col("rank") > F.col("prior_best")))
 
 
-def plan_revision_history(uploads: DataFrame) -> DataFrame:
-    """Each upload that became current, valid until the next one that did."""
-    became = _arrivals(uploads).filter("became_current")
-    order = Window.partitionBy(*PLAN).orderBy("received_at", "upload_id")
-    return became.select(
+def plan_revision_history(uploads: DataFrame, chunks: int = SCAN_CHUNKS) -> DataFrame:
+    """Each upload that became current, valid until the next one that did.
+
+    The next one is found within the chunk by ``lead``, or else as the first
+    upload that became current in a later chunk of the plan.
+    """
+    became = _arrivals(uploads, chunks).filter("became_current")
+    in_chunk = Window.partitionBy(*PLAN, "chunk").orderBy("received_at", "upload_id")
+    firsts = became.groupBy(*PLAN, "chunk").agg(F.min("received_at").alias("first_received"))
+    later = firsts.withColumn(
+        "next_chunk_first", F.min("first_received").over(
+            Window.partitionBy(*PLAN).orderBy("chunk").rowsBetween(1, Window.unboundedFollowing))
+    ).select(*PLAN, "chunk", "next_chunk_first")
+    return became.withColumn("lead_in_chunk", F.lead("received_at").over(in_chunk)).join(
+        later, [*PLAN, "chunk"]).select(
         *PLAN, "upload_id", "workbook_id", "revision",
         F.col("received_at").alias("valid_from"),
-        F.lead("received_at").over(order).alias("valid_to"))
+        F.coalesce("lead_in_chunk", "next_chunk_first").alias("valid_to"))
 
 
-def out_of_order_uploads(uploads: DataFrame) -> DataFrame:
+def out_of_order_uploads(uploads: DataFrame, chunks: int = SCAN_CHUNKS) -> DataFrame:
     """Uploads outranked on arrival by the plan's current upload; they never became current."""
-    late = _arrivals(uploads).filter(~F.col("became_current"))
+    late = _arrivals(uploads, chunks).filter(~F.col("became_current"))
     return late.select(
         "upload_id", *PLAN, "revision", "received_at",
         F.col("prior_best.upload_id").alias("current_upload_id"),
@@ -112,16 +147,21 @@ def workbook_catalog(uploads: DataFrame, sheet_totals: DataFrame, load_status: D
 def revision_diff(history: DataFrame, loaded_workbooks: DataFrame, stock: DataFrame) -> DataFrame:
     """Stock values that differ between a plan's current and previous loaded revision.
 
-    Both revisions' rows are tagged and grouped on the comparison key (nulls
-    group together), which replaces a null-safe full outer join with one
-    aggregate.
+    The last two revisions per plan come from two ``max`` aggregates (partial,
+    so a plan with very many revisions is never one task). Both revisions' rows
+    are tagged and grouped on the comparison key (nulls group together), which
+    replaces a null-safe full outer join with one aggregate.
     """
     loaded = history.join(loaded_workbooks, "workbook_id", "left_semi")
-    order = Window.partitionBy(*PLAN).orderBy(F.col("valid_from").desc(), F.col("upload_id").desc())
-    last_two = loaded.withColumn("__pos", F.row_number().over(order)).filter(F.col("__pos") <= 2)
-    with_pair = last_two.withColumn("__n", F.count("*").over(Window.partitionBy(*PLAN))).filter("__n = 2")
-    sides = with_pair.select(*PLAN, "workbook_id",
-                             F.when(F.col("__pos") == 1, "current").otherwise("previous").alias("side"))
+    pick = F.struct("valid_from", "upload_id", "workbook_id")
+    last = loaded.groupBy(*PLAN).agg(F.max(pick).alias("cur"))
+    rest = loaded.join(last.select(*PLAN, F.col("cur.upload_id").alias("upload_id")), [*PLAN, "upload_id"],
+                       "left_anti")
+    previous = rest.groupBy(*PLAN).agg(F.max(pick).alias("prev"))
+    pairs = last.join(previous, PLAN)
+    sides = pairs.select(*PLAN, F.col("cur.workbook_id").alias("workbook_id"), F.lit("current").alias("side")) \
+        .unionByName(pairs.select(*PLAN, F.col("prev.workbook_id").alias("workbook_id"),
+                                  F.lit("previous").alias("side")))
     values = stock.select("workbook_id", "stock_name", "climate_zone", "year", "stock_value")
     tagged = sides.join(values, "workbook_id")
     key = [*PLAN, "stock_name", "climate_zone", "year"]

@@ -141,26 +141,32 @@ class Planning:
 
 # ----------------------------------------------------------------- cells and load
 def dedupe_cells(spark, folder):
+    """One row per cell position; repeated deliveries of a cell collapse to one."""
     return T.dedupe_cells(T.read_cells(spark, folder))
 
 
 def sheet_cell_profile(spark, folder):
+    """Per workbook and sheet: text, number and blank cell counts, distinct rows, extent."""
     return P.sheet_cell_profile(Planning(spark, folder).load)
 
 
 def header_inventory(spark, folder):
+    """Which header texts appear at which column of which table, counted over workbooks."""
     return P.header_inventory(Planning(spark, folder).load)
 
 
 def manifest_scan(spark, folder):
+    """Typed rows of every workbook's Input_Params manifest."""
     return Planning(spark, folder).load.manifest
 
 
 def manifest_load(spark, folder):
+    """Per workbook, the sheets that load as annual or static tables and their table names."""
     return Planning(spark, folder).load.manifest_tables.drop("manifest_row")
 
 
 def manifest_sheet_mismatch(spark, folder):
+    """Manifest rows naming missing sheets, and sheets no manifest row names."""
     load = Planning(spark, folder).load
     sheets = load.extent.join(load.manifest_workbooks, "workbook_id", "left_semi").select("workbook_id", "sheet")
     annual = load.manifest_tables.filter(F.col("kind") == "annual").select("workbook_id", "sheet")
@@ -175,30 +181,37 @@ def manifest_sheet_mismatch(spark, folder):
 
 
 def check_year_start(spark, folder):
+    """Annual sheets whose year-start column lies past their last column."""
     return Planning(spark, folder).load.check_year_start()
 
 
 def check_year_headers(spark, folder):
+    """Year-column headers that are not numbers."""
     return Planning(spark, folder).load.check_year_headers()
 
 
 def check_year_bounds(spark, folder):
+    """Year headers outside the allowed year bounds."""
     return Planning(spark, folder).load.check_year_bounds()
 
 
 def mixed_year_cells(spark, folder):
+    """Text cells inside year columns, which stop a sheet from reshaping."""
     return Planning(spark, folder).load.mixed_year_cells()
 
 
 def check_required_tables(spark, folder):
+    """Required tables a workbook's manifest does not provide."""
     return Planning(spark, folder).load.check_required_tables()
 
 
 def check_year_coverage(spark, folder):
+    """Horizon years missing from the key annual tables of a workbook."""
     return Planning(spark, folder).load.check_year_coverage()
 
 
 def unpivot_years(spark, folder):
+    """Every valid annual sheet as long rows of (row, year, value), blanks included."""
     return Planning(spark, folder).load.unpivot_years()
 
 
@@ -216,10 +229,12 @@ def load_validation_report(spark, folder):
 
 
 def profile_tables(spark, folder):
+    """Row and column counts of every loaded table, ordered by workbook and table name."""
     return Planning(spark, folder).load.profile_tables()
 
 
 def profile_year_span(spark, folder):
+    """Earliest and latest year of each annual table, before the horizon filter."""
     return Planning(spark, folder).load.profile_year_span()
 
 
@@ -243,12 +258,14 @@ stock_turnover = _series("stock_turnover")
 
 
 def approx_value_quantiles(spark, folder):
+    """Approximate deciles of annual input values per table and year, with exact counts."""
     load = Planning(spark, folder).load
     return P.approx_value_quantiles(load.unpivot_years(load.valid_entries.join(
         load.loaded_workbooks, "workbook_id", "left_semi")))
 
 
 def series_year_over_year_change(spark, folder):
+    """Year-over-year change of every stock series; series with repeated years are left out."""
     load = Planning(spark, folder).load
     stock = load.annual_series("Stock", {"stock_name": "Stock", "climate_zone": "Climate Zone"}, "stock_value",
                                horizon_only=False)
@@ -257,47 +274,57 @@ def series_year_over_year_change(spark, folder):
 
 # ---------------------------------------------------------------------- baseline
 def service_need(spark, folder):
+    """Residential service need per zone, year and demand: stock times demand scaler."""
     return Planning(spark, folder).need
 
 
 def fuel_allocation(spark, folder):
+    """Service need split across fuels by the fuel mix, lighting demand left out."""
     return Planning(spark, folder).allocation
 
 
 def fuel_consumption(spark, folder):
+    """Baseline fuel input per zone, year, service and fuel, summed over demands."""
     return Planning(spark, folder).consumption
 
 
 def annual_emissions(spark, folder):
+    """Baseline emissions per workbook and year; fuels without a factor add nothing."""
     p = Planning(spark, folder)
     return B.annual_emissions(p.consumption, p.factors)
 
 
 def emissions_by_zone_fuel(spark, folder):
+    """Emissions per consumption row, keeping fuels without a factor visible."""
     p = Planning(spark, folder)
     return B.emissions_by_zone_fuel(p.consumption, p.factors)
 
 
 def missing_emission_factor_fuels(spark, folder):
+    """Fuels consumed in the baseline that have no emission factor."""
     p = Planning(spark, folder)
     return B.missing_emission_factor_fuels(p.consumption, p.factors)
 
 
 def unmatched_join_rows(spark, folder):
+    """Rows each baseline inner join drops, per workbook and join step."""
     i = Planning(spark, folder).inputs
     return B.unmatched_join_rows(i["stock_series"], i["demand_scaling_series"], i["fuel_mix_series"],
                                  i["baseline_efficiency_series"])
 
 
 def zone_service_need_share(spark, folder):
+    """Each zone's share of a workbook's service need per year and service."""
     return B.zone_service_need_share(Planning(spark, folder).need)
 
 
 def check_shares_sum(spark, folder):
+    """Service-years whose fuel shares do not sum to one."""
     return B.check_shares_sum(Planning(spark, folder).inputs["fuel_mix_series"])
 
 
 def check_unique_keys(spark, folder):
+    """Repeated keys in the four baseline input tables."""
     return B.check_unique_keys(Planning(spark, folder).inputs)
 
 
@@ -308,11 +335,13 @@ def baseline_forecast(spark, folder):
 
 
 def emissions_change_vs_base_year(spark, folder):
+    """Each computed workbook's emissions against its base-year emissions."""
     p = Planning(spark, folder)
     return B.emissions_change_vs_base_year(p.computed_emissions, p.settings.base_year)
 
 
 def statewide_consumption_by_fuel(spark, folder):
+    """Fuel consumption by year and fuel over the current revision of every plan."""
     p = Planning(spark, folder)
     wbs = p.current.select("workbook_id").distinct().join(p.computed, "workbook_id", "left_semi")
     rows = p.computed_consumption.join(wbs, "workbook_id", "left_semi")
@@ -334,46 +363,55 @@ def consumption_wide_export(spark, folder):
 
 
 def utility_emissions_ranking(spark, folder):
+    """Top plans by final-horizon-year emissions among current revisions."""
     p = Planning(spark, folder)
     return U.utility_emissions_ranking(p.current, p.computed_emissions, p.settings.horizon_end)
 
 
 # ---------------------------------------------------------------------- scenarios
 def starting_market_share(spark, folder):
+    """Each technology's base-year fuel share times its starting saturation."""
     return Planning(spark, folder).start_share
 
 
 def adoption_ramp(spark, folder):
+    """Saturation increase of every scenario row per horizon year, linear from the base year."""
     p = Planning(spark, folder)
     return p.ramp
 
 
 def saturation_forecast(spark, folder):
+    """Starting share plus ramp per scenario technology and year."""
     p = Planning(spark, folder)
     return S.saturation_forecast(p.ramp, p.start_share, p.inputs.loaded_workbooks)
 
 
 def technology_energy(spark, folder):
+    """Service need and fuel input served by each scenario technology per zone and year."""
     p = Planning(spark, folder)
     return p.scenario_energy(p.ramp)
 
 
 def scenario_consumption(spark, folder):
+    """Scenario technology fuel input per scenario, zone, year, service and fuel."""
     p = Planning(spark, folder)
     return S.scenario_consumption(p.scenario_energy(p.ramp))
 
 
 def check_join_cardinality(spark, folder):
+    """Scenario technology-years that would match more than one efficiency row."""
     return Planning(spark, folder).cardinality
 
 
 def missing_tech_efficiency(spark, folder):
+    """Scenario technology-years without a technology efficiency (their fuel use counts as zero)."""
     p = Planning(spark, folder)
     return S.missing_tech_efficiency(p.ramp, p.start_share, p.inputs["tech_efficiency_series"],
                                      p.inputs.loaded_workbooks)
 
 
 def unknown_scenario_technologies(spark, folder):
+    """Scenario technologies unknown to their workbook, with a near match by case and spaces."""
     p = Planning(spark, folder)
     return S.unknown_scenario_technologies(p.scenarios, p.inputs.loaded_workbooks,
                                            p.inputs["tech_characteristics"])
@@ -388,6 +426,7 @@ def adoption_scenario_forecast(spark, folder):
 
 
 def scenario_emissions(spark, folder):
+    """Emissions of each running scenario's technology fuel use per year."""
     p = Planning(spark, folder)
     return S.scenario_emissions(p.forecast_consumption, p.factors)
 
@@ -409,26 +448,31 @@ def plan_revision_history(spark, folder):
 
 
 def out_of_order_uploads(spark, folder):
+    """Uploads outranked on arrival by their plan's current upload."""
     return U.out_of_order_uploads(T.read_uploads(spark, folder))
 
 
 def undecoded_uploads(spark, folder):
+    """Uploads whose workbook has no cells, flagged when current."""
     p = Planning(spark, folder)
     return U.undecoded_uploads(p.uploads, p.cells)
 
 
 def revision_diff(spark, folder):
+    """Stock values that changed between a plan's current and previous loaded revision."""
     p = Planning(spark, folder)
     return U.revision_diff(U.plan_revision_history(p.uploads), p.inputs.loaded_workbooks, p.inputs["stock_series"])
 
 
 def workbook_catalog(spark, folder):
+    """One row per workbook: plan, revision, size, load status and whether it is current."""
     p = Planning(spark, folder)
     return U.workbook_catalog(p.uploads, P.sheet_totals(p.load), p.load.load_status)
 
 
 # ------------------------------------------------------------------- whole runs
 def validation_messages(spark, folder):
+    """The error message for each workbook that fails a load check or the shares check."""
     p = Planning(spark, folder)
     return R.validation_messages(p.load, p.run_status)
 

@@ -86,3 +86,25 @@ def test_workbook_catalog_covers_cells_and_uploads(spark, uploads_folder):
     assert catalog[9000].load_status == "ok"
     undecoded = [r for r in catalog.values() if r.n_cells == 0]
     assert all(r.load_status == "undecoded" for r in undecoded)
+
+
+@pytest.mark.parametrize("chunks", [1, 3, 64])
+def test_chunked_receipt_scan_matches_replay(spark, chunks):
+    from pathcast.plans import uploads as U
+    from test_streaming import upload_frame
+    frame = upload_frame(5)
+    rows = [tuple(r) for r in frame.itertuples(index=False)]
+    best, became, late = replay(rows)
+    df = spark.createDataFrame(frame)
+    history = U.plan_revision_history(df, chunks).collect()
+    assert sorted(r.upload_id for r in history) == sorted(r[0] for r in became)
+    by_plan = {}
+    for r in sorted(became, key=lambda r: (r[7], r[0])):
+        by_plan.setdefault((r[2], r[3]), []).append(r)
+    expected_to = {}
+    for seq in by_plan.values():
+        for a, b in zip(seq, seq[1:] + [None]):
+            expected_to[a[0]] = None if b is None else b[7]
+    assert {r.upload_id: r.valid_to for r in history} == expected_to
+    out = U.out_of_order_uploads(df, chunks).collect()
+    assert sorted((r.upload_id, r.current_upload_id) for r in out) == sorted(late)
