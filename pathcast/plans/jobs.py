@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pathcast.plans import baseline as B
 from pathcast.plans import scenario as S
 from pathcast.plans.series import (SERIES, STOCK_TURNOVER, TECH_CHARACTERISTICS, ModelInputs, series_schema,
-                                   static_schema, typed_series)
+                                   identifier_headers, static_schema, typed_series)
 from pathcast.plans.workbooks import ModelSettings, WorkbookLoad
 
 
@@ -74,7 +74,8 @@ def ingest_workbooks(spark: SparkSession, cells: DataFrame, layout: JobLayout,
     write_by_workbook(cells.join(failing, "workbook_id"),
                       layout.path("quarantine"))
 
-    long_rows = load.long_with_identifiers(load.valid_entries.join(loaded, "workbook_id", "left_semi")).select(
+    long_rows = load.long_with_identifiers(
+        identifier_headers(), load.valid_entries.join(loaded, "workbook_id", "left_semi")).select(
         "workbook_id", "table_name", "row_num", "year", "value", "ids")
     write_by_workbook(long_rows, layout.path("long_values"), extra_partitions=("table_name",))
     stored_long = _read(spark, layout.path("long_values"), long_rows)

@@ -78,6 +78,14 @@ def static_schema(text_columns: dict, number_columns: dict) -> T.StructType:
         + [T.StructField(out, T.DoubleType()) for out in number_columns])
 
 
+def identifier_headers() -> list[str]:
+    """Every identifier header any typed series reads, in a fixed order."""
+    seen: list[str] = []
+    for spec in SERIES.values():
+        seen += [h for h in spec.identifiers.values() if h not in seen]
+    return seen
+
+
 def typed_series(long_rows: DataFrame, name: str) -> DataFrame:
     """A typed series projected from long rows that carry an ``ids`` map (all years)."""
     spec = SERIES[name]

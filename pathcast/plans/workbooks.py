@@ -336,13 +336,11 @@ class WorkbookLoad:
         """Text cells at or right of the year-start column in data rows, per manifest entry."""
         entries = self._start_ok_entries.select("workbook_id", "sheet", "manifest_row", "yr_start_col")
         joined = self.rows_with_spec(self.data_rows, entries)
-        text_in_years = F.map_filter(
-            "cells", lambda k, v: (k >= F.col("yr_start_col")) & v["text"].isNotNull())
-        return joined.select(
-            "workbook_id", "sheet", "manifest_row", "row_num",
-            F.explode(text_in_years).alias("col_num", "cell"),
-        ).select("workbook_id", "sheet", "manifest_row", "row_num", "col_num",
-                 F.col("cell.text").alias("cell_text"))
+        cells = joined.select(
+            "workbook_id", "sheet", "manifest_row", "row_num", "yr_start_col",
+            F.explode("cells").alias("col_num", "cell"))
+        return cells.filter((F.col("col_num") >= F.col("yr_start_col")) & F.col("cell.text").isNotNull()).select(
+            "workbook_id", "sheet", "manifest_row", "row_num", "col_num", F.col("cell.text").alias("cell_text"))
 
     def check_year_start(self) -> DataFrame:
         return self.annual_entries.filter(~F.col("start_ok")).select(
@@ -468,28 +466,31 @@ class WorkbookLoad:
             "value_name",
         )
 
-    def long_with_identifiers(self, entries: DataFrame | None = None) -> DataFrame:
+    def long_with_identifiers(self, headers: list[str], entries: DataFrame | None = None) -> DataFrame:
         """Long rows of every loaded sheet with its identifier cells as a map ``header -> text``.
 
         One pass over the row table serves every annual table: a typed series
-        is then a projection of its ``table_name`` (see ``typed_series``).
-        Identifier columns are those left of the year columns; a repeated header
+        is then a projection of its ``table_name``. Identifier columns are those
+        left of the year columns, found by their ``headers``; a repeated header
         takes its leftmost column.
         """
         entries = self.valid_entries if entries is None else entries
         index = (
             self.header_cells.join(entries.select("workbook_id", "sheet", "manifest_row", "yr_start_col"),
                                    ["workbook_id", "sheet"])
-            .filter((F.col("col_num") < F.col("yr_start_col")) & F.col("header").isNotNull())
-            .groupBy("workbook_id", "manifest_row", "header").agg(F.min("col_num").alias("col_num"))
+            .filter((F.col("col_num") < F.col("yr_start_col")) & F.col("header").isin(*headers))
             .groupBy("workbook_id", "manifest_row")
-            .agg(F.map_from_entries(F.collect_list(F.struct("header", "col_num"))).alias("id_cols"))
+            .agg(*[F.min(F.when(F.col("header") == h, F.col("col_num"))).alias(f"__id{i}")
+                   for i, h in enumerate(headers)])
         )
         spec = entries.join(index, ["workbook_id", "manifest_row"], "left").select(
             "workbook_id", "sheet", "table_name", "value_name", "year_cols",
-            F.coalesce("id_cols", F.create_map().cast("map<string,int>")).alias("id_cols"))
+            *[f"__id{i}" for i in range(len(headers))])
         joined = self.rows_with_spec(self.data_rows, spec)
-        ids = F.transform_values("id_cols", lambda header, col: cell_text_at(F.col("cells"), col))
+        pairs = []
+        for i, h in enumerate(headers):
+            pairs += [F.lit(h), cell_text_at(F.col("cells"), F.col(f"__id{i}"))]
+        ids = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,string>")
         return joined.select(
             "workbook_id", "table_name", "sheet", "row_num", "value_name", "cells", ids.alias("ids"),
             F.inline("year_cols"),
@@ -513,7 +514,7 @@ class WorkbookLoad:
             s = self.settings
             entries = entries.withColumn(
                 "year_cols", F.filter("year_cols", lambda c: s.in_horizon(c["year"])))
-        long_rows = self.long_with_identifiers(entries)
+        long_rows = self.long_with_identifiers(list(identifiers.values()), entries)
         return long_rows.select(
             "workbook_id", "row_num", *[F.col("ids")[h].alias(out) for out, h in identifiers.items()],
             "year", F.col("value").alias(value_column))
