@@ -38,7 +38,7 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _read(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+def read_stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read a stored table back with the schema and column order of the frame that wrote it."""
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
@@ -67,7 +67,7 @@ def ingest_workbooks(spark: SparkSession, cells: DataFrame, layout: JobLayout,
     load = WorkbookLoad(cells, settings)
     status = load.load_status
     write_table(status, layout.path("load_status"))
-    stored_status = _read(spark, layout.path("load_status"), status)
+    stored_status = read_stored(spark, layout.path("load_status"), status)
     loaded = stored_status.filter(F.col("status") == "ok").select("workbook_id")
 
     failing = stored_status.filter(F.col("status") != "ok").select("workbook_id", "status")
@@ -78,7 +78,7 @@ def ingest_workbooks(spark: SparkSession, cells: DataFrame, layout: JobLayout,
         identifier_headers(), load.valid_entries.join(loaded, "workbook_id", "left_semi")).select(
         "workbook_id", "table_name", "row_num", "year", "value", "ids")
     write_by_workbook(long_rows, layout.path("long_values"), extra_partitions=("table_name",))
-    stored_long = _read(spark, layout.path("long_values"), long_rows)
+    stored_long = read_stored(spark, layout.path("long_values"), long_rows)
 
     for name in SERIES:
         # Each typed table reads only its own table_name partition of the stored long rows.
@@ -121,17 +121,17 @@ def forecast_baseline(spark: SparkSession, inputs: ModelInputs, factors: DataFra
     """
     failures = B.baseline_failures(inputs)
     write_table(failures, layout.path("baseline_skipped"))
-    skipped = _read(spark, layout.path("baseline_skipped"), failures).select("workbook_id")
+    skipped = read_stored(spark, layout.path("baseline_skipped"), failures).select("workbook_id")
     computed = inputs.loaded_workbooks.join(skipped, "workbook_id", "left_anti")
     write_table(computed, layout.path("baseline_computed"))
-    computed = _read(spark, layout.path("baseline_computed"), computed)
+    computed = read_stored(spark, layout.path("baseline_computed"), computed)
 
     consumption = B.baseline_consumption(inputs).join(computed, "workbook_id", "left_semi")
     write_by_workbook(consumption, layout.path("fuel_consumption"))
-    stored = _read(spark, layout.path("fuel_consumption"), consumption).join(computed, "workbook_id", "left_semi")
+    stored = read_stored(spark, layout.path("fuel_consumption"), consumption).join(computed, "workbook_id", "left_semi")
     emissions = B.annual_emissions(stored, factors)
     write_by_workbook(emissions, layout.path("annual_emissions"))
-    return _read(spark, layout.path("annual_emissions"), emissions).join(computed, "workbook_id", "left_semi")
+    return read_stored(spark, layout.path("annual_emissions"), emissions).join(computed, "workbook_id", "left_semi")
 
 
 # ------------------------------------------------------------------- scenarios
@@ -148,7 +148,7 @@ def forecast_scenarios(spark: SparkSession, inputs: ModelInputs, scenarios: Data
                                            inputs["tech_efficiency_series"], settings)
     reasons = S.scenario_failures(scenarios, computed, cardinality)
     write_table(reasons, layout.path("scenario_reasons"))
-    reasons = _read(spark, layout.path("scenario_reasons"), reasons)
+    reasons = read_stored(spark, layout.path("scenario_reasons"), reasons)
     running = reasons.filter(F.col("reason").isNull()).select("scenario_id", "workbook_id")
 
     need = B.service_need(inputs["stock_series"], inputs["demand_scaling_series"])
@@ -158,7 +158,7 @@ def forecast_scenarios(spark: SparkSession, inputs: ModelInputs, scenarios: Data
     energy = S.technology_energy(forecast, need, inputs["tech_efficiency_series"])
     consumption = S.scenario_consumption(energy)
     write_by_workbook(consumption, layout.path("scenario_consumption"))
-    return _read(spark, layout.path("scenario_consumption"), consumption).join(
+    return read_stored(spark, layout.path("scenario_consumption"), consumption).join(
         running, ["scenario_id", "workbook_id"], "left_semi")
 
 

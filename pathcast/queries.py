@@ -221,7 +221,7 @@ def load_validation_report(spark, folder):
     layout = p.layout("load_validation_report")
     status = p.load.load_status
     J.write_table(status, layout.path("load_status"))
-    stored = J._read(spark, layout.path("load_status"), status)
+    stored = J.read_stored(spark, layout.path("load_status"), status)
     failing = stored.filter(F.col("status") != "ok")
     J.write_by_workbook(p.cells.join(failing.select("workbook_id", "status"), "workbook_id"),
                         layout.path("quarantine"))
@@ -359,7 +359,7 @@ def consumption_wide_export(spark, folder):
         for y in p.settings.horizon])
     layout = p.layout("consumption_wide_export")
     J.write_by_workbook(wide, layout.path("export"))
-    return J._read(spark, layout.path("export"), wide).join(p.computed, "workbook_id", "left_semi")
+    return J.read_stored(spark, layout.path("export"), wide).join(p.computed, "workbook_id", "left_semi")
 
 
 def utility_emissions_ranking(spark, folder):
@@ -444,7 +444,7 @@ def plan_revision_history(spark, folder):
     history = U.plan_revision_history(p.uploads)
     layout = p.layout("plan_revision_history")
     J.write_table(history, layout.path("history"))
-    return J._read(spark, layout.path("history"), history)
+    return J.read_stored(spark, layout.path("history"), history)
 
 
 def out_of_order_uploads(spark, folder):
@@ -497,4 +497,4 @@ def planning_run(spark, folder):
     status = R.run_status(load_status.select("workbook_id", "status"), failures,
                           ran.select("scenario_id", "workbook_id"))
     J.write_table(status, layout.path("run_status"))
-    return J._read(spark, layout.path("run_status"), status)
+    return J.read_stored(spark, layout.path("run_status"), status)
