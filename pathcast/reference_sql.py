@@ -335,3 +335,48 @@ QUERIES.update({
     "stock_series": STOCK_SERIES_SQL,
     "annual_emissions": ANNUAL_EMISSIONS_SQL,
 })
+
+CHECK_YEAR_START_SQL = _LOAD + """
+SELECT workbook_id, sheet, CAST(n_cols AS INTEGER) AS n_cols, yr_start_col FROM st WHERE start_fail
+"""
+
+CHECK_YEAR_HEADERS_SQL = _LOAD + """
+SELECT DISTINCT workbook_id, sheet, CAST(col_num AS INTEGER) AS col_num, header FROM ycols WHERE year IS NULL
+"""
+
+CHECK_YEAR_BOUNDS_SQL = _LOAD + """
+SELECT DISTINCT y.workbook_id, y.sheet, CAST(y.col_num AS INTEGER) AS col_num, y.header, y.year
+FROM ycols y JOIN st s ON s.workbook_id = y.workbook_id AND s.mrow = y.mrow
+WHERE NOT s.start_fail AND s.n_bad = 0 AND (y.year < 1900 OR y.year > 2100)
+"""
+
+MIXED_YEAR_CELLS_SQL = _LOAD + """
+SELECT DISTINCT c.workbook_id, c.sheet, c.row_num, c.col_num, c.cell_text
+FROM st s JOIN d c ON c.workbook_id = s.workbook_id AND c.sheet = s.sheet
+WHERE NOT s.start_fail AND c.row_num > 1 AND c.col_num >= s.yr_start_col AND c.cell_text IS NOT NULL
+"""
+
+CHECK_REQUIRED_TABLES_SQL = _LOAD + """
+SELECT workbook_id, table_name FROM req_missing
+"""
+
+CHECK_YEAR_COVERAGE_SQL = _LOAD + """
+SELECT workbook_id, table_name, year FROM cov_missing
+"""
+
+PROFILE_YEAR_SPAN_SQL = _LOAD + """
+SELECT workbook_id, table_name, min(year) AS min_year, max(year) AS max_year
+FROM long
+WHERE workbook_id IN (SELECT workbook_id FROM status WHERE status IN ('ok', 'check_year_coverage'))
+GROUP BY ALL
+"""
+
+QUERIES.update({
+    "check_year_start": CHECK_YEAR_START_SQL,
+    "check_year_headers": CHECK_YEAR_HEADERS_SQL,
+    "check_year_bounds": CHECK_YEAR_BOUNDS_SQL,
+    "mixed_year_cells": MIXED_YEAR_CELLS_SQL,
+    "check_required_tables": CHECK_REQUIRED_TABLES_SQL,
+    "check_year_coverage": CHECK_YEAR_COVERAGE_SQL,
+    "profile_year_span": PROFILE_YEAR_SPAN_SQL,
+})
