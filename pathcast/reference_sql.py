@@ -380,3 +380,77 @@ QUERIES.update({
     "check_year_coverage": CHECK_YEAR_COVERAGE_SQL,
     "profile_year_span": PROFILE_YEAR_SPAN_SQL,
 })
+
+
+def _static_cell(alias: str, header: str, field: str = "txt") -> str:
+    """A static sheet's cell in the leftmost column headed ``header``, in the same row."""
+    return f"""(SELECT c.{field} FROM t c WHERE c.workbook_id = {alias}.workbook_id AND c.sheet = {alias}.sheet
+      AND c.row_num = {alias}.row_num AND c.col_num = (
+        SELECT min(h.col_num) FROM t h WHERE h.workbook_id = {alias}.workbook_id AND h.sheet = {alias}.sheet
+          AND h.row_num = 1 AND h.txt = '{header}'))"""
+
+
+_SCENARIO = ANNUAL_EMISSIONS_SQL.split("\nSELECT c.workbook_id, c.year,")[0] + f""",
+chars AS (
+  SELECT r.workbook_id, r.row_num,
+         {_static_cell('r', 'Demand Technology')} AS technology,
+         {_static_cell('r', 'Sector')} AS sector,
+         {_static_cell('r', 'Service Demand')} AS service_demand,
+         {_static_cell('r', 'Fuel Type')} AS fuel_type,
+         {_static_cell('r', 'Starting Saturation_percent', 'cell_number')} AS starting_saturation
+  FROM (SELECT DISTINCT workbook_id, sheet, row_num FROM d
+        WHERE sheet = 'Demand_Tech_Characteristics' AND row_num > 1) r
+  WHERE r.workbook_id IN (SELECT workbook_id FROM loaded)
+),
+tech_eff AS ({_series("Demand_Tech_Efficiency", {"technology": "Demand Technology"}, "tech_efficiency",
+                      horizon=False)}),
+start AS (
+  SELECT c.workbook_id, c.technology, c.sector, c.service_demand, c.fuel_type, c.starting_saturation, m.share,
+         m.share * c.starting_saturation AS starting_share
+  FROM chars c JOIN mix m ON m.workbook_id = c.workbook_id AND m.year = 2025
+    AND m.service_demand IS NOT DISTINCT FROM c.service_demand AND m.fuel_type IS NOT DISTINCT FROM c.fuel_type
+),
+ramp AS (
+  SELECT scenario_id, workbook_id, technology, CAST(y AS INTEGER) AS year, annual_increase * (y - 2025) AS inc
+  FROM adoption_scenarios, range(2025, 2031) r(y)
+),
+forecast AS (
+  SELECT r.scenario_id, r.workbook_id, r.technology, r.year, s.sector, s.service_demand, s.fuel_type,
+         r.inc + s.starting_share AS saturation
+  FROM ramp r LEFT JOIN start s ON s.workbook_id = r.workbook_id AND s.technology = r.technology
+  WHERE r.workbook_id IN (SELECT workbook_id FROM loaded)
+),
+energy AS (
+  SELECT f.*, n.climate_zone, f.saturation * n.need AS tech_need, e.tech_efficiency
+  FROM forecast f
+  LEFT JOIN need n ON n.workbook_id = f.workbook_id AND n.year = f.year
+    AND n.service_demand IS NOT DISTINCT FROM f.service_demand
+  LEFT JOIN tech_eff e ON e.workbook_id = f.workbook_id AND e.technology = f.technology AND e.year = f.year
+),
+inputs AS (
+  SELECT *, CASE WHEN tech_need IS NULL OR tech_efficiency IS NULL THEN NULL
+                 WHEN tech_efficiency = 0 THEN tech_need * CAST('inf' AS DOUBLE)
+                 ELSE tech_need / tech_efficiency END AS tech_input
+  FROM energy
+)"""
+
+STARTING_MARKET_SHARE_SQL = _SCENARIO + """
+SELECT workbook_id, technology, sector, service_demand, fuel_type, starting_saturation, share, starting_share
+FROM start
+"""
+
+SATURATION_FORECAST_SQL = _SCENARIO + """
+SELECT scenario_id, workbook_id, technology, year, sector, service_demand, fuel_type, saturation FROM forecast
+"""
+
+SCENARIO_CONSUMPTION_SQL = _SCENARIO + """
+SELECT scenario_id, workbook_id, climate_zone, year, service_demand, fuel_type,
+       coalesce(sum(tech_input) FILTER (WHERE NOT isnan(tech_input)), 0.0) AS consumption_mmbtu
+FROM inputs GROUP BY ALL
+"""
+
+QUERIES.update({
+    "starting_market_share": STARTING_MARKET_SHARE_SQL,
+    "saturation_forecast": SATURATION_FORECAST_SQL,
+    "scenario_consumption": SCENARIO_CONSUMPTION_SQL,
+})
