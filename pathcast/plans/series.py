@@ -127,7 +127,20 @@ class ModelInputs:
 
     @classmethod
     def from_load(cls, load: WorkbookLoad) -> "ModelInputs":
-        tables = {name: series(load, name) for name in SERIES}
+        """Every typed series from one stored identifier spec of the loaded workbooks' annual entries."""
+        headers = identifier_headers()
+        names = [spec.table_name for spec in SERIES.values()]
+        entries = load.valid_entries.filter(F.col("table_name").isin(*names)).join(
+            load.loaded_workbooks, "workbook_id", "left_semi")
+        spec = load.stored(load.identifier_spec(headers, entries))
+        tables = {}
+        for name, series_spec in SERIES.items():
+            entry_spec = spec.filter(F.col("table_name") == series_spec.table_name)
+            if series_spec.horizon_only:
+                settings = load.settings
+                entry_spec = entry_spec.withColumn(
+                    "year_cols", F.filter("year_cols", lambda c: settings.in_horizon(c["year"])))
+            tables[name] = typed_series(load.long_from_spec(entry_spec, headers), name)
         tables["tech_characteristics"] = tech_characteristics(load)
         tables["stock_turnover"] = stock_turnover(load)
         return cls(tables, load.loaded_workbooks, load.settings)

@@ -466,13 +466,11 @@ class WorkbookLoad:
             "value_name",
         )
 
-    def long_with_identifiers(self, headers: list[str], entries: DataFrame | None = None) -> DataFrame:
-        """Long rows of every loaded sheet with its identifier cells as a map ``header -> text``.
+    def identifier_spec(self, headers: list[str], entries: DataFrame | None = None) -> DataFrame:
+        """Per annual entry: its year columns and the column of each identifier header.
 
-        One pass over the row table serves every annual table: a typed series
-        is then a projection of its ``table_name``. Identifier columns are those
-        left of the year columns, found by their ``headers``; a repeated header
-        takes its leftmost column.
+        Identifier columns lie left of the year columns; a repeated header takes
+        its leftmost column. One row per entry, so this is a small table.
         """
         entries = self.valid_entries if entries is None else entries
         index = (
@@ -483,9 +481,12 @@ class WorkbookLoad:
             .agg(*[F.min(F.when(F.col("header") == h, F.col("col_num"))).alias(f"__id{i}")
                    for i, h in enumerate(headers)])
         )
-        spec = entries.join(index, ["workbook_id", "manifest_row"], "left").select(
+        return entries.join(index, ["workbook_id", "manifest_row"], "left").select(
             "workbook_id", "sheet", "table_name", "value_name", "year_cols",
             *[f"__id{i}" for i in range(len(headers))])
+
+    def long_from_spec(self, spec: DataFrame, headers: list[str]) -> DataFrame:
+        """Long rows for the entries of ``spec``, each with its identifier cells as a map ``header -> text``."""
         joined = self.rows_with_spec(self.data_rows, spec)
         pairs = []
         for i, h in enumerate(headers):
@@ -499,6 +500,18 @@ class WorkbookLoad:
             cell_number_at(F.col("cells"), F.col("col_num")).alias("value"), "value_name", "ids",
         )
 
+    def long_with_identifiers(self, headers: list[str], entries: DataFrame | None = None) -> DataFrame:
+        """Long rows of every loaded sheet with its identifier cells as a map ``header -> text``.
+
+        One pass over the row table serves every annual table: a typed series
+        is then a projection of its ``table_name``.
+        """
+        return self.long_from_spec(self.identifier_spec(headers, entries), headers)
+
+    def stored(self, df: DataFrame) -> DataFrame:
+        """Store a small derived table once (see ``_keep``)."""
+        return self._keep(df)
+
     def annual_series(self, table_name: str, identifiers: dict[str, str], value_column: str,
                       horizon_only: bool = True, loaded_only: bool = True) -> DataFrame:
         """Typed long series of one annual table, with identifier columns read from the same row.
