@@ -1,0 +1 @@
+"""Column expressions for reading cells and for model arithmetic."""

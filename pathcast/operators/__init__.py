@@ -1,0 +1 @@
+"""Relational helpers: null-safe joins, tagged unions, size-checked broadcasts."""

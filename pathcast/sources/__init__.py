@@ -1,0 +1 @@
+"""Readers for the landed tables and the .xlsx folder decoder."""

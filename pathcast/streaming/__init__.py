@@ -1,0 +1 @@
+"""Structured Streaming jobs: cell ingest and current-plan upserts."""
