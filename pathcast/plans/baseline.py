@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathcast.functions.values import clean_sum, null_sum, ratio_or_null, safe_divide
-from pathcast.operators.relational import bounded_broadcast, null_safe_join, tagged_union
+from pathcast.operators.relational import bounded_broadcast, null_safe_join, salted_join, tagged_union
 
 RESIDENTIAL_STOCK = "Residential Households"
 EXCLUDED_DEMAND = "Residential Lighting"
@@ -53,21 +53,27 @@ def _allocatable_need(need: DataFrame, excluded_demand: str) -> DataFrame:
     return need.filter(F.col("demand").isNotNull() & (F.col("demand") != excluded_demand))
 
 
-def fuel_allocation(need: DataFrame, fuel_mix: DataFrame, excluded_demand: str = EXCLUDED_DEMAND) -> DataFrame:
-    """Split service need across fuels by the fuel mix, leaving out one demand (lighting)."""
+def fuel_allocation(need: DataFrame, fuel_mix: DataFrame, excluded_demand: str = EXCLUDED_DEMAND,
+                    hot: tuple[int, ...] = ()) -> DataFrame:
+    """Split service need across fuels by the fuel mix, leaving out one demand (lighting).
+
+    ``hot`` names workbooks with very many zones; their need rows are salted by
+    zone so that one workbook's service-year is not one task.
+    """
     mix = fuel_mix.select("workbook_id", "service_demand", "year", "fuel_type", "share")
-    joined = null_safe_join(_allocatable_need(need, excluded_demand), mix, ["service_demand"],
-                            exact=["workbook_id", "year"])
+    joined = salted_join(_allocatable_need(need, excluded_demand), mix, ["service_demand"],
+                         ["workbook_id", "year"], hot, "climate_zone")
     return joined.select(
         "workbook_id", "climate_zone", "year", "demand", "service_demand", "stock_name", "stock_count",
         "scale", "total_service_need", "fuel_type", "share",
         (F.col("total_service_need") * F.col("share")).alias("service_need_by_fuel"))
 
 
-def fuel_consumption(allocation: DataFrame, efficiency: DataFrame) -> DataFrame:
+def fuel_consumption(allocation: DataFrame, efficiency: DataFrame, hot: tuple[int, ...] = ()) -> DataFrame:
     """Fuel input in MMBtu per zone, year, service and fuel: allocated need / efficiency, summed."""
     eff = efficiency.select("workbook_id", "service_demand", "fuel_type", "year", "base_efficiency")
-    joined = null_safe_join(allocation, eff, ["service_demand", "fuel_type"], exact=["workbook_id", "year"])
+    joined = salted_join(allocation, eff, ["service_demand", "fuel_type"], ["workbook_id", "year"], hot,
+                         "climate_zone")
     fuel_input = safe_divide(F.col("service_need_by_fuel"), F.col("base_efficiency"))
     return joined.groupBy(*CONSUMPTION_KEY).agg(clean_sum(fuel_input).alias("consumption_mmbtu"))
 
@@ -185,5 +191,5 @@ def computed_workbooks(inputs, tolerance: float = SHARE_TOLERANCE) -> DataFrame:
 
 def baseline_consumption(inputs) -> DataFrame:
     need = service_need(inputs["stock_series"], inputs["demand_scaling_series"])
-    allocation = fuel_allocation(need, inputs["fuel_mix_series"])
-    return fuel_consumption(allocation, inputs["baseline_efficiency_series"])
+    allocation = fuel_allocation(need, inputs["fuel_mix_series"], hot=inputs.hot_workbooks)
+    return fuel_consumption(allocation, inputs["baseline_efficiency_series"], hot=inputs.hot_workbooks)

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pathcast.operators.relational import hot_workbooks
 from pathcast.plans.workbooks import WorkbookLoad
 
+# A workbook with more horizon stock rows than this has its baseline joins salted.
+HOT_ZONE_ROWS = 100_000
+MAX_HOT_WORKBOOKS = 1_000
+
 
 @dataclass(frozen=True)
 class SeriesSpec:
@@ -120,10 +126,19 @@ class ModelInputs:
     object from the tables they have written, so the model code is shared.
     """
 
-    def __init__(self, tables: dict[str, DataFrame], loaded_workbooks: DataFrame, settings):
+    def __init__(self, tables: dict[str, DataFrame], loaded_workbooks: DataFrame, settings,
+                 hot: tuple[int, ...] | None = None):
         self.tables = tables
         self.loaded_workbooks = loaded_workbooks
         self.settings = settings
+        self._hot = hot
+
+    @cached_property
+    def hot_workbooks(self) -> tuple[int, ...]:
+        """Workbooks with very many stock rows (zones x years), whose baseline joins are salted; bounded."""
+        if self._hot is not None:
+            return self._hot
+        return tuple(hot_workbooks(self.tables["stock_series"], HOT_ZONE_ROWS, MAX_HOT_WORKBOOKS))
 
     @classmethod
     def from_load(cls, load: WorkbookLoad) -> "ModelInputs":
@@ -141,9 +156,10 @@ class ModelInputs:
                 entry_spec = entry_spec.withColumn(
                     "year_cols", F.filter("year_cols", lambda c: settings.in_horizon(c["year"])))
             tables[name] = typed_series(load.long_from_spec(entry_spec, headers), name)
+        hot = tuple(sorted({wb for wb, _ in load.hot_sheets}))
         tables["tech_characteristics"] = tech_characteristics(load)
         tables["stock_turnover"] = stock_turnover(load)
-        return cls(tables, load.loaded_workbooks, load.settings)
+        return cls(tables, load.loaded_workbooks, load.settings, hot=hot)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]

@@ -70,11 +70,12 @@ class Planning:
 
     @cached_property
     def allocation(self) -> DataFrame:
-        return B.fuel_allocation(self.need, self.inputs["fuel_mix_series"])
+        return B.fuel_allocation(self.need, self.inputs["fuel_mix_series"], hot=self.inputs.hot_workbooks)
 
     @cached_property
     def consumption(self) -> DataFrame:
-        return B.fuel_consumption(self.allocation, self.inputs["baseline_efficiency_series"])
+        return B.fuel_consumption(self.allocation, self.inputs["baseline_efficiency_series"],
+                                  hot=self.inputs.hot_workbooks)
 
     @cached_property
     def baseline_failures(self) -> DataFrame:
