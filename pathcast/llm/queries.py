@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pathcast.llm.decontamination import benchmark_hits
+from pathcast.llm.language import identify_languages, train_language_model
+from pathcast.llm.mixing import mix_sources
 from pathcast.llm.near_duplicates import near_duplicates
 from pathcast.llm.repeated_substrings import cut_repeats
 
@@ -25,3 +28,26 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         "document.doc_id", F.coalesce(F.octet_length("document.text"), F.lit(0)).cast("long").alias("n_bytes"),
         removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents repeated so that every source has the same share, in random order."""
+    return mix_sources(table(spark, folder, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that lie in a passage of a benchmark item."""
+    listed = F.array_join(F.array_sort(F.transform("items", lambda item: item.cast("string"))), ",")
+    return benchmark_hits(table(spark, folder, "documents"), table(spark, folder, "benchmark")).select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"), "contaminated")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document; a quarter of the documents is held out from training."""
+    docs = table(spark, folder, "documents")
+    fold = F.crc32(F.col("doc_id").cast("string")) % 4
+    model = train_language_model(docs.filter(fold != 2))
+    return identify_languages(docs.select("doc_id", "text"), model).select(
+        "document.doc_id", (F.crc32(F.col("document.doc_id").cast("string")) % 4 == 2).alias("held_out"),
+        "lang_pred", "score")

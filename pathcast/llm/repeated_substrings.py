@@ -153,7 +153,7 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     table = _stretch_table(docs, length)
     anchors = table.groupBy("anchor").agg(
-        F.count("*").alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high")).filter("n > 1")
+        F.count("*").alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high")).filter("n > 1").checkpoint()
     shared = table.join(anchors, "anchor").withColumn("settled", F.col("low") == F.col("high"))
     by_document = shared.groupBy("doc_id").agg(F.collect_list(
         F.struct("anchor", "n", "start", "windows", "lead", "settled")).alias("found")).checkpoint()
@@ -175,13 +175,14 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     return settled.unionByName(found.filter("digest is null").drop("digest")).unionByName(across)
 
 
-def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def cut_repeats(docs: DataFrame, length: int = 400, whole_characters: bool = False) -> DataFrame:
     """``(document, kept, removed)``: each row as a struct, its remaining bytes, and the maximal spans cut.
 
     Every byte covered by a ``length``-byte string that occurs elsewhere in the
     corpus, the same text included, is cut, the first occurrence too. Matches
     never cross documents. Null and short texts lose nothing; null gives empty
     bytes. An empty table gives no rows; other columns are kept inside ``document``.
+    With ``whole_characters`` a cut never splits a character, so ``kept`` stays UTF-8.
     """
     spans = repeated_spans(docs, length).groupBy("doc_id").agg(
         F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")).withColumnRenamed("doc_id", "of_doc")
@@ -196,6 +197,13 @@ def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                 runs[-1]["end"] = max(runs[-1]["end"], span["end"])
             else:
                 runs.append(span)
+        if whole_characters:
+            within = lambda at: at < len(text) and text[at] & 0xC0 == 0x80
+            for run in runs:
+                while within(run["start"]):
+                    run["start"] += 1
+                while within(run["end"]):
+                    run["end"] -= 1
         edges = [0, *(edge for run in runs for edge in (run["start"], run["end"])), len(text)]
         return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), runs
 
