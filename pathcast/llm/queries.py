@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,16 @@ from pathcast.llm.decontamination import benchmark_hits
 from pathcast.llm.language import identify_languages, train_language_model
 from pathcast.llm.mixing import mix_sources
 from pathcast.llm.near_duplicates import near_duplicates
+from pathcast.llm.page_text import main_text
 from pathcast.llm.repeated_substrings import cut_repeats
+from pathcast.llm.repetition import repetition_rules
+from pathcast.llm.url_filter import judge_urls
+from pathcast.llm.warc import read_archives, write_archives
+from pathcast.session import shared_dir
+
+# Hosts and paths that are judged without looking at their words.
+URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"),
+             ("block", "com/de/")]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +62,26 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identify_languages(docs.select("doc_id", "text"), model).select(
         "document.doc_id", (F.crc32(F.col("document.doc_id").cast("string")) % 4 == 2).alias("held_out"),
         "lang_pred", "score")
+
+
+def repetitive_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of repeated words and lines in each document, and whether it is kept."""
+    return repetition_rules(table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages written to WARC archives in the shared folder, as read back from there."""
+    archives = f"{shared_dir(spark)}/warc-{uuid.uuid4().hex}"
+    write_archives(table(spark, folder, "pages"), archives)
+    return read_archives(spark, archives).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    return main_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is wanted."""
+    return judge_urls(table(spark, folder, "pages"), URL_RULES)
