@@ -8,11 +8,12 @@
    values but for a chance below one in ten million, so each class can leave its
    ``SURELY_SHARED - 1`` longest lists and still meets every partner in another.
    Common phrases thus give no candidates.
-3. Within a list every class is compared with one pivot. Links found so join
-   components, and only members of different components are compared further.
-   A large group of near copies therefore costs few comparisons.
-4. The union sketch of a pair estimates its similarity and drops clear misses;
-   the others are confirmed on the full shingle sets of the whole texts.
+3. Within a list every class is paired with one pivot. The union sketch of a pair
+   estimates its similarity and drops clear misses; the others are confirmed on
+   the full shingle sets of the whole texts. Links join components.
+4. Classes that share a list with several members of a component outside of it
+   are compared with the component as a whole, in blocks of bounded size, so no
+   table of pairs arises. Only lists without such a component give more pairs.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from pathcast.llm.components import connected_components
 from pathcast.llm.text import WordHashes, rows, shingle_hashes
+from pathcast.operators.relational import bounded_broadcast
 
 SKETCH = 64
 SURELY_SHARED = 32
@@ -38,6 +40,12 @@ ESTIMATE_MARGIN = 0.3
 # Documents on either side of one verification task.
 BLOCK_DOCUMENTS = 2000
 
+# Classes on either side of one comparison with a hub.
+HUB_BLOCK = 500
+
+# Rows of (document, task) that are broadcast to fetch texts, some 20 MB; more are shuffled.
+NEEDED_ROWS = 1_000_000
+
 
 def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
     """``(doc_id, n_shingles, set_id, sketch)`` of every document; no words give an empty sketch."""
@@ -88,25 +96,26 @@ def pivot_pairs(lists: DataFrame, similarity: float) -> DataFrame:
                     .filter(F.col("x") != F.col("y")).filter(_similar_size("n_shingles", "n_y", similarity)))
 
 
-def cross_pairs(lists: DataFrame, components: DataFrame, similarity: float) -> DataFrame:
-    """Pairs within a list whose members are in different components.
+def open_lists(lists: DataFrame, components: DataFrame) -> DataFrame:
+    """The lists whose members are not all in one component.
 
-    Members of a list's largest component are never paired with each other, as
-    they enter the join on one side only.
+    Adds each member's ``component``, and the ``hub``: the component with most
+    members in the list, null if no component has two.
     """
     placed = lists.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     sizes = placed.groupBy("value", "component").agg(F.count("*").alias("members"))
-    largest = sizes.groupBy("value").agg(
-        F.max(F.struct("members", "component")).alias("most"), F.count("*").alias("components")
-    ).filter("components > 1").select("value", F.col("most.component").alias("largest"))
-    open_lists = placed.join(largest, "value")
-    others = open_lists.filter("component != largest").select(
-        "value", F.col("doc_id").alias("x"), F.col("n_shingles").alias("n_x"), F.col("component").alias("c_x"))
-    partners = open_lists.select("value", F.col("doc_id").alias("y"), "n_shingles", "component", "largest")
-    different = (F.col("c_x") != F.col("component")) & (
-        (F.col("component") == F.col("largest")) | (F.col("x") < F.col("y")))
-    return _ordered(others.join(partners, "value").filter(
-        different & _similar_size("n_x", "n_shingles", similarity)))
+    most = sizes.groupBy("value").agg(
+        F.max(F.struct("members", "component")).alias("most"), F.count("*").alias("components")).filter("components > 1")
+    hub = F.when(F.col("most.members") > 1, F.col("most.component"))
+    return placed.join(most.select("value", hub.alias("hub")), "value")
+
+
+def remaining_pairs(lists: DataFrame, similarity: float) -> DataFrame:
+    """All pairs within open lists that have no hub."""
+    single = lists.filter("hub is null")
+    x = single.select("value", F.col("doc_id").alias("x"), F.col("n_shingles").alias("n_x"))
+    y = single.select("value", F.col("doc_id").alias("y"), F.col("n_shingles").alias("n_y"))
+    return _ordered(x.join(y, "value").filter((F.col("x") < F.col("y")) & _similar_size("n_x", "n_y", similarity)))
 
 
 def estimated(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
@@ -119,6 +128,67 @@ def estimated(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataFr
             .filter(shared >= F.size("union") * F.lit(similarity - ESTIMATE_MARGIN)).select("a", "b"))
 
 
+def _texts(docs: DataFrame, needed: DataFrame) -> DataFrame:
+    """The rows of ``needed`` with the texts of their ``doc_id``."""
+    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(
+        bounded_broadcast(needed.checkpoint(), NEEDED_ROWS), "doc_id")
+
+
+def _links(sets: list[np.ndarray], other_sets: list[np.ndarray], similarity: float) -> Iterator[tuple[int, int]]:
+    """Places of similar sets in the two lists."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    held = np.concatenate(sets)
+    order = np.argsort(held)
+    held, owner, sizes = held[order], owner[order], np.array([len(s) for s in sets])
+    for j, other in enumerate(other_sets):
+        low, high = np.searchsorted(held, other, "left"), np.searchsorted(held, other, "right")
+        count = high - low
+        at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+        shared = np.bincount(owner[at], minlength=len(sets))
+        similar = 100 * shared >= round(100 * similarity) * (sizes + len(other) - shared)
+        yield from ((i, j) for i in np.flatnonzero(similar).tolist())
+
+
+def hub_links(lists: DataFrame, docs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    """Links ``(a, b)`` between hubs' members and the classes outside that share a list with them, and among the latter.
+
+    The outsiders and all classes of a hub are dealt to blocks; a task compares
+    one block of either and returns only as many links as join its classes.
+    """
+    near = lists.filter("hub is not null").select("hub", "doc_id", (F.col("component") != F.col("hub")).alias("outside")).distinct()
+    blocks = lambda n: (1 + F.floor(n / HUB_BLOCK)).cast("int")
+    sizes = near.groupBy("hub").agg(blocks(F.count_if("outside")).alias("rows"), blocks(F.count("*")).alias("columns"))
+    dealt = near.join(sizes, "hub")
+    own = lambda n: F.array(F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int"))
+    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    outsiders = dealt.filter("outside").select("hub", "doc_id", F.lit(True).alias("outsider"), own("rows").alias("i"), every("columns").alias("j"))
+    others = dealt.select("hub", "doc_id", F.lit(False).alias("outsider"), every("rows").alias("i"), own("columns").alias("j"))
+    cells = outsiders.unionByName(others).withColumn("i", F.explode("i")).withColumn("j", F.explode("j"))
+
+    def compare(cell: pd.DataFrame) -> pd.DataFrame:
+        hashes = WordHashes()
+        sets = [np.unique(shingle_hashes(hashes.of(text.lower().split()), shingle_words)) for text in cell["text"]]
+        ids, outsider = cell["doc_id"].tolist(), cell["outsider"].to_numpy()
+        rows, columns = np.flatnonzero(outsider), np.flatnonzero(~outsider)
+        root = {d: d for d in ids}
+        found = []
+        if len(rows) and len(columns):
+            for i, j in _links([sets[k] for k in rows], [sets[k] for k in columns], similarity):
+                a, b = ids[rows[i]], ids[columns[j]]
+                ends = []
+                for d in (a, b):
+                    while root[d] != d:
+                        root[d] = root[root[d]]
+                        d = root[d]
+                    ends.append(d)
+                if ends[0] != ends[1]:
+                    root[ends[0]] = ends[1]
+                    found.append((a, b))
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return _texts(docs, cells).groupBy("hub", "i", "j").applyInPandas(compare, "a long, b long")
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
     """The pairs whose full shingle sets are similar enough.
 
@@ -130,8 +200,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, similarity:
     block = lambda column: F.pmod(F.xxhash64(column), F.lit(blocks))
     placed = pairs.withColumn("cell", block("a") * blocks + block("b"))
     needed = placed.select("cell", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(
-        needed.withColumnRenamed("cell", "text_cell"), "doc_id")
+    texts = _texts(docs, needed.withColumnRenamed("cell", "text_cell"))
 
     def verify(pairs: pd.DataFrame, texts: pd.DataFrame) -> pd.DataFrame:
         hashes = WordHashes()
@@ -168,8 +237,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     first = confirmed(estimated(pivot_pairs(lists, similarity), members, similarity), docs, shingle_words, similarity)
     links = first.checkpoint()
     components = connected_components(links)
-    crossing = cross_pairs(lists, components, similarity)
-    more = confirmed(estimated(crossing, members, similarity), docs, shingle_words, similarity)
+    still_open = open_lists(lists, components).checkpoint()
+    pairs = estimated(remaining_pairs(still_open, similarity), members, similarity)
+    more = confirmed(pairs, docs, shingle_words, similarity).unionByName(
+        hub_links(still_open, docs, shingle_words, similarity))
     joined = components.select(F.col("doc_id").alias("a"), F.col("component").alias("b"))
     components = connected_components(joined.unionByName(more))
 

@@ -1,5 +1,8 @@
 import random
 
+import pytest
+
+from pathcast.llm import near_duplicates as near_duplicates_module
 from pathcast.llm.near_duplicates import near_duplicates
 
 SCHEMA = "doc_id long, text string, component string"
@@ -42,7 +45,10 @@ def made_up_texts():
     return [(i * 3 + 1, t, "clash") for i, t in enumerate(texts)]
 
 
-def test_equals_brute_force(spark):
+@pytest.mark.parametrize("block_documents", [2000, 4])
+def test_equals_brute_force(spark, monkeypatch, block_documents):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_DOCUMENTS", block_documents)
+    monkeypatch.setattr(near_duplicates_module, "HUB_BLOCK", block_documents)
     rows = made_up_texts()
     got = near_duplicates(spark.createDataFrame(rows, SCHEMA), shingle_words=2)
     assert {tuple(r) for r in got.collect()} == brute_force(rows, 2)
