@@ -21,7 +21,7 @@ SEGMENT = 128
 SEGMENTS_AT_ONCE = 2048
 
 # Labelled documents per language, and characters of each, that the network learns from.
-SAMPLE_DOCUMENTS = 1500
+SAMPLE_DOCUMENTS = 1000
 SAMPLE_CHARACTERS = 400
 
 UNKNOWN = "und"

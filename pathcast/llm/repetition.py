@@ -57,7 +57,7 @@ def longest_matches(words: np.ndarray) -> np.ndarray:
     return longest
 
 
-def repetition_rules(docs: DataFrame, most_covered: float = 0.2, longest_repeat: int = 100) -> DataFrame:
+def repetition_rules(docs: DataFrame, most_covered: float = 0.25, longest_repeat: int = 100) -> DataFrame:
     """Counts and verdict of every document, by words split at ASCII white space.
 
     Result: ``doc_id``, ``n_words``, ``word_chars`` (characters in words),

@@ -17,7 +17,7 @@ def brute_force(text):
         (k for k in range(len(words) - i) if words[i + k] != words[j + k]), len(words) - i)]), default=0)
     failed = len(words) < 20 or 100 * len(again) > 30 * len(words)
     return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)),
-            len(again), longest, failed, not failed and 5 * len(again) <= len(words) and longest <= 100)
+            len(again), longest, failed, not failed and 4 * len(again) <= len(words) and longest <= 100)
 
 
 def test_equals_brute_force(spark):
