@@ -15,21 +15,22 @@ from pyspark.sql import functions as F
 # number, e.g. "2025", "2031.7", "-3", ".5", "2e3".
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Integral doubles below this magnitude print without a fractional part.
-_INTEGRAL_TEXT_LIMIT = 1e15
-
 _INT_MIN = -2147483648.0
 _INT_MAX = 2147483647.0
 
 
 def number_text(number: Column) -> Column:
-    """Shortest decimal text of a double: ``2025.0`` -> ``"2025"``, ``2031.7`` -> ``"2031.7"``."""
-    integral = (number == F.floor(number)) & (F.abs(number) < F.lit(_INTEGRAL_TEXT_LIMIT))
-    return (
-        F.when(number.isNull(), F.lit(None).cast("string"))
-        .when(integral, number.cast("long").cast("string"))
-        .otherwise(number.cast("string"))
-    )
+    """Shortest decimal text of a double: ``2025``, ``2031.7``, ``0.00025``.
+
+    No number from 1e-20 to 1e28 is printed in scientific form.
+    """
+    text = number.cast("string")
+    size = F.abs(number)
+    plain = F.when(size < 1, text.try_cast("decimal(38,37)").cast("string")).when(
+        size >= 1e7, text.try_cast("decimal(38,10)").cast("string"))
+    scientific = text.contains("E") & (size >= 1e-20)
+    written = F.when(scientific, F.coalesce(plain, text)).otherwise(text)
+    return F.regexp_replace(written, r"\.0+$|(\.[0-9]*[1-9])0+$", "$1")
 
 
 def cell_value_text(text: Column, number: Column) -> Column:

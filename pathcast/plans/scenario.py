@@ -116,7 +116,21 @@ def missing_tech_efficiency(ramp: DataFrame, start_share: DataFrame, tech_effici
         .join(known, ["workbook_id", "technology"], "left_semi")
         .select("scenario_id", "workbook_id", "technology", "year").distinct()
     )
-    return found.join(eff_keys, ["workbook_id", "technology", "year"], "left_anti")
+    return found.join(eff_keys, ["workbook_id", "technology", "year"], "left_anti").select(
+        "scenario_id", "workbook_id", "technology", "year")
+
+
+def emissions_change(scenario: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Scenario emissions per year beside the same workbook's baseline, with their difference and ratio.
+
+    Both are null where the baseline has no such year, and the ratio also where it is 0.
+    """
+    base = baseline.select("workbook_id", "year", F.col("emissions").alias("baseline_emissions"))
+    emissions, base_emissions = F.col("emissions"), F.col("baseline_emissions")
+    return scenario.join(base, ["workbook_id", "year"], "left").select(
+        "scenario_id", "workbook_id", "year", "emissions", "baseline_emissions",
+        (emissions - base_emissions).alias("change"),
+        F.when(base_emissions != 0, emissions / base_emissions).alias("ratio"))
 
 
 def _near_key(name):

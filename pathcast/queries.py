@@ -432,6 +432,12 @@ def scenario_emissions(spark, folder):
     return S.scenario_emissions(p.forecast_consumption, p.factors)
 
 
+def scenario_emissions_change(spark, folder):
+    """Each running scenario's yearly emissions against the baseline emissions of its workbook."""
+    p = Planning(spark, folder)
+    return S.emissions_change(S.scenario_emissions(p.forecast_consumption, p.factors), p.computed_emissions)
+
+
 # ------------------------------------------------------------------------ uploads
 def current_revision_upsert(spark, folder):
     """Merge upload notifications into the stored current-plans table and return it."""

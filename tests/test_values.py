@@ -13,7 +13,8 @@ def one(spark, expr, value, schema):
 
 
 def test_number_text(spark):
-    for value, text in [(2025.0, "2025"), (2031.7, "2031.7"), (-3.0, "-3"), (0.5, "0.5")]:
+    for value, text in [(2025.0, "2025"), (2031.7, "2031.7"), (-3.0, "-3"), (0.5, "0.5"), (0.0, "0"), (100.0, "100"),
+                        (12345678.5, "12345678.5"), (0.00025, "0.00025"), (-1e15, "-1000000000000000"), (1e22, "1" + "0" * 22)]:
         assert one(spark, number_text, value, "v double") == text
     assert one(spark, number_text, None, "v double") is None
 
