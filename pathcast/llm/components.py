@@ -24,7 +24,7 @@ def _star(edges: DataFrame, towards_smaller: bool) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``(doc_id, component)`` for every linked document; the component is its smallest document.
+    """``(doc_id, component)`` for every linked document but a component's smallest, which names it.
 
     ``links`` has columns ``a`` and ``b``. Large-star and small-star steps
     alternate until every link points at its component's smallest document.

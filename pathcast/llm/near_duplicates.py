@@ -37,7 +37,7 @@ SURELY_SHARED = 32
 # A union-sketch estimate this far under the threshold is over five standard deviations away.
 ESTIMATE_MARGIN = 0.3
 
-# Documents on either side of one verification task.
+# Documents of one verification task, or on either side of it if their group is larger.
 BLOCK_DOCUMENTS = 2000
 
 # Classes on either side of one comparison with a hub.
@@ -192,14 +192,26 @@ def hub_links(lists: DataFrame, docs: DataFrame, shingle_words: int, similarity:
 def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
     """The pairs whose full shingle sets are similar enough.
 
-    Documents are dealt to blocks; a task gets the pairs between two blocks and
-    each text that they need once.
+    Documents that the pairs connect are checked in one task, so that each text
+    travels once, however many pairs need it. Small groups of them share tasks; a
+    group of over ``BLOCK_DOCUMENTS`` is dealt to blocks, and a task gets the
+    pairs between two blocks.
     """
     pairs = pairs.checkpoint()
-    blocks = 1 + pairs.select(F.explode(F.array("a", "b")).alias("d")).distinct().count() // BLOCK_DOCUMENTS
-    block = lambda column: F.pmod(F.xxhash64(column), F.lit(blocks))
-    placed = pairs.withColumn("cell", block("a") * blocks + block("b"))
-    needed = placed.select("cell", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    joined = connected_components(pairs)
+    groups = joined.unionByName(joined.select(F.col("component").alias("doc_id"), "component").distinct()).checkpoint()
+    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
+    tasks = 1 + groups.count() // BLOCK_DOCUMENTS
+    large = F.col("size") > BLOCK_DOCUMENTS
+    blocks = F.ceil(F.col("size") / BLOCK_DOCUMENTS)
+    placed = groups.join(sizes, "component").select(
+        "doc_id", F.when(large, F.col("component")).otherwise(-1 - F.pmod(F.xxhash64("component"), F.lit(tasks))).alias("group"),
+        F.when(large, F.pmod(F.xxhash64("doc_id"), blocks)).otherwise(0).alias("block"))
+    of = lambda side: placed.select(F.col("doc_id").alias(side), F.col("group").alias(f"group_{side}"), F.col("block").alias(f"block_{side}"))
+    pairs = pairs.join(of("a"), "a").join(of("b"), "b").select(
+        "a", "b", F.struct(F.col("group_a").alias("group"), F.least("block_a", "block_b").alias("i"),
+                           F.greatest("block_a", "block_b").alias("j")).alias("cell")).checkpoint()
+    needed = pairs.select("cell", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = _texts(docs, needed.withColumnRenamed("cell", "text_cell"))
 
     def verify(pairs: pd.DataFrame, texts: pd.DataFrame) -> pd.DataFrame:
@@ -214,7 +226,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, similarity:
             keep.append(100 * shared >= round(100 * similarity) * (len(both) - shared))
         return pairs.loc[keep, ["a", "b"]]
 
-    return placed.groupBy("cell").cogroup(texts.groupBy("text_cell")).applyInPandas(verify, "a long, b long")
+    return pairs.groupBy("cell").cogroup(texts.groupBy("text_cell")).applyInPandas(verify, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
