@@ -23,6 +23,9 @@ from pathcast.session import shared_dir
 # A document goes if its most likely language is less likely than this.
 LEAST_LANGUAGE_SCORE = 0.3
 
+# Words of the shortest passage that is cut where it repeats.
+PASSAGE_WORDS = 51
+
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language: null texts, texts without letters, and unclear ones."""
@@ -37,10 +40,10 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def suffix_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut strings of 400 bytes that occur elsewhere; every document stays, with what is left of its text."""
+    """Cut passages of over 50 words that occur elsewhere; every document stays, with what is left of its text."""
     text = F.when(F.col("document.text").isNotNull(), F.col("kept").cast("string"))
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
-    return cut_repeats(docs, whole_characters=True).select(
+    return cut_repeats(docs, PASSAGE_WORDS, by_words=True).select(
         *(changed.get(name, F.col("document")[name]).alias(name) for name in docs.columns))
 
 

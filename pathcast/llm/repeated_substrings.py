@@ -18,6 +18,8 @@ Sorting every suffix of a corpus is needless: most match nothing. So
 
 from __future__ import annotations
 
+import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathcast.llm.prefix_hashes import PrefixHashes, sort_suffixes
-from pathcast.llm.text import mix, rows
+from pathcast.llm.text import WordHashes, mix, rows
 
 # Bytes of a long text that are searched for anchors at a time, and the bits that hold a place in them.
 PIECE = 1 << 20
@@ -39,6 +41,14 @@ TASK_STRETCHES = 1024
 # Bytes of text whose suffixes are sorted at once.
 SORTED_BYTES = 1 << 19
 
+# A character of a script without blanks (Thai, Lao, Burmese, Khmer, Chinese, Japanese) is a word of its own.
+_UNSPACED = rb"(?:\xe0[\xb8-\xbb]|\xe1[\x80-\x82\x9e\x9f]|[\xe3-\xe9][\x80-\xbf])[\x80-\xbf]"
+WORD = re.compile(_UNSPACED + rb"|(?:[^\s\xe0\xe1\xe3-\xe9]+|(?!" + _UNSPACED + rb")\S)+")
+MARKS = string.punctuation.encode()
+
+# Bytes that stand for a word when passages are compared by words.
+WORD_BYTES = 8
+
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """The minimum of every ``width`` neighbouring values."""
@@ -175,7 +185,20 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     return settled.unionByName(found.filter("digest is null").drop("digest")).unionByName(across)
 
 
-def cut_repeats(docs: DataFrame, length: int = 400, whole_characters: bool = False) -> DataFrame:
+def word_codes(docs: DataFrame) -> DataFrame:
+    """``(doc_id, text)`` with ``WORD_BYTES`` bytes for each word, whatever white space and marks surround it."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            codes = [hashes.of([word.strip(MARKS) or word for word in WORD.findall(text or b"")]).tobytes()
+                     for text in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes, pa.binary())], ["doc_id", "text"])
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(encode, "doc_id long, text binary")
+
+
+def cut_repeats(docs: DataFrame, length: int = 400, whole_characters: bool = False, by_words: bool = False) -> DataFrame:
     """``(document, kept, removed)``: each row as a struct, its remaining bytes, and the maximal spans cut.
 
     Every byte covered by a ``length``-byte string that occurs elsewhere in the
@@ -183,8 +206,11 @@ def cut_repeats(docs: DataFrame, length: int = 400, whole_characters: bool = Fal
     never cross documents. Null and short texts lose nothing; null gives empty
     bytes. An empty table gives no rows; other columns are kept inside ``document``.
     With ``whole_characters`` a cut never splits a character, so ``kept`` stays UTF-8.
+    With ``by_words`` passages of ``length`` words are cut instead, however many
+    bytes they have; white space and marks around words can differ.
     """
-    spans = repeated_spans(docs, length).groupBy("doc_id").agg(
+    found = repeated_spans(word_codes(docs), length * WORD_BYTES) if by_words else repeated_spans(docs, length)
+    spans = found.groupBy("doc_id").agg(
         F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")).withColumnRenamed("doc_id", "of_doc")
     rows_with_spans = docs.select(F.struct("*").alias("document"), "doc_id").join(
         spans, F.col("doc_id") == F.col("of_doc"), "left").select("document", "spans")
@@ -197,6 +223,10 @@ def cut_repeats(docs: DataFrame, length: int = 400, whole_characters: bool = Fal
                 runs[-1]["end"] = max(runs[-1]["end"], span["end"])
             else:
                 runs.append(span)
+        if by_words and runs:
+            words = [word.span() for word in WORD.finditer(text)]
+            runs = [{"start": words[-(-run["start"] // WORD_BYTES)][0], "end": words[run["end"] // WORD_BYTES - 1][1]}
+                    for run in runs]
         if whole_characters:
             within = lambda at: at < len(text) and text[at] & 0xC0 == 0x80
             for run in runs:

@@ -19,3 +19,16 @@ def test_stages_keep_clean_documents(spark, data_dir):
     ids = {r.doc_id for r in kept.select("doc_id").collect()}
     assert ids and not ids & {9000001, 9000002, 9000003}
     assert counts["suffix_dedup"] == counts["near_dedup"]
+
+
+def test_short_words_do_not_save_a_repeated_passage(spark):
+    """Made-up texts: a passage of 51 words, one of 50, and one in a script without blanks, each in two documents."""
+    words = lambda start, n: " ".join(f"{chr(97 + i % 26)}{i // 26}" for i in range(start, start + n))
+    passage, shorter, unspaced = words(0, 51), words(100, 50), "".join(chr(0x4E00 + i) for i in range(51))
+    texts = [f"One begins {passage} and ends.", f'Two quotes "{passage.replace(" ", "  ")}", then goes on.', f"Three {shorter} three",
+             f"Four {shorter} four", f"五{unspaced}。", f"六{unspaced}！", None]
+    docs = spark.createDataFrame([(i, text, "en", "made up", 0) for i, text in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.suffix_dedup(spark, docs, "").collect()}
+    assert kept == {0: "One begins  and ends.", 1: "Two quotes  then goes on.", 2: texts[2], 3: texts[3], 4: "五。", 5: "六！",
+                    6: None}
