@@ -1,7 +1,8 @@
 """Near-duplicate documents by bottom-k sketches of their word shingles.
 
 1. One hash function turns a document's distinct shingles into numbers; the
-   ``SKETCH`` smallest are its sketch. Documents with equal sets form a class
+   ``SKETCH`` smallest are its sketch, halved so that they keep their order as
+   signed numbers. Documents with equal sets form a class
    and go on as one.
 2. Each sketch value has an inverted list of the classes that retain it. Two
    sets with a Jaccard similarity of 0.8 share at least ``SURELY_SHARED`` of 64
@@ -57,7 +58,7 @@ def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
             for doc_id, text in batch:
                 shingles = np.unique(shingle_hashes(hashes.of((text or b"").lower().split()), shingle_words))
                 out.append((doc_id, len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()),
-                            shingles[:SKETCH].view(np.int64)))
+                            (shingles[:SKETCH] >> np.uint64(1)).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in
                  zip(zip(*out), (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())))],

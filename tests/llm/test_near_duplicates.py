@@ -3,7 +3,7 @@ import random
 import pytest
 
 from pathcast.llm import near_duplicates as near_duplicates_module
-from pathcast.llm.near_duplicates import near_duplicates
+from pathcast.llm.near_duplicates import estimated, near_duplicates, sketches
 
 SCHEMA = "doc_id long, text string, component string"
 
@@ -54,5 +54,15 @@ def test_equals_brute_force(spark, monkeypatch, block_documents):
     assert {tuple(r) for r in got.collect()} == brute_force(rows, 2)
 
 
+@pytest.mark.parametrize("size", [70, 96, 130, 150])
+def test_estimate_keeps_shortened_copies(spark, size):
+    """Made-up texts of distinct words, each with a copy that ends after four fifths."""
+    texts = [[f"t{i}w{j}" for j in range(size)] for i in range(2000)]
+    rows = [(2 * i + k, " ".join(words[:end])) for i, words in enumerate(texts) for k, end in ((0, size), (1, -(-size * 4 // 5)))]
+    classes = sketches(spark.createDataFrame(rows, "doc_id long, text string"), 1).checkpoint()
+    pairs = spark.range(2000).selectExpr("2 * id as a", "2 * id + 1 as b")
+    assert estimated(pairs, classes, 0.8).count() == 2000
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
