@@ -27,7 +27,7 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 TEXT_BLOCKS = set("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption tr td th address hr".split())
 CONTAINERS = set("html body main article section div table ul ol dl figure details center".split())
 
-# Elements, and words in classes and ids, that never hold an article's text.
+# Elements, and classes and ids but for a number at their end, that never hold an article's text.
 SKIPPED = set("head script style noscript template nav footer aside form button select textarea iframe svg dialog".split())
 SKIPPED_NAMES = set("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies
     consent disclaimer footer menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar
@@ -36,6 +36,9 @@ SKIPPED_NAMES = set("""ad ads advert adverts advertisement banner breadcrumb bre
 # Elements that mean the article itself; a path is cut behind the first of them.
 ARTICLE = {"article", "main"}
 
+# Elements that hold the whole page. Their classes and those of articles tell what else is there, not what they are.
+PAGE = {"html", "body"}
+
 # Votes that a page shares out among its containers.
 VOTES = 1000
 
@@ -76,9 +79,10 @@ class _Blocks(HTMLParser):
             if tag == "li" and self.open and self.open[-1][0] == "li":
                 self.open.pop()
         given = dict(attrs)
-        names = f"{given.get('class') or ''} {given.get('id') or ''}".lower()
+        names = {name.rstrip("-_0123456789") for name in f"{given.get('class') or ''} {given.get('id') or ''}".lower().split()}
         within = self.open[-1][2] if self.open else False
-        skipped = within or tag in SKIPPED or not SKIPPED_NAMES.isdisjoint(re.split(r"[^a-z]+", names)) or (
+        skipped = within or tag in SKIPPED or (
+            tag not in ARTICLE | PAGE and not SKIPPED_NAMES.isdisjoint(names)) or (
             tag == "header" and not any(entry[0] in ARTICLE for entry in self.open))
         if skipped and not within:
             self.end_block()

@@ -1,4 +1,4 @@
-from pathcast.llm.page_text import main_text
+from pathcast.llm.page_text import blocks, main_text
 
 SCHEMA = "page_id long, url string, html string, text string"
 
@@ -25,5 +25,16 @@ def test_host_template_decides(spark):
     assert got == {i: text for i, (_, text) in PAGES.items()}
 
 
+def test_classes_of_wrappers_do_not_hide_the_article():
+    """Made-up pages whose wrappers have classes that name other parts of the page."""
+    article = "<h1>Title</h1><p>Text</p>"
+    for page in (f"<html class='widget'><body class='has-sidebar social'>{article}</body></html>",
+                 f"<article class='post comments-open notice'>{article}</article>",
+                 f"<main id='related'>{article}</main>", f"<div class='with-sidebar'>{article}</div>"):
+        assert [text for _, text, _ in blocks(page)] == ["Title", "Text"]
+    for name in ("sidebar", "wide Sidebar", "ad-1", "comments"):
+        assert blocks(f"<div class='{name}'>{article}</div>") == []
+
+
 def test_empty_table(spark):
     assert main_text(spark.createDataFrame([], SCHEMA)).collect() == []
