@@ -1,7 +1,8 @@
 """Extract the main text of pages by the container paths that a host's pages agree on.
 
 Every page scores its containers by their text outside links and votes for their
-paths. A path is the list of tags and classes from the root, with digits masked,
+paths. The text of nested sections counts for the container that holds the whole
+article, with its title. A path is the list of tags and classes from the root, with digits masked,
 so that pages made from one template share it. Each host's winning path is then
 used to extract all of its pages; a page without it falls back on its own best.
 """
@@ -39,6 +40,12 @@ ARTICLE = {"article", "main"}
 # Elements that hold the whole page. Their classes and those of articles tell what else is there, not what they are.
 PAGE = {"html", "body"}
 
+# A container with a smaller share of the text around it is one of several parts of an article.
+PART = 2 / 3
+
+# A page's own text belongs to an article if the two make up this share of the page.
+NEARLY_ALL = 0.9
+
 # Votes that a page shares out among its containers.
 VOTES = 1000
 
@@ -128,8 +135,35 @@ def scores(page: list[tuple[str, str, int]]) -> Counter:
     return found
 
 
-def best(found: Counter) -> str | None:
-    return min(found, key=lambda path: (-found[path], path)) if found else None
+def within(path: str, container: str) -> bool:
+    return path == container or path.startswith(f"{container}>")
+
+
+def tag_of(path: str) -> str:
+    return path.rpartition(">")[2].partition(".")[0]
+
+
+def article_path(found: Counter) -> str | None:
+    """The container of a page's article, from the scores of its containers.
+
+    It is the one with most text, or one around it that has text of its own, such
+    as a title, or that holds several parts of similar size.
+    """
+    if not found:
+        return None
+    chosen = outer = min(found, key=lambda path: (-found[path], path))
+    held = lambda container: sum(score for path, score in found.items() if within(path, container))
+    while ">" in outer and tag_of(chosen) not in ARTICLE:
+        outer = outer.rpartition(">")[0]
+        if any(tag_of(path) in ARTICLE for path in found if within(path, outer)):
+            break
+        if tag_of(outer) in PAGE:
+            belongs = found[outer] > 0 and held(chosen) + found[outer] >= NEARLY_ALL * held(outer)
+        else:
+            belongs = found[outer] > 0 or held(chosen) < PART * held(outer)
+        if belongs:
+            chosen = outer
+    return chosen
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
@@ -141,7 +175,11 @@ def host_paths(pages: DataFrame) -> DataFrame:
             for host, html in batch:
                 found = scores(blocks(html or ""))
                 total = sum(found.values())
+                article = article_path(found)
+                gathered: Counter = Counter()
                 for path, score in found.items():
+                    gathered[article if within(path, article) else path] += score
+                for path, score in gathered.items():
                     votes[host, path] += VOTES * score // total if total else 0
             hosts, paths = zip(*votes) if votes else ([], [])
             yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(paths, pa.string()),
@@ -167,8 +205,8 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     def extract(html: str, path: str | None) -> str:
         page = blocks(html)
-        inside = lambda path: [text for at, text, _ in page if at == path or at.startswith(f"{path}>")]
-        return "\n\n".join((inside(path) if path is not None else []) or inside(best(scores(page))))
+        inside = lambda path: [text for at, text, _ in page if within(at, path)]
+        return "\n\n".join((inside(path) if path is not None else []) or inside(article_path(scores(page))))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -36,5 +36,21 @@ def test_classes_of_wrappers_do_not_hide_the_article():
         assert blocks(f"<div class='{name}'>{article}</div>") == []
 
 
+def test_nested_sections_belong_to_the_article(spark):
+    """Made-up pages without an article element; the side story is not part of it."""
+    long, side = "A long text. " * 20, "<div class='more'><p>Side story of some length</p></div>"
+    pages = {
+        "a": (f"<body><div class='post'><h1>T</h1><p>Intro</p><section><p>{long}</p></section></div>{side}</body>", ["T", "Intro", long]),
+        "b": (f"<body><div class='post'><h1>T</h1><section class='x'><p>{long}</p></section><section class='y'><div><p>{long}</p></div>"
+              f"</section></div>{side}</body>", ["T", long, long]),
+        "c": (f"<body><div class='post'><div class='x'><p>{long}</p></div><div class='y'><p>{long}</p></div></div>{side}</body>", [long, long]),
+        "d": (f"<body><h1>T</h1><section><p>{long}</p></section></body>", ["T", long]),
+        "e": (f"<body><div><a href='/'>Skip</a><div class='post'><p>{long}</p></div>{side}</div></body>", [long]),
+    }
+    rows = [(i, f"https://{host}.example/{i}", html, "clash") for i, (host, (html, _)) in enumerate(pages.items())]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: "\n\n".join(part.strip() for part in parts) for i, (_, parts) in enumerate(pages.values())}
+
+
 def test_empty_table(spark):
     assert main_text(spark.createDataFrame([], SCHEMA)).collect() == []
