@@ -1,4 +1,4 @@
-from pathcast.llm.url_filter import Segmenter, judge_urls
+from pathcast.llm.url_filter import Segmenter, host_words, judge_urls, word_counts
 
 SCHEMA = "page_id long, url string, html string, verdict string"
 RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("block", "com/de/")]
@@ -27,6 +27,23 @@ def test_rules_and_words(spark):
     assert {got[i][3] for i in got if i >= 100} == {"allow"}
 
 
+def test_run_together_host_with_many_pages(spark):
+    """Made-up addresses: a name stays two words however many pages it has."""
+    rows = [(i, f"http://cheappills.com/a/{i}", TEXT, "clash") for i in range(40)]
+    rows += [(100 + i, f"http://gardennews.net/b/{i}", TEXT, "clash") for i in range(60)]
+    got = judge_urls(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r.host, r.verdict) for r in got} == {("cheappills.com", "block"), ("gardennews.net", "allow")}
+
+
+def test_rare_words_count(spark):
+    """Made-up text with more than 50000 words that are more frequent than the host's."""
+    letters = "bcdfghjklm"
+    common = " ".join(2 * ["".join(letters[int(d)] for d in f"{i:05}") for i in range(60_000)])
+    pages = spark.createDataFrame([(1, "http://zebrafinch.org/", f"{common} ze bra ze bra fin ch fin ch zebra finch", "clash")], SCHEMA)
+    words = host_words(pages.selectExpr("'zebrafinch.org' as host"), word_counts(pages, ["pills"])).first().words
+    assert words == ["zebra", "finch", "org"]
+
+
 def test_segmentation():
     words = Segmenter({"cheap": 5, "pills": 3, "ill": 9, "s": 2, "the": 50, "rapist": 1, "therapist": 4})
     assert words.split("cheappills") == ["cheap", "pills"]
