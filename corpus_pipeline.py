@@ -28,8 +28,14 @@ PASSAGE_WORDS = 51
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: null texts, texts without letters, and unclear ones."""
-    labelled = identify_languages(docs, train_language_model(docs))
+    """Drop documents without a recognisable language: null texts, texts without letters, and unclear ones.
+
+    Without any labelled text there is nothing to tell languages by, and unclear ones stay.
+    """
+    model = train_language_model(docs)
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    labelled = identify_languages(docs, model)
     return labelled.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("document.*")
 
 

@@ -32,3 +32,9 @@ def test_short_words_do_not_save_a_repeated_passage(spark):
     kept = {r.doc_id: r.text for r in corpus_pipeline.suffix_dedup(spark, docs, "").collect()}
     assert kept == {0: "One begins  and ends.", 1: "Two quotes  then goes on.", 2: texts[2], 3: texts[3], 4: "五。", 5: "六！",
                     6: None}
+
+
+def test_texts_stay_without_any_language_label(spark):
+    docs = spark.createDataFrame([(1, "Clean text", None), (2, "Чистый", None), (3, "12 -- 7", None), (4, "", None), (5, None, "en")],
+                                 "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.language_id(spark, docs, "").collect()} == {1, 2}
