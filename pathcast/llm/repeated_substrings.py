@@ -108,7 +108,7 @@ def _repeats(texts: list[bytes], group: np.ndarray, lead: np.ndarray, windows: n
     return owner, window, np.r_[False, equal] | np.r_[equal, False]
 
 
-def _sorted_spans(stretch_texts: DataFrame, length: int) -> DataFrame:
+def _sorted_spans(stretch_texts: DataFrame, length: int, step: int) -> DataFrame:
     """``(doc_id, start, end, digest)`` of windows found to repeat; open ones carry a digest instead of an end."""
 
     def spans(slab: list[tuple]) -> Iterator[tuple]:
@@ -131,6 +131,7 @@ def _sorted_spans(stretch_texts: DataFrame, length: int) -> DataFrame:
             for a, b in edges.reshape(-1, 2).tolist():
                 yield owners[i][0], owners[i][1] + a, owners[i][1] + b - 1 + length, None
         split = np.array([o[3] > 1 for o in owners])[owner]
+        split &= (np.array([o[1] for o in owners])[owner] + window) % step == 0
         for i, w in zip(owner[split].tolist(), window[split].tolist()):
             yield owners[i][0], owners[i][1] + w, None, xxhash.xxh3_128_digest(texts[i][w:w + length])
 
@@ -155,11 +156,12 @@ def _sorted_spans(stretch_texts: DataFrame, length: int) -> DataFrame:
     return stretch_texts.mapInArrow(search, "doc_id long, start long, end long, digest binary")
 
 
-def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 400, step: int = 1) -> DataFrame:
     """``(doc_id, start, end)``: byte spans covered by strings of ``length`` bytes that start anywhere else too.
 
     Spans of a document can overlap. Null texts are empty. Rows repeating a
-    ``doc_id`` must agree in their text and count as one text.
+    ``doc_id`` must agree in their text and count as one text. Strings that matter
+    start at multiples of ``step``.
     """
     table = _stretch_table(docs, length)
     anchors = table.groupBy("anchor").agg(
@@ -178,7 +180,7 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
         F.col("f.anchor").alias("anchor"), F.pmod(F.xxhash64("doc_id", "f.start"), parts).alias("part"),
         parts.alias("parts"), "doc_id", "f.start", "f.windows", "f.lead",
         F.substring("text", F.col("f.start").cast("int") + 1, F.col("f.windows").cast("int") + (length - 1)).alias("piece"))
-    found = _sorted_spans(texts.repartition("anchor", "part").sortWithinPartitions("anchor", "part"), length).checkpoint()
+    found = _sorted_spans(texts.repartition("anchor", "part").sortWithinPartitions("anchor", "part"), length, step).checkpoint()
     digests = found.filter("digest is not null")
     twice = digests.groupBy("digest").agg(F.count("*").alias("n")).filter("n > 1").select("digest")
     across = digests.join(twice, "digest", "left_semi").select("doc_id", "start", (F.col("start") + length).alias("end"))
@@ -209,7 +211,7 @@ def cut_repeats(docs: DataFrame, length: int = 400, whole_characters: bool = Fal
     With ``by_words`` passages of ``length`` words are cut instead, however many
     bytes they have; white space and marks around words can differ.
     """
-    found = repeated_spans(word_codes(docs), length * WORD_BYTES) if by_words else repeated_spans(docs, length)
+    found = repeated_spans(word_codes(docs), length * WORD_BYTES, WORD_BYTES) if by_words else repeated_spans(docs, length)
     spans = found.groupBy("doc_id").agg(
         F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")).withColumnRenamed("doc_id", "of_doc")
     rows_with_spans = docs.select(F.struct("*").alias("document"), "doc_id").join(

@@ -1,6 +1,9 @@
 import os
 
+import pytest
+
 import corpus_pipeline
+from pathcast.llm import repeated_substrings
 
 
 def test_stages_keep_clean_documents(spark, data_dir):
@@ -21,8 +24,10 @@ def test_stages_keep_clean_documents(spark, data_dir):
     assert counts["suffix_dedup"] == counts["near_dedup"]
 
 
-def test_short_words_do_not_save_a_repeated_passage(spark):
+@pytest.mark.parametrize("task_stretches", [1024, 1])
+def test_short_words_do_not_save_a_repeated_passage(spark, monkeypatch, task_stretches):
     """Made-up texts: a passage of 51 words, one of 50, and one in a script without blanks, each in two documents."""
+    monkeypatch.setattr(repeated_substrings, "TASK_STRETCHES", task_stretches)
     words = lambda start, n: " ".join(f"{chr(97 + i % 26)}{i // 26}" for i in range(start, start + n))
     passage, shorter, unspaced = words(0, 51), words(100, 50), "".join(chr(0x4E00 + i) for i in range(51))
     texts = [f"One begins {passage} and ends.", f'Two quotes "{passage.replace(" ", "  ")}", then goes on.', f"Three {shorter} three",
