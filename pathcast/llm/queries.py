@@ -11,6 +11,7 @@ from pathcast.llm.decontamination import benchmark_hits
 from pathcast.llm.language import identify_languages, train_language_model
 from pathcast.llm.mixing import mix_sources
 from pathcast.llm.near_duplicates import near_duplicates
+from pathcast.llm.ngram_join import similar_documents
 from pathcast.llm.page_text import main_text
 from pathcast.llm.repeated_substrings import cut_repeats
 from pathcast.llm.repetition import repetition_rules
@@ -32,6 +33,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(table(spark, folder, "documents"), shingle_words=2, similarity=0.8)
 
 
+def joined_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose four-word shingle sets overlap by 85 % or more."""
+    return similar_documents(table(spark, folder, "documents"), shingle_words=4, similarity=0.85)
+
+
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's bytes left after cutting every 400-byte string that occurs elsewhere."""
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)

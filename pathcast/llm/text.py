@@ -48,6 +48,18 @@ def shingle_hashes(word_hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
+def shingle_set(hashes: WordHashes, text: bytes | None, size: int) -> np.ndarray:
+    """The distinct shingles of a text in rising order; ASCII capitals and white space do not count."""
+    return np.unique(shingle_hashes(hashes.of((text or b"").lower().split()), size))
+
+
+def sliced_rows(batches: Iterator[pa.RecordBatch], size: int = 500) -> Iterator[list[tuple]]:
+    """The rows of Arrow batches as tuples, at most ``size`` at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, size):
+            yield list(zip(*(column.slice(start, size).to_pylist() for column in batch.columns)))
+
+
 def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
     """The rows of each Arrow batch as tuples."""
     for batch in batches:
