@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pathcast.llm.set_links import linked_components, neighbourhoods
+from pathcast.llm.set_links import linked_components, neighbourhoods, short_neighbourhoods
 from pathcast.llm.text import WordHashes, mix, shingle_set, sliced_rows
 
 # Documents that a frequent token is in, at least.
@@ -31,27 +31,25 @@ FREQUENT = 16
 # Frequent tokens that are told apart; if there are more, the least frequent of them count as rare.
 FREQUENT_TOKENS = 2_000_000
 
-# Cells of the table of frequent tokens, one byte each; a rare token that falls in the cell of a frequent one counts as such.
+# Cells of the table of frequent tokens, one byte each. Tokens of one cell count as one, so a rare token may pass as a frequent one.
 CELLS = 1 << 24
 
 # Characters of text whose tokens are counted in one task.
-COUNTED_CHARACTERS = 1 << 26
+COUNTED_CHARACTERS = 1 << 24
 
 # Tokens that a task counts before it passes them on.
-TOKENS_AT_ONCE = 1 << 21
+TOKENS_AT_ONCE = 1 << 19
 
 # Sets of at least this many tokens are indexed by pairs only.
 LONG_SET = 512
 
-_LOW = np.uint64(0xFFFFFFFF)
-
 
 def _cells(tokens: np.ndarray) -> np.ndarray:
-    return ((tokens & _LOW) >> np.uint64(8)).astype(np.int64)
+    return (tokens % np.uint64(CELLS)).astype(np.int64)
 
 
 def frequent_tokens(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``(token, level)``: the low half of each frequent token and the binary logarithm of its documents."""
+    """``(cell, level)``: the cell of each frequent token and the binary logarithm of its documents."""
     characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = np.uint64(1 + characters // COUNTED_CHARACTERS)
 
@@ -59,15 +57,16 @@ def frequent_tokens(docs: DataFrame, shingle_words: int) -> DataFrame:
         hashes, waiting, size = WordHashes(), [], 0
 
         def counted() -> pa.RecordBatch:
-            tokens, found = np.unique(np.concatenate(waiting), return_counts=True)
-            part = (tokens >> np.uint64(32)) % parts
-            order = np.argsort(part, kind="stable")
-            part, keys, found = part[order], (tokens[order] & _LOW).astype(np.uint32), found[order].astype(np.uint32)
-            starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
-            ends = np.r_[starts[1:], len(part)]
+            tokens = np.concatenate(waiting)
+            # sorted within their part, the high bytes of the cells shrink to almost nothing
+            place = ((tokens >> np.uint64(32)) % parts).astype(np.int64) * CELLS + _cells(tokens)
+            place, found = np.unique(place, return_counts=True)
+            starts = np.flatnonzero(np.diff(place // CELLS, prepend=-1))
+            pieces = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(place)])]
+            packed = lambda values: pa.array([values[piece].tobytes() for piece in pieces], pa.binary())
             return pa.RecordBatch.from_arrays(
-                [pa.array(part[starts].astype(np.int64)), pa.array([keys[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
-                 pa.array([found[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())], ["part", "tokens", "counts"])
+                [pa.array(place[starts] // CELLS), packed((place % CELLS >> 16).astype(np.uint8)), packed((place & 0xFFFF).astype(np.uint16)),
+                 packed(found.astype(np.uint32))], ["part", "high", "low", "counts"])
 
         for batch in sliced_rows(batches):
             for (text,) in batch:
@@ -80,17 +79,17 @@ def frequent_tokens(docs: DataFrame, shingle_words: int) -> DataFrame:
             yield counted()
 
     def total(table: pa.Table) -> pa.Table:
-        joined = lambda name: np.concatenate([np.frombuffer(piece, np.uint32) for piece in table.column(name).to_pylist()])
-        tokens, counts = joined("tokens"), joined("counts")
-        order = np.argsort(tokens, kind="stable")
-        tokens, counts = tokens[order], counts[order]
-        starts = np.flatnonzero(np.r_[True, tokens[1:] != tokens[:-1]])
-        sums = np.add.reduceat(counts.astype(np.int64), starts)
+        joined = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind).astype(np.int64)
+        cells, counts = joined("high", np.uint8) << 16 | joined("low", np.uint16), joined("counts", np.uint32)
+        order = np.argsort(cells)
+        cells, counts = cells[order], counts[order]
+        starts = np.flatnonzero(np.diff(cells, prepend=-1))
+        sums = np.add.reduceat(counts, starts)
         often = sums >= FREQUENT
-        return pa.table({"token": tokens[starts[often]].astype(np.int64), "level": np.log2(sums[often]).astype(np.int32)})
+        return pa.table({"cell": cells[starts[often]], "level": np.log2(sums[often]).astype(np.int32)})
 
-    return docs.select(F.col("text").cast("binary")).mapInArrow(count, "part long, tokens binary, counts binary").groupBy(
-        "part").applyInArrow(total, "token long, level int")
+    return docs.select(F.col("text").cast("binary")).mapInArrow(count, "part long, high binary, low binary, counts binary").groupBy(
+        "part").applyInArrow(total, "cell long, level int")
 
 
 def frequency_levels(frequent: DataFrame) -> np.ndarray:
@@ -103,16 +102,21 @@ def frequency_levels(frequent: DataFrame) -> np.ndarray:
             least = level
     levels = np.zeros(CELLS, np.uint8)
     kept = frequent.filter(F.col("level") >= least).toArrow()
-    np.maximum.at(levels, _cells(kept.column("token").to_numpy().astype(np.uint64)), kept.column("level").to_numpy().astype(np.uint8))
+    np.maximum.at(levels, kept.column("cell").to_numpy(), kept.column("level").to_numpy().astype(np.uint8))
     return levels
 
 
+def _value(tokens: np.ndarray, size: int, common: np.ndarray | bool) -> np.ndarray:
+    return mix(tokens + np.uint64(size)) >> np.uint64(1) | np.uint64(1 << 63) * np.asarray(common, np.uint64)
+
+
 def signatures(tokens: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
     """The values under which a set is listed; sets that are ``percent`` percent alike share one.
 
     Sets are listed by size, in powers of two, and also with the next larger
     ones if they can be similar to one of those. This needs 60 percent or more.
     Sets of one token are listed nowhere, as they are similar to equal sets only.
+    Values of frequent tokens are negative: only they can have long lists.
     """
     count = len(tokens)
     lacking = count + (-percent * count // 100)
@@ -121,6 +125,9 @@ def signatures(tokens: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarr
     tokens, often = tokens[order], level[order] > 0
     found = [tokens[:0]]
     for size in {count.bit_length(), (100 * count // percent).bit_length()} if count > 1 else ():
+        if size < LONG_SET.bit_length() and not often[:lacking + 1].any():
+            found.append(_value(tokens[:lacking + 1], size, False))
+            continue
         frequent = often | (size >= LONG_SET.bit_length())
         classes = max(1, (1 << size) // 8)
         group = ((tokens >> np.uint64(8)) % np.uint64(classes)).astype(np.int64)
@@ -130,16 +137,16 @@ def signatures(tokens: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarr
         # tokens of a prefix, less one for each class that may hold a single shared token
         certain = np.arange(1, count + 1) - np.cumsum(first_of_class)
         end = int(np.searchsorted(certain, lacking + 1)) + 1
-        found.append(mix(tokens[:end][~frequent[:end]] + np.uint64(size)))
+        found.append(_value(tokens[:end][~frequent[:end]], size, False))
         at = at[at < end]
         at = at[np.argsort(group[at], kind="stable")]
-        token, group = tokens[at], group[at]
+        token, group, common = tokens[at], group[at], often[at]
         for step in range(1, len(at)):
             pair = group[step:] == group[:-step]
             if not pair.any():
                 break
-            found.append(mix(mix(token[:-step][pair]) + token[step:][pair] + np.uint64(size)))
-    return np.unique(np.concatenate(found))
+            found.append(_value(mix(token[:-step][pair]) + token[step:][pair], size, (common[:-step] & common[step:])[pair]))
+    return np.concatenate(found).view(np.int64)
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -162,7 +169,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, similarity: float
         hashes = WordHashes()
         for batch in sliced_rows(batches):
             sets = [shingle_set(hashes, text, shingle_words) for _, text in batch]
-            listed = [signatures(s, levels.value, percent).view(np.int64) for s in sets]
+            listed = [signatures(s, levels.value, percent) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([doc_id for doc_id, _ in batch], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
@@ -172,8 +179,9 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, similarity: float
         index, "doc_id long, n_shingles long, set_id binary, signatures array<long>").checkpoint()
     classes = indexed.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("class_id")).checkpoint()
     firsts = indexed.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    lists = firsts.select("doc_id", "n_shingles", F.explode("signatures").alias("value"))
-    components = linked_components(neighbourhoods(lists), docs, shingle_words, percent)
+    lists = firsts.select("doc_id", F.explode("signatures").alias("value"))
+    near = neighbourhoods(lists.filter("value < 0")).unionByName(short_neighbourhoods(lists.filter("value >= 0"))).distinct()
+    components = linked_components(near, firsts.select("doc_id", "n_shingles"), docs, shingle_words, percent)
     of_set = classes.join(components.withColumnRenamed("doc_id", "class_id"), "class_id", "left").select(
         "set_id", F.coalesce("component", "class_id").alias("component"))
     return indexed.join(of_set, "set_id", "left").select(

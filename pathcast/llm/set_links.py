@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathcast.llm.components import connected_components
@@ -39,10 +39,16 @@ ROW, COLUMN, BOTH = 1, 2, 3
 
 
 def neighbourhoods(lists: DataFrame) -> DataFrame:
-    """``(pivot, doc_id, n_shingles)`` from inverted lists ``(value, doc_id, n_shingles)``."""
-    dealt = lists.repartition("value")
-    pivots = dealt.groupBy("value").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("length")).filter("length > 1")
-    return dealt.join(pivots, "value").select("pivot", "doc_id", "n_shingles").distinct()
+    """``(pivot, doc_id)`` from inverted lists ``(value, doc_id)`` of any length."""
+    pivots = lists.groupBy("value").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("length")).filter("length > 1")
+    return lists.join(pivots, "value").select("pivot", "doc_id")
+
+
+def short_neighbourhoods(lists: DataFrame) -> DataFrame:
+    """The same from lists known to be short, which are sent over the network once."""
+    members = Window.partitionBy("value")
+    return lists.select("doc_id", F.min("doc_id").over(members).alias("pivot"), F.count("*").over(members).alias("length")).filter(
+        "length > 1").select("pivot", "doc_id")
 
 
 def similar_sets(sets: list[np.ndarray], others: list[np.ndarray], percent: int) -> Iterator[tuple[np.ndarray, int]]:
@@ -125,13 +131,14 @@ def _open_blocks(large: DataFrame, components: DataFrame) -> DataFrame:
         "task", F.struct("pivot", "i", "j"))
 
 
-def linked_components(near: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def linked_components(near: DataFrame, sizes: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """``(doc_id, component)`` of all linked documents but the smallest of each component.
 
-    ``near`` has neighbourhoods; two documents of one are linked if their sets of
-    ``shingle_words``-word shingles have ``percent`` percent of their union in common.
+    ``near`` has neighbourhoods and ``sizes`` the ``n_shingles`` of documents; two
+    documents of a neighbourhood are linked if their sets of ``shingle_words``-word
+    shingles have ``percent`` percent of their union in common.
     """
-    near = near.checkpoint()
+    near = near.join(sizes, "doc_id").checkpoint()
     loads = near.groupBy("pivot").agg(F.sum("n_shingles").alias("load"), F.count("*").alias("members")).checkpoint()
     tasks = 1 + (loads.agg(F.sum("load")).first()[0] or 0) // TASK_SHINGLES
     dealt = near.join(loads.withColumn("blocks", F.ceil(F.col("load") / TASK_SHINGLES).cast("int")), "pivot")
