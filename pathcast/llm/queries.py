@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathcast.llm.decontamination import benchmark_hits
+from pathcast.llm.divergence import source_divergence
 from pathcast.llm.language import identify_languages, train_language_model
 from pathcast.llm.mixing import mix_sources
 from pathcast.llm.near_duplicates import near_duplicates
@@ -75,6 +76,11 @@ def repetitive_documents(spark: SparkSession, folder: str) -> DataFrame:
     return repetition_rules(table(spark, folder, "documents"))
 
 
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How the wording of each source differs from the other sources of its language."""
+    return source_divergence(table(spark, folder, "documents"))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Pages written to WARC archives in the shared folder, as read back from there."""
     archives = f"{shared_dir(spark)}/warc-{uuid.uuid4().hex}"
