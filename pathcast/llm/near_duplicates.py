@@ -9,12 +9,10 @@
    values but for a chance below one in ten million, so each class can leave its
    ``SURELY_SHARED - 1`` longest lists and still meets every partner in another.
    Common phrases thus give no candidates.
-3. Within a list every class is paired with one pivot. The union sketch of a pair
-   estimates its similarity and drops clear misses; the others are confirmed on
-   the full shingle sets of the whole texts. Links join components.
-4. Classes that share a list with several members of a component outside of it
-   are compared with the component as a whole, in blocks of bounded size, so no
-   table of pairs arises. Only lists without such a component give more pairs.
+3. Classes that share a list form neighbourhoods. Where one has two members only,
+   the union sketch of the pair estimates its similarity and drops clear misses.
+4. All others are confirmed on the full shingle sets of the whole texts, within
+   each neighbourhood. Links join components.
 """
 
 from __future__ import annotations
@@ -22,15 +20,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pathcast.llm.components import connected_components
-from pathcast.llm.text import WordHashes, rows, shingle_hashes
-from pathcast.operators.relational import bounded_broadcast
+from pathcast.llm.set_links import linked_components, neighbourhoods
+from pathcast.llm.text import WordHashes, shingle_set, sliced_rows
 
 SKETCH = 64
 SURELY_SHARED = 32
@@ -38,85 +34,35 @@ SURELY_SHARED = 32
 # A union-sketch estimate this far under the threshold is over five standard deviations away.
 ESTIMATE_MARGIN = 0.3
 
-# Documents of one verification task, or on either side of it if their group is larger.
-BLOCK_DOCUMENTS = 2000
-
-# Classes on either side of one comparison with a hub.
-HUB_BLOCK = 500
-
-# Rows of (document, task) that are broadcast to fetch texts, some 20 MB; more are shuffled.
-NEEDED_ROWS = 1_000_000
-
 
 def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
     """``(doc_id, n_shingles, set_id, sketch)`` of every document; no words give an empty sketch."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in rows(batches):
+        for batch in sliced_rows(batches):
             out = []
             for doc_id, text in batch:
-                shingles = np.unique(shingle_hashes(hashes.of((text or b"").lower().split()), shingle_words))
+                shingles = shingle_set(hashes, text, shingle_words)
                 out.append((doc_id, len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()),
                             (shingles[:SKETCH] >> np.uint64(1)).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in
                  zip(zip(*out), (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())))],
-                ["doc_id", "n_shingles", "set_id", "sketch"]) if out else pa.RecordBatch.from_pylist(
-                [], pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.binary()),
-                               ("sketch", pa.list_(pa.int64()))]))
+                ["doc_id", "n_shingles", "set_id", "sketch"])
 
     return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(
         sketch, "doc_id long, n_shingles long, set_id binary, sketch array<long>")
 
 
 def inverted_lists(classes: DataFrame, similarity: float) -> DataFrame:
-    """``(value, doc_id, n_shingles)``: the lists in which each class looks for partners."""
+    """``(value, doc_id)``: the lists in which each class looks for partners."""
     values = classes.select("doc_id", "n_shingles", F.explode("sketch").alias("value"))
     lengths = values.groupBy("value").agg(F.count("*").alias("length")).filter("length > 1")
     by_length = Window.partitionBy("doc_id").orderBy(F.desc("length"), "value")
     spare = F.least(F.lit(SURELY_SHARED - 1), F.ceil(F.col("n_shingles") * similarity) - 1)
     return (values.join(lengths, "value").withColumn("rank", F.row_number().over(by_length))
-            .filter(F.col("rank") > spare).select("value", "doc_id", "n_shingles"))
-
-
-def _similar_size(a: str, b: str, similarity: float):
-    return F.least(a, b) >= F.greatest(a, b) * F.lit(similarity)
-
-
-def _ordered(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-
-
-def pivot_pairs(lists: DataFrame, similarity: float) -> DataFrame:
-    """Each member of a list paired with the list's pivot, another one in every list."""
-    pivots = lists.groupBy("value").agg(F.min(F.struct(
-        F.xxhash64("doc_id", "value").alias("draw"), F.col("doc_id").alias("y"),
-        F.col("n_shingles").alias("n_y"))).alias("pivot")).select("value", "pivot.y", "pivot.n_y")
-    return _ordered(lists.withColumnRenamed("doc_id", "x").join(pivots, "value")
-                    .filter(F.col("x") != F.col("y")).filter(_similar_size("n_shingles", "n_y", similarity)))
-
-
-def open_lists(lists: DataFrame, components: DataFrame) -> DataFrame:
-    """The lists whose members are not all in one component.
-
-    Adds each member's ``component``, and the ``hub``: the component with most
-    members in the list, null if no component has two.
-    """
-    placed = lists.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    sizes = placed.groupBy("value", "component").agg(F.count("*").alias("members"))
-    most = sizes.groupBy("value").agg(
-        F.max(F.struct("members", "component")).alias("most"), F.count("*").alias("components")).filter("components > 1")
-    hub = F.when(F.col("most.members") > 1, F.col("most.component"))
-    return placed.join(most.select("value", hub.alias("hub")), "value")
-
-
-def remaining_pairs(lists: DataFrame, similarity: float) -> DataFrame:
-    """All pairs within open lists that have no hub."""
-    single = lists.filter("hub is null")
-    x = single.select("value", F.col("doc_id").alias("x"), F.col("n_shingles").alias("n_x"))
-    y = single.select("value", F.col("doc_id").alias("y"), F.col("n_shingles").alias("n_y"))
-    return _ordered(x.join(y, "value").filter((F.col("x") < F.col("y")) & _similar_size("n_x", "n_y", similarity)))
+            .filter(F.col("rank") > spare).select("value", "doc_id"))
 
 
 def estimated(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
@@ -129,105 +75,12 @@ def estimated(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataFr
             .filter(shared >= F.size("union") * F.lit(similarity - ESTIMATE_MARGIN)).select("a", "b"))
 
 
-def _texts(docs: DataFrame, needed: DataFrame) -> DataFrame:
-    """The rows of ``needed`` with the texts of their ``doc_id``."""
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(
-        bounded_broadcast(needed.checkpoint(), NEEDED_ROWS), "doc_id")
-
-
-def _links(sets: list[np.ndarray], other_sets: list[np.ndarray], similarity: float) -> Iterator[tuple[int, int]]:
-    """Places of similar sets in the two lists."""
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    held = np.concatenate(sets)
-    order = np.argsort(held)
-    held, owner, sizes = held[order], owner[order], np.array([len(s) for s in sets])
-    for j, other in enumerate(other_sets):
-        low, high = np.searchsorted(held, other, "left"), np.searchsorted(held, other, "right")
-        count = high - low
-        at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-        shared = np.bincount(owner[at], minlength=len(sets))
-        similar = 100 * shared >= round(100 * similarity) * (sizes + len(other) - shared)
-        yield from ((i, j) for i in np.flatnonzero(similar).tolist())
-
-
-def hub_links(lists: DataFrame, docs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
-    """Links ``(a, b)`` between hubs' members and the classes outside that share a list with them, and among the latter.
-
-    The outsiders and all classes of a hub are dealt to blocks; a task compares
-    one block of either and returns only as many links as join its classes.
-    """
-    near = lists.filter("hub is not null").select("hub", "doc_id", (F.col("component") != F.col("hub")).alias("outside")).distinct()
-    blocks = lambda n: (1 + F.floor(n / HUB_BLOCK)).cast("int")
-    sizes = near.groupBy("hub").agg(blocks(F.count_if("outside")).alias("rows"), blocks(F.count("*")).alias("columns"))
-    dealt = near.join(sizes, "hub")
-    own = lambda n: F.array(F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int"))
-    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
-    outsiders = dealt.filter("outside").select("hub", "doc_id", F.lit(True).alias("outsider"), own("rows").alias("i"), every("columns").alias("j"))
-    others = dealt.select("hub", "doc_id", F.lit(False).alias("outsider"), every("rows").alias("i"), own("columns").alias("j"))
-    cells = outsiders.unionByName(others).withColumn("i", F.explode("i")).withColumn("j", F.explode("j"))
-
-    def compare(cell: pd.DataFrame) -> pd.DataFrame:
-        hashes = WordHashes()
-        sets = [np.unique(shingle_hashes(hashes.of(text.lower().split()), shingle_words)) for text in cell["text"]]
-        ids, outsider = cell["doc_id"].tolist(), cell["outsider"].to_numpy()
-        rows, columns = np.flatnonzero(outsider), np.flatnonzero(~outsider)
-        root = {d: d for d in ids}
-        found = []
-        if len(rows) and len(columns):
-            for i, j in _links([sets[k] for k in rows], [sets[k] for k in columns], similarity):
-                a, b = ids[rows[i]], ids[columns[j]]
-                ends = []
-                for d in (a, b):
-                    while root[d] != d:
-                        root[d] = root[root[d]]
-                        d = root[d]
-                    ends.append(d)
-                if ends[0] != ends[1]:
-                    root[ends[0]] = ends[1]
-                    found.append((a, b))
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
-    return _texts(docs, cells).groupBy("hub", "i", "j").applyInPandas(compare, "a long, b long")
-
-
-def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough.
-
-    Documents that the pairs connect are checked in one task, so that each text
-    travels once, however many pairs need it. Small groups of them share tasks; a
-    group of over ``BLOCK_DOCUMENTS`` is dealt to blocks, and a task gets the
-    pairs between two blocks.
-    """
-    pairs = pairs.checkpoint()
-    joined = connected_components(pairs)
-    groups = joined.unionByName(joined.select(F.col("component").alias("doc_id"), "component").distinct()).checkpoint()
-    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
-    tasks = 1 + groups.count() // BLOCK_DOCUMENTS
-    large = F.col("size") > BLOCK_DOCUMENTS
-    blocks = F.ceil(F.col("size") / BLOCK_DOCUMENTS)
-    placed = groups.join(sizes, "component").select(
-        "doc_id", F.when(large, F.col("component")).otherwise(-1 - F.pmod(F.xxhash64("component"), F.lit(tasks))).alias("group"),
-        F.when(large, F.pmod(F.xxhash64("doc_id"), blocks)).otherwise(0).alias("block"))
-    of = lambda side: placed.select(F.col("doc_id").alias(side), F.col("group").alias(f"group_{side}"), F.col("block").alias(f"block_{side}"))
-    pairs = pairs.join(of("a"), "a").join(of("b"), "b").select(
-        "a", "b", F.struct(F.col("group_a").alias("group"), F.least("block_a", "block_b").alias("i"),
-                           F.greatest("block_a", "block_b").alias("j")).alias("cell")).checkpoint()
-    needed = pairs.select("cell", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = _texts(docs, needed.withColumnRenamed("cell", "text_cell"))
-
-    def verify(pairs: pd.DataFrame, texts: pd.DataFrame) -> pd.DataFrame:
-        hashes = WordHashes()
-        sets = {d: np.unique(shingle_hashes(hashes.of(t.lower().split()), shingle_words))
-                for d, t in zip(texts["doc_id"], texts["text"])}
-        keep = []
-        for a, b in zip(pairs["a"], pairs["b"]):
-            both = np.concatenate([sets[a], sets[b]])
-            both.sort()
-            shared = int(np.count_nonzero(both[1:] == both[:-1]))
-            keep.append(100 * shared >= round(100 * similarity) * (len(both) - shared))
-        return pairs.loc[keep, ["a", "b"]]
-
-    return pairs.groupBy("cell").cogroup(texts.groupBy("text_cell")).applyInPandas(verify, "a long, b long")
+def likely_neighbourhoods(near: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """Leave out neighbourhoods of two classes that their union sketch shows to differ."""
+    sizes = near.groupBy("pivot").agg(F.count("*").alias("members"), F.max("doc_id").alias("b"))
+    pairs = estimated(sizes.filter("members = 2").select(F.col("pivot").alias("a"), "b"), classes, similarity)
+    likely = pairs.select(F.col("a").alias("pivot")).unionByName(sizes.filter("members > 2").select("pivot"))
+    return near.join(likely, "pivot", "left_semi")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -245,17 +98,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     filled = sketched.filter("n_shingles > 0")
     classes = filled.groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("first"))
     members = classes.select("set_id", "first.*").checkpoint()
-    lists = inverted_lists(members, similarity).checkpoint()
-
-    first = confirmed(estimated(pivot_pairs(lists, similarity), members, similarity), docs, shingle_words, similarity)
-    links = first.checkpoint()
-    components = connected_components(links)
-    still_open = open_lists(lists, components).checkpoint()
-    pairs = estimated(remaining_pairs(still_open, similarity), members, similarity)
-    more = confirmed(pairs, docs, shingle_words, similarity).unionByName(
-        hub_links(still_open, docs, shingle_words, similarity))
-    joined = components.select(F.col("doc_id").alias("a"), F.col("component").alias("b"))
-    components = connected_components(joined.unionByName(more))
+    near = neighbourhoods(inverted_lists(members, similarity).checkpoint()).distinct().checkpoint()
+    components = linked_components(likely_neighbourhoods(near, members, similarity), members.select("doc_id", "n_shingles"), docs,
+                                   shingle_words, round(100 * similarity))
 
     of_class = members.join(components, "doc_id", "left").select(
         "set_id", F.coalesce("component", "doc_id").alias("component"))

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from pathcast.llm import near_duplicates as near_duplicates_module
+from pathcast.llm import set_links
 from pathcast.llm.near_duplicates import estimated, near_duplicates, sketches
 
 SCHEMA = "doc_id long, text string, component string"
@@ -45,10 +45,9 @@ def made_up_texts():
     return [(i * 3 + 1, t, "clash") for i, t in enumerate(texts)]
 
 
-@pytest.mark.parametrize("block_documents", [2000, 4])
-def test_equals_brute_force(spark, monkeypatch, block_documents):
-    monkeypatch.setattr(near_duplicates_module, "BLOCK_DOCUMENTS", block_documents)
-    monkeypatch.setattr(near_duplicates_module, "HUB_BLOCK", block_documents)
+@pytest.mark.parametrize("task_shingles", [1_000_000, 1000])
+def test_equals_brute_force(spark, monkeypatch, task_shingles):
+    monkeypatch.setattr(set_links, "TASK_SHINGLES", task_shingles)
     rows = made_up_texts()
     got = near_duplicates(spark.createDataFrame(rows, SCHEMA), shingle_words=2)
     assert {tuple(r) for r in got.collect()} == brute_force(rows, 2)
