@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 # Largest row count a lookup table may have and still be broadcast to every task.
 BROADCAST_ROW_LIMIT = 100_000
 
-# Salts per hot workbook in a salted join.
-SALTS = 32
-
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner",
                    exact: Sequence[str] = ()) -> DataFrame:
@@ -54,30 +51,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return df
 
 
-def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], exact: Sequence[str],
-                hot_workbooks: Sequence[int], salt_column: str, how: str = "inner",
-                salts: int = SALTS) -> DataFrame:
-    """``null_safe_join`` with the rows of hot workbooks spread over ``salts`` tasks.
+def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], exact: Sequence[str], salt_column: str,
+                how: str = "inner") -> DataFrame:
+    """``null_safe_join`` that deals the rows of one key over several tasks.
 
-    Rows of ``big`` from a hot workbook get a salt from ``salt_column`` (such as
-    the climate zone); the matching rows of ``small`` are repeated once per salt.
-    Only hot workbooks are repeated, and there are a bounded number of them, so
-    the small side grows by at most ``salts`` times their rows. Other workbooks
-    join with salt 0. Valid for inner, left and anti joins that keep ``big``'s rows.
+    Both sides have ``salts``, the number of tasks, alike in all rows that can
+    match. Rows of ``big`` are dealt by ``salt_column`` (such as the climate zone)
+    and rows of ``small`` are repeated for each task. The result keeps ``big``'s
+    ``salts``. Valid for joins that keep ``big``'s rows: inner, left, semi and anti.
     """
-    if not hot_workbooks:
-        return null_safe_join(big, small, keys, how, exact=exact)
-    hot = F.col("workbook_id").isin(list(hot_workbooks))
-    big_salted = big.withColumn(
-        "__salt", F.when(hot, F.pmod(F.xxhash64(salt_column), F.lit(salts))).otherwise(F.lit(0)).cast("int"))
-    spread = F.when(hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    small_salted = small.withColumn("__salt", F.explode(spread))
-    joined = null_safe_join(big_salted, small_salted, keys, how, exact=[*exact, "__salt"])
-    return joined.drop("__salt")
-
-
-def hot_workbooks(rows: DataFrame, min_rows: int, limit: int) -> list[int]:
-    """The workbooks with the most rows above ``min_rows`` (at most ``limit``; a bounded list)."""
-    top = (rows.groupBy("workbook_id").count().filter(F.col("count") > min_rows)
-           .orderBy(F.col("count").desc()).limit(limit).collect())
-    return [r.workbook_id for r in top]
+    dealt = big.withColumn("__salt", F.pmod(F.xxhash64(salt_column), "salts"))
+    repeated = small.withColumn("__salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col("salts") - 1))).drop("salts")
+    return null_safe_join(dealt, repeated, keys, how, exact=[*exact, "__salt"]).drop("__salt")

@@ -32,7 +32,7 @@ CONSUMPTION_KEY = ["workbook_id", "climate_zone", "year", "service_demand", "fue
 
 def _residential_stock(stock: DataFrame, stock_name: str) -> DataFrame:
     return stock.filter(F.col("stock_name") == stock_name).select(
-        "workbook_id", "climate_zone", "year", "stock_name", F.col("stock_value").alias("stock_count"))
+        "workbook_id", "climate_zone", "year", "stock_name", F.col("stock_value").alias("stock_count"), "salts")
 
 
 def _residential_scaling(scaling: DataFrame, stock_name: str) -> DataFrame:
@@ -46,34 +46,32 @@ def service_need(stock: DataFrame, scaling: DataFrame, stock_name: str = RESIDEN
                             ["climate_zone"], exact=["workbook_id", "year"])
     return joined.select(
         "workbook_id", "climate_zone", "year", "demand", "service_demand", "stock_name", "stock_count",
-        "scale", (F.col("stock_count") * F.col("scale")).alias("total_service_need"))
+        "scale", (F.col("stock_count") * F.col("scale")).alias("total_service_need"), "salts")
 
 
 def _allocatable_need(need: DataFrame, excluded_demand: str) -> DataFrame:
     return need.filter(F.col("demand").isNotNull() & (F.col("demand") != excluded_demand))
 
 
-def fuel_allocation(need: DataFrame, fuel_mix: DataFrame, excluded_demand: str = EXCLUDED_DEMAND,
-                    hot: tuple[int, ...] = ()) -> DataFrame:
+def fuel_allocation(need: DataFrame, fuel_mix: DataFrame, excluded_demand: str = EXCLUDED_DEMAND) -> DataFrame:
     """Split service need across fuels by the fuel mix, leaving out one demand (lighting).
 
-    ``hot`` names workbooks with very many zones; their need rows are salted by
-    zone so that one workbook's service-year is not one task.
+    Need rows are dealt by zone, so that the service-year of a workbook with very
+    many zones is not one task.
     """
-    mix = fuel_mix.select("workbook_id", "service_demand", "year", "fuel_type", "share")
+    mix = fuel_mix.select("workbook_id", "service_demand", "year", "fuel_type", "share", "salts")
     joined = salted_join(_allocatable_need(need, excluded_demand), mix, ["service_demand"],
-                         ["workbook_id", "year"], hot, "climate_zone")
+                         ["workbook_id", "year"], "climate_zone")
     return joined.select(
         "workbook_id", "climate_zone", "year", "demand", "service_demand", "stock_name", "stock_count",
         "scale", "total_service_need", "fuel_type", "share",
-        (F.col("total_service_need") * F.col("share")).alias("service_need_by_fuel"))
+        (F.col("total_service_need") * F.col("share")).alias("service_need_by_fuel"), "salts")
 
 
-def fuel_consumption(allocation: DataFrame, efficiency: DataFrame, hot: tuple[int, ...] = ()) -> DataFrame:
+def fuel_consumption(allocation: DataFrame, efficiency: DataFrame) -> DataFrame:
     """Fuel input in MMBtu per zone, year, service and fuel: allocated need / efficiency, summed."""
-    eff = efficiency.select("workbook_id", "service_demand", "fuel_type", "year", "base_efficiency")
-    joined = salted_join(allocation, eff, ["service_demand", "fuel_type"], ["workbook_id", "year"], hot,
-                         "climate_zone")
+    eff = efficiency.select("workbook_id", "service_demand", "fuel_type", "year", "base_efficiency", "salts")
+    joined = salted_join(allocation, eff, ["service_demand", "fuel_type"], ["workbook_id", "year"], "climate_zone")
     fuel_input = safe_divide(F.col("service_need_by_fuel"), F.col("base_efficiency"))
     return joined.groupBy(*CONSUMPTION_KEY).agg(clean_sum(fuel_input).alias("consumption_mmbtu"))
 
@@ -142,18 +140,18 @@ def unmatched_join_rows(stock: DataFrame, scaling: DataFrame, fuel_mix: DataFram
     stock_keys = res_stock.select("workbook_id", "year", "climate_zone").distinct()
     scaling_keys = res_scaling.select("workbook_id", "year", "climate_zone").distinct()
     need = service_need(stock, scaling, stock_name)
-    mix_keys = fuel_mix.select("workbook_id", "year", "service_demand").distinct()
-    eff_keys = efficiency.select("workbook_id", "year", "service_demand", "fuel_type").distinct()
+    mix_keys = fuel_mix.select("workbook_id", "year", "service_demand", "salts").distinct()
+    eff_keys = efficiency.select("workbook_id", "year", "service_demand", "fuel_type", "salts").distinct()
     steps = {
         "stock_without_scaling": null_safe_join(res_stock, scaling_keys, zone_keys, "left_anti",
                                                 exact=["workbook_id", "year"]),
         "scaling_without_stock": null_safe_join(res_scaling, stock_keys, zone_keys, "left_anti",
                                                 exact=["workbook_id", "year"]),
-        "need_without_fuel_mix": null_safe_join(_allocatable_need(need, excluded_demand), mix_keys,
-                                                ["service_demand"], "left_anti", exact=["workbook_id", "year"]),
-        "allocation_without_efficiency": null_safe_join(
+        "need_without_fuel_mix": salted_join(_allocatable_need(need, excluded_demand), mix_keys, ["service_demand"],
+                                             ["workbook_id", "year"], "climate_zone", "left_anti"),
+        "allocation_without_efficiency": salted_join(
             fuel_allocation(need, fuel_mix, excluded_demand), eff_keys, ["service_demand", "fuel_type"],
-            "left_anti", exact=["workbook_id", "year"]),
+            ["workbook_id", "year"], "climate_zone", "left_anti"),
     }
     counts = {step: df.groupBy("workbook_id").agg(F.count("*").alias("dropped_rows")) for step, df in steps.items()}
     return tagged_union(counts, "step").select("workbook_id", "step", "dropped_rows")
@@ -166,9 +164,10 @@ def zone_service_need_share(need: DataFrame) -> DataFrame:
     a window, so a workbook with very many zones is never one window partition.
     """
     group = ["workbook_id", "year", "service_demand"]
-    zones = need.groupBy(*group, "climate_zone").agg(null_sum(F.col("total_service_need")).alias("zone_need"))
-    totals = zones.groupBy(*group).agg(F.sum("zone_need").alias("__total"))
-    joined = null_safe_join(zones, totals, ["service_demand"], exact=["workbook_id", "year"])
+    zones = need.groupBy(*group, "climate_zone").agg(
+        null_sum(F.col("total_service_need")).alias("zone_need"), F.max("salts").alias("salts"))
+    totals = zones.groupBy(*group).agg(F.sum("zone_need").alias("__total"), F.max("salts").alias("salts"))
+    joined = salted_join(zones, totals, ["service_demand"], ["workbook_id", "year"], "climate_zone")
     return joined.select(*group, "climate_zone", "zone_need",
                          ratio_or_null(F.col("zone_need"), F.col("__total")).alias("share"))
 
@@ -191,5 +190,5 @@ def computed_workbooks(inputs, tolerance: float = SHARE_TOLERANCE) -> DataFrame:
 
 def baseline_consumption(inputs) -> DataFrame:
     need = service_need(inputs["stock_series"], inputs["demand_scaling_series"])
-    allocation = fuel_allocation(need, inputs["fuel_mix_series"], hot=inputs.hot_workbooks)
-    return fuel_consumption(allocation, inputs["baseline_efficiency_series"], hot=inputs.hot_workbooks)
+    allocation = fuel_allocation(need, inputs["fuel_mix_series"])
+    return fuel_consumption(allocation, inputs["baseline_efficiency_series"])

@@ -74,9 +74,10 @@ def ingest_workbooks(spark: SparkSession, cells: DataFrame, layout: JobLayout,
     write_by_workbook(cells.join(failing, "workbook_id"),
                       layout.path("quarantine"))
 
-    long_rows = load.long_with_identifiers(
-        identifier_headers(), load.valid_entries.join(loaded, "workbook_id", "left_semi")).select(
-        "workbook_id", "table_name", "row_num", "year", "value", "ids")
+    headers = identifier_headers()
+    spec = load.identifier_spec(headers, load.valid_entries.join(loaded, "workbook_id", "left_semi"))
+    long_rows = load.long_from_spec(spec, headers).select(
+        "workbook_id", "table_name", "row_num", "year", "value", "salts", "ids")
     write_by_workbook(long_rows, layout.path("long_values"), extra_partitions=("table_name",))
     stored_long = read_stored(spark, layout.path("long_values"), long_rows)
 
@@ -86,7 +87,7 @@ def ingest_workbooks(spark: SparkSession, cells: DataFrame, layout: JobLayout,
     for sheet, text, numbers in (TECH_CHARACTERISTICS, STOCK_TURNOVER):
         typed = load.static_table(sheet, text, numbers, loaded_only=False).join(loaded, "workbook_id", "left_semi")
         write_by_workbook(typed, layout.path("static", sheet))
-    return stored_long.join(loaded, "workbook_id", "left_semi").drop("ids")
+    return stored_long.join(loaded, "workbook_id", "left_semi").drop("ids", "salts")
 
 
 def _read_schema(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -8,32 +8,28 @@ from pyspark.sql import functions as F
 from pathcast.functions.values import normalize_name, ratio_or_null
 from pathcast.operators.relational import null_safe_join
 from pathcast.plans.workbooks import WorkbookLoad
-
-
-def _count_cells(cells_col: str, predicate) -> F.Column:
-    return F.size(F.map_filter(cells_col, lambda k, v: predicate(v)))
+from pathcast.sources.tables import dedupe_cells
 
 
 def sheet_cell_profile(load: WorkbookLoad) -> DataFrame:
     """Per workbook and sheet: text, number and blank cell counts, distinct rows and extent.
 
-    Reads the per-row table, so repeated cells are already collapsed and each
-    sheet is summed from row-level partial aggregates.
+    Repeated cells are collapsed per row, so each sheet is summed from its rows.
     """
-    return load.rows.groupBy("workbook_id", "sheet").agg(
-        F.sum(_count_cells("cells", lambda v: v["text"].isNotNull())).cast("long").alias("n_text"),
-        F.sum(_count_cells("cells", lambda v: v["number"].isNotNull())).cast("long").alias("n_number"),
-        F.sum(_count_cells("cells", lambda v: v["text"].isNull() & v["number"].isNull()))
-        .cast("long").alias("n_blank"),
-        F.count("*").alias("n_rows"),
-        F.max("row_num").alias("max_row"),
-        F.max(F.array_max(F.map_keys("cells"))).cast("int").alias("max_col"),
-    )
+    cells = dedupe_cells(load.source)
+    text, number = F.col("cell_text").isNotNull(), F.col("cell_number").isNotNull()
+    rows = cells.groupBy("workbook_id", "sheet", "row_num").agg(
+        F.count_if(text).alias("n_text"), F.count_if(number).alias("n_number"), F.count_if(~text & ~number).alias("n_blank"),
+        F.max("col_num").alias("max_col"))
+    return rows.groupBy("workbook_id", "sheet").agg(
+        *(F.sum(name).alias(name) for name in ("n_text", "n_number", "n_blank")), F.count("*").alias("n_rows"),
+        F.max("row_num").alias("max_row"), F.max("max_col").alias("max_col"))
 
 
 def sheet_totals(load: WorkbookLoad) -> DataFrame:
     """Distinct cell positions per ``(workbook_id, sheet)``."""
-    return load.rows.groupBy("workbook_id", "sheet").agg(F.sum(F.size("cells")).cast("long").alias("n_cells"))
+    return load.source.select("workbook_id", "sheet", "row_num", "col_num").distinct().groupBy("workbook_id", "sheet").agg(
+        F.count("*").alias("n_cells"))
 
 
 def header_inventory(load: WorkbookLoad) -> DataFrame:

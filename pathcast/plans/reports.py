@@ -43,13 +43,12 @@ def validation_messages(load: WorkbookLoad, status: DataFrame) -> DataFrame:
     failure = load.first_sheet_failure
     year_cols = load.year_columns.join(
         failure.select("workbook_id", "manifest_row"), ["workbook_id", "manifest_row"], "left_semi")
-    bad = F.col("year").isNull()
-    out_of_bounds = ~F.col("year").between(s.year_min, s.year_max)
+    # a blank header has no text; it is shown by its column, as in '...4'
+    header = F.struct("col_num", F.coalesce("header", F.concat(F.lit("..."), "col_num")).alias("h"))
+    listed = lambda condition: F.sort_array(F.collect_list(F.when(condition, header)))
     per_sheet = year_cols.groupBy("workbook_id").agg(
-        F.sort_array(F.collect_list(F.when(bad, F.struct("col_num", _na(F.col("header")).alias("h")))))
-        .alias("bad_headers"),
-        F.sort_array(F.collect_list(F.when(out_of_bounds, F.struct("col_num", _na(F.col("header")).alias("h")))))
-        .alias("oob_headers"))
+        listed(F.col("year").isNull()).alias("bad_headers"),
+        listed(~F.col("year").between(s.year_min, s.year_max)).alias("oob_headers"))
     required = load.check_required_tables().groupBy("workbook_id").agg(
         _joined_in_order(F.collect_list("table_name"), REQUIRED_TABLES).alias("missing_tables"))
     coverage = load.check_year_coverage().groupBy("workbook_id", "table_name").agg(

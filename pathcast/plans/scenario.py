@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathcast.functions.values import clean_sum, safe_divide, trim_space
-from pathcast.operators.relational import bounded_broadcast, null_safe_join
+from pathcast.operators.relational import bounded_broadcast, null_safe_join, salted_join
 
 
 def starting_market_share(characteristics: DataFrame, fuel_mix: DataFrame, base_year: int) -> DataFrame:
@@ -53,21 +53,16 @@ def saturation_forecast(ramp: DataFrame, start_share: DataFrame, loaded_workbook
 def technology_energy(forecast: DataFrame, need: DataFrame, tech_efficiency: DataFrame) -> DataFrame:
     """Service need and fuel input served by each scenario technology per zone and year.
 
-    The fan-out to zones is written as an inner join plus the unmatched forecast
-    rows (found against distinct need keys) instead of a left outer join: the
-    need side is the large one, and an inner join lets adaptive execution split
-    a workbook with very many zones on either side.
+    Need rows are dealt by zone over the tasks that their workbook has, as it may
+    have very many zones. Forecast rows without any need stay, with null zones.
     """
-    need_cols = need.select("workbook_id", "year", "service_demand", "climate_zone", "total_service_need")
-    need_keys = need.select("workbook_id", "year", "service_demand").distinct()
-    matched = null_safe_join(forecast, need_cols, ["service_demand"], exact=["workbook_id", "year"])
-    unmatched = null_safe_join(forecast, need_keys, ["service_demand"], "left_anti",
-                               exact=["workbook_id", "year"]).select(
-        *forecast.columns, F.lit(None).cast("string").alias("climate_zone"),
-        F.lit(None).cast("double").alias("total_service_need"))
-    with_need = matched.unionByName(unmatched)
-    eff = tech_efficiency.select("workbook_id", "technology", "year", "tech_efficiency")
-    joined = with_need.join(eff, ["workbook_id", "technology", "year"], "left")
+    key = ["workbook_id", "year", "service_demand"]
+    need_cols = need.select(*key, "climate_zone", "total_service_need", "salts")
+    keyed = null_safe_join(forecast, need.select(*key, "salts").distinct(), ["service_demand"], "left", exact=["workbook_id", "year"])
+    matched = salted_join(need_cols, keyed.filter("salts is not null"), ["service_demand"], ["workbook_id", "year"], "climate_zone")
+    with_need = matched.unionByName(keyed.filter("salts is null").withColumn("salts", F.lit(1)), allowMissingColumns=True)
+    eff = tech_efficiency.select("workbook_id", "technology", "year", "tech_efficiency", "salts")
+    joined = salted_join(with_need, eff, [], ["workbook_id", "technology", "year"], "climate_zone", "left")
     tech_need = F.col("saturation") * F.col("total_service_need")
     return joined.select(
         "scenario_id", "workbook_id", "technology", "year", "sector", "service_demand", "fuel_type",

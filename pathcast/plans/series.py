@@ -3,19 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pathcast.operators.relational import hot_workbooks
 from pathcast.plans.workbooks import WorkbookLoad
 
-# A workbook with more horizon stock rows than this has its baseline joins salted.
-HOT_ZONE_ROWS = 100_000
-MAX_HOT_WORKBOOKS = 1_000
-
 
 @dataclass(frozen=True)
 class SeriesSpec:
@@ -59,22 +53,13 @@ TECH_CHARACTERISTICS = (
 STOCK_TURNOVER = ("Stock_Turnover", {"technology": "Demand Technology"}, {"lifetime": "Lifetime"})
 
 
-LONG_SCHEMA = T.StructType([
-    T.StructField("workbook_id", T.LongType()),
-    T.StructField("table_name", T.StringType()),
-    T.StructField("row_num", T.IntegerType()),
-    T.StructField("year", T.IntegerType()),
-    T.StructField("value", T.DoubleType()),
-    T.StructField("ids", T.MapType(T.StringType(), T.StringType())),
-])
-
-
 def series_schema(name: str) -> T.StructType:
     spec = SERIES[name]
     return T.StructType(
         [T.StructField("workbook_id", T.LongType()), T.StructField("row_num", T.IntegerType())]
         + [T.StructField(out, T.StringType()) for out in spec.identifiers]
-        + [T.StructField("year", T.IntegerType()), T.StructField(spec.value_column, T.DoubleType())])
+        + [T.StructField("year", T.IntegerType()), T.StructField(spec.value_column, T.DoubleType()),
+           T.StructField("salts", T.IntegerType())])
 
 
 def static_schema(text_columns: dict, number_columns: dict) -> T.StructType:
@@ -99,14 +84,7 @@ def typed_series(long_rows: DataFrame, name: str) -> DataFrame:
     return rows.select(
         "workbook_id", "row_num",
         *[F.col("ids")[header].alias(out) for out, header in spec.identifiers.items()],
-        "year", F.col("value").alias(spec.value_column))
-
-
-def series(load: WorkbookLoad, name: str, horizon_only: bool | None = None) -> DataFrame:
-    """A typed series of loaded workbooks, by name (a key of ``SERIES``)."""
-    spec = SERIES[name]
-    horizon = spec.horizon_only if horizon_only is None else horizon_only
-    return load.annual_series(spec.table_name, spec.identifiers, spec.value_column, horizon_only=horizon)
+        "year", F.col("value").alias(spec.value_column), "salts")
 
 
 def tech_characteristics(load: WorkbookLoad) -> DataFrame:
@@ -124,21 +102,14 @@ class ModelInputs:
 
     Built from a cell table through ``WorkbookLoad``; the jobs build the same
     object from the tables they have written, so the model code is shared.
+    Series have a column ``salts``: over how many tasks the model's joins deal the
+    rows of one key. It is the same in all rows of a workbook.
     """
 
-    def __init__(self, tables: dict[str, DataFrame], loaded_workbooks: DataFrame, settings,
-                 hot: tuple[int, ...] | None = None):
+    def __init__(self, tables: dict[str, DataFrame], loaded_workbooks: DataFrame, settings):
         self.tables = tables
         self.loaded_workbooks = loaded_workbooks
         self.settings = settings
-        self._hot = hot
-
-    @cached_property
-    def hot_workbooks(self) -> tuple[int, ...]:
-        """Workbooks with very many stock rows (zones x years), whose baseline joins are salted; bounded."""
-        if self._hot is not None:
-            return self._hot
-        return tuple(hot_workbooks(self.tables["stock_series"], HOT_ZONE_ROWS, MAX_HOT_WORKBOOKS))
 
     @classmethod
     def from_load(cls, load: WorkbookLoad) -> "ModelInputs":
@@ -155,11 +126,10 @@ class ModelInputs:
                 settings = load.settings
                 entry_spec = entry_spec.withColumn(
                     "year_cols", F.filter("year_cols", lambda c: settings.in_horizon(c["year"])))
-            tables[name] = typed_series(load.long_from_spec(entry_spec, headers), name)
-        hot = tuple(sorted({wb for wb, _ in load.hot_sheets}))
+            tables[name] = typed_series(load.long_from_spec(entry_spec, headers, series_spec.table_name), name)
         tables["tech_characteristics"] = tech_characteristics(load)
         tables["stock_turnover"] = stock_turnover(load)
-        return cls(tables, load.loaded_workbooks, load.settings, hot=hot)
+        return cls(tables, load.loaded_workbooks, load.settings)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]

@@ -11,19 +11,14 @@ cell_text, cell_number``). This module turns that table into the model's inputs:
 * annual sheets reshaped from one column per year to long ``(year, value)`` rows;
 * typed series and static tables with the model's column names.
 
-Plan shape. Cells are grouped once into one row per sheet row, holding a map
-``col_num -> (text, number)`` (a shuffle on ``workbook_id, sheet, row_num``,
-with map-side partial aggregation that also collapses repeated cells). Sheet
-level facts (extent, header cells, manifest entries and their checks) are small
-aggregates of that table. Row-level work joins the row table to one small spec
-row per sheet on ``(workbook_id, sheet)``; identifier and year values are then
-read from the row's own map, so no second pass over the cells is needed.
-
-A sheet with very many rows would be one hot join key. The largest sheets are
-found from the stored sheet table (a bounded top-k above a row threshold);
-their rows meet a broadcast of their specs with no shuffle, and the remaining
-rows take an ordinary shuffle join in which no key is large. Nothing groups a
-whole sheet into one task.
+Plan shape. Facts about sheets need few cells: headers are the cells of row 1, the
+manifest is one sheet, extents are a plain aggregate, and text in year columns
+comes from text cells. Each is a scan with its filter pushed down, and its small
+result is stored. Only sheets whose values are asked for are put together row by
+row, as maps ``col_num -> (text, number)``, in one shuffle.
+
+A sheet with very many rows would be one hot key when its rows meet these facts.
+Sheets are therefore cut into pieces by row number, and cells are dealt by piece.
 """
 
 from __future__ import annotations
@@ -101,74 +96,64 @@ def cell_number_at(cells: Column, col_num: Column) -> Column:
     return _lookup(cells, col_num)["number"]
 
 
-# A sheet with more data rows than this is hot: its rows meet their sheet spec
-# through a broadcast instead of a shuffle. At most MAX_HOT_SHEETS are treated so;
-# the list is collected from the stored sheet table and is bounded by that limit.
-HOT_SHEET_ROWS = 200_000
-MAX_HOT_SHEETS = 1_000
+# Rows of a sheet, by row number, that form one piece. A task gets whole pieces.
+PIECE_ROWS = 1 << 16
+
+# Cells of a workbook for each task that its largest joins are dealt to.
+CELLS_PER_SALT = 4_000_000
+
+SHEET_KEY = ["workbook_id", "sheet"]
+PIECE_KEY = [*SHEET_KEY, "piece"]
+
+
+def _piece(row_num: Column) -> Column:
+    return F.floor(row_num / PIECE_ROWS).cast("int").alias("piece")
 
 
 class WorkbookLoad:
-    """Lazily built load plans for every workbook of a cell table.
+    """Load plans for every workbook of a cell table.
 
-    Each property is a DataFrame; none runs an action. Properties are memoised so
-    a query that uses the same intermediate twice shares one sub-plan, which lets
-    Spark reuse its shuffle.
+    Facts about sheets (extent, headers, text columns, manifest, check results)
+    come from scans that read only the rows and columns they need. They are small
+    and stored once per load, which runs a job; all else is planned lazily.
     """
 
-    def __init__(self, cells: DataFrame, settings: ModelSettings = ModelSettings(), materialize: bool = True,
-                 hot_sheet_rows: int = HOT_SHEET_ROWS, max_hot_sheets: int = MAX_HOT_SHEETS):
+    def __init__(self, cells: DataFrame, settings: ModelSettings = ModelSettings()):
         self.source = cells
         self.settings = settings
-        self.materialize = materialize
-        self.hot_sheet_rows = hot_sheet_rows
-        self.max_hot_sheets = max_hot_sheets
-
-    def _keep(self, df: DataFrame) -> DataFrame:
-        """Store a small sheet-level table once (reliable checkpoint in the shared folder).
 
-        Sheet-level tables are a few hundredths of the cells, and every later
-        stage reads them; storing them once avoids recomputing the cell shuffle
-        for each consumer and keeps downstream plans short.
-        """
-        return df.checkpoint(eager=True) if self.materialize else df
+    def stored(self, df: DataFrame) -> DataFrame:
+        """Store a small table of facts (reliable checkpoint in the shared folder)."""
+        return df.checkpoint(eager=True)
 
     # ------------------------------------------------------------------ cells
     @cached_property
-    def rows(self) -> DataFrame:
-        """One row per sheet row: ``workbook_id, sheet, row_num, cells`` (map col -> (text, number)).
-
-        Stored once: the manifest, the sheet checks, the reshape and the typed
-        series all read it, and reading a stored table is cheaper than repeating
-        the shuffle of every cell for each of them.
-        """
-        cell = F.struct(F.col("cell_text").alias("text"), F.col("cell_number").alias("number"))
-        return self._keep(
-            self.source.groupBy("workbook_id", "sheet", "row_num")
-            .agg(F.map_from_entries(F.collect_set(F.struct("col_num", cell))).alias("cells"))
-        )
+    def data_cells(self) -> DataFrame:
+        return self.source.filter(F.col("row_num") > 1)
 
     @cached_property
-    def data_rows(self) -> DataFrame:
-        return self.rows.filter(F.col("row_num") > 1)
+    def pieces(self) -> DataFrame:
+        """Per piece of a sheet: its largest column and row number and its number of cells."""
+        return self.stored(self.source.groupBy(*SHEET_KEY, _piece(F.col("row_num"))).agg(
+            F.max("col_num").alias("n_cols"), F.max("row_num").alias("last_row"), F.count("*").alias("n_cells")))
 
     @cached_property
-    def sheets(self) -> DataFrame:
-        """One row per sheet: ``n_cols`` (largest column), ``n_data_rows`` and its header row map.
+    def extent(self) -> DataFrame:
+        """Per sheet: ``n_cols`` (largest column) and ``has_data`` (any row below the header)."""
+        return self.pieces.groupBy(*SHEET_KEY).agg(
+            F.max("n_cols").alias("n_cols"), (F.max("last_row") > 1).alias("has_data"))
 
-        Built by one partial aggregation over the row table, so a sheet with very
-        many rows is combined map-side and never collected into one task.
-        """
-        return self._keep(self.rows.groupBy("workbook_id", "sheet").agg(
-            F.max(F.array_max(F.map_keys("cells"))).cast("int").alias("n_cols"),
-            F.count_if(F.col("row_num") > 1).alias("n_data_rows"),
-            F.first(F.when(F.col("row_num") == 1, F.col("cells")), ignorenulls=True).alias("header_map"),
-        ))
+    @cached_property
+    def data_row_counts(self) -> DataFrame:
+        """Per sheet: ``n_data_rows``, the distinct rows below the header."""
+        return self.data_cells.select(*SHEET_KEY, "row_num").distinct().groupBy(*SHEET_KEY).agg(
+            F.count("*").alias("n_data_rows"))
 
     @cached_property
-    def extent(self) -> DataFrame:
-        """Per sheet: ``n_cols`` (largest column), ``n_data_rows`` (distinct rows below the header)."""
-        return self.sheets.select("workbook_id", "sheet", "n_cols", "n_data_rows")
+    def salts(self) -> DataFrame:
+        """Per workbook: ``salts``, over how many tasks the rows of one key are dealt in large joins."""
+        return self.pieces.groupBy("workbook_id").agg(
+            F.ceil(F.sum("n_cells") / CELLS_PER_SALT).cast("int").alias("salts"))
 
     @cached_property
     def workbooks(self) -> DataFrame:
@@ -177,69 +162,64 @@ class WorkbookLoad:
     @cached_property
     def header_cells(self) -> DataFrame:
         """Row-1 cells: ``workbook_id, sheet, col_num, header, header_text, header_number``."""
-        exploded = self.sheets.select("workbook_id", "sheet", F.explode("header_map").alias("col_num", "cell"))
-        return exploded.select(
-            "workbook_id", "sheet", "col_num",
-            cell_value_text(F.col("cell.text"), F.col("cell.number")).alias("header"),
-            F.col("cell.text").alias("header_text"),
-            F.col("cell.number").alias("header_number"),
-        )
+        cells = self.source.filter(F.col("row_num") == 1).groupBy(*SHEET_KEY, "col_num").agg(
+            F.first("cell_text").alias("header_text"), F.first("cell_number").alias("header_number"))
+        return self.stored(cells.select(
+            *SHEET_KEY, "col_num", cell_value_text(F.col("header_text"), F.col("header_number")).alias("header"),
+            "header_text", "header_number"))
 
     @cached_property
-    def hot_sheets(self) -> list[tuple[int, str]]:
-        """The largest sheets above ``hot_sheet_rows`` data rows (at most ``max_hot_sheets``)."""
-        top = (self.sheets.filter(F.col("n_data_rows") > self.hot_sheet_rows)
-               .orderBy(F.col("n_data_rows").desc()).limit(self.max_hot_sheets)
-               .select("workbook_id", "sheet").collect())
-        return [(r.workbook_id, r.sheet) for r in top]
-
-    def rows_with_spec(self, rows: DataFrame, spec: DataFrame) -> DataFrame:
-        """Join sheet rows to a small per-sheet spec on ``(workbook_id, sheet)``.
-
-        Rows of hot sheets join a broadcast of their (bounded) specs without a
-        shuffle; all other rows take an ordinary shuffle join, where no key is
-        large. Without hot sheets this is one plain join.
+    def text_columns(self) -> DataFrame:
+        """The columns of each piece that have text below the header."""
+        return self.data_cells.filter(F.col("cell_text").isNotNull()).select(
+            *SHEET_KEY, _piece(F.col("row_num")), "col_num").distinct()
+
+    def _row_maps(self, cells: DataFrame) -> DataFrame:
+        """One row per sheet row, with a map ``col_num -> (text, number)`` of its cells.
+
+        Cells are dealt by pieces, so that the rows can meet facts about their
+        sheet without being sent again.
         """
-        keys = ["workbook_id", "sheet"]
-        if not self.hot_sheets:
-            return rows.join(spec, keys)
-        hot = F.broadcast(rows.sparkSession.createDataFrame(self.hot_sheets, "workbook_id long, sheet string"))
-        hot_spec = F.broadcast(spec.join(hot, keys, "left_semi"))
-        hot_part = rows.join(hot, keys, "left_semi").join(hot_spec, keys)
-        cold_part = rows.join(hot, keys, "left_anti").join(spec.join(hot, keys, "left_anti"), keys)
-        return hot_part.unionByName(cold_part)
+        cell = F.struct(F.col("cell_text").alias("text"), F.col("cell_number").alias("number"))
+        return cells.withColumn("piece", _piece(F.col("row_num"))).repartition(*PIECE_KEY).groupBy(
+            *PIECE_KEY, "row_num").agg(F.map_from_entries(F.collect_set(F.struct("col_num", cell))).alias("cells"))
+
+    def _with_spec(self, rows: DataFrame, spec: DataFrame) -> DataFrame:
+        """Join row maps to the spec of their sheet, which each piece gets a copy of."""
+        with_data = self.pieces.filter(F.col("last_row") > 1).select(*PIECE_KEY)
+        return rows.join(spec.join(with_data, SHEET_KEY), PIECE_KEY)
+
+    def annual_rows(self, table_name: str | None = None) -> DataFrame:
+        """Row maps of annual sheets, of one table if named.
+
+        A sheet's table name is its own name with white space as underscores, so both
+        start alike up to the first underscore. This part of the filter reaches the scan.
+        """
+        cells = self.data_cells.filter(~F.col("sheet").isin(MANIFEST_SHEET, *STATIC_SHEETS))
+        if table_name is not None:
+            cells = cells.filter(F.col("sheet").startswith(table_name.split("_")[0])
+                                 & (normalize_name(F.col("sheet")) == table_name))
+        return self._row_maps(cells)
 
     # --------------------------------------------------------------- manifest
     @cached_property
     def manifest_workbooks(self) -> DataFrame:
         """Workbooks that have an ``Input_Params`` sheet."""
-        return self.extent.filter(F.col("sheet") == MANIFEST_SHEET).select("workbook_id").distinct()
+        return self.source.filter(F.col("sheet") == MANIFEST_SHEET).select("workbook_id").distinct()
 
     @cached_property
     def manifest(self) -> DataFrame:
         """Typed manifest rows: ``workbook_id, row_num, sheet_name, yr_start_col, value_name``."""
-        name_col, start_col, value_col = MANIFEST_HEADERS
-        header = F.col("header")
-        positions = (
-            self.extent.filter(F.col("sheet") == MANIFEST_SHEET).select("workbook_id", "sheet")
-            .join(self.header_cells, ["workbook_id", "sheet"], "left")
-            .groupBy("workbook_id", "sheet")
-            .agg(
-                F.min(F.when(header == name_col, F.col("col_num"))).alias("c_name"),
-                F.min(F.when(header == start_col, F.col("col_num"))).alias("c_start"),
-                F.min(F.when(header == value_col, F.col("col_num"))).alias("c_value"),
-            )
-        )
-        body = self.data_rows.filter(F.col("sheet") == MANIFEST_SHEET)
-        joined = self.rows_with_spec(body, positions)
-        start_cell = _lookup(F.col("cells"), F.col("c_start"))
-        return joined.select(
-            "workbook_id",
-            "row_num",
-            cell_text_at(F.col("cells"), F.col("c_name")).alias("sheet_name"),
-            cell_int(start_cell["text"], start_cell["number"]).alias("yr_start_col"),
-            cell_text_at(F.col("cells"), F.col("c_value")).alias("value_name"),
-        )
+        cells = self.source.filter(F.col("sheet") == MANIFEST_SHEET)
+        text = cell_value_text(F.col("cell_text"), F.col("cell_number"))
+        positions = cells.filter(F.col("row_num") == 1).groupBy("workbook_id").agg(
+            *(F.min(F.when(text == name, F.col("col_num"))).alias(f"c{i}") for i, name in enumerate(MANIFEST_HEADERS)))
+        rows = self._row_maps(cells.filter(F.col("row_num") > 1)).select("workbook_id", "row_num", "cells")
+        start = _lookup(F.col("cells"), F.col("c1"))
+        return rows.join(positions, "workbook_id", "left").select(
+            "workbook_id", "row_num", cell_text_at(F.col("cells"), F.col("c0")).alias("sheet_name"),
+            cell_int(start["text"], start["number"]).alias("yr_start_col"),
+            cell_text_at(F.col("cells"), F.col("c2")).alias("value_name"))
 
     @cached_property
     def manifest_tables(self) -> DataFrame:
@@ -251,28 +231,43 @@ class WorkbookLoad:
         """
         static_name = F.coalesce(F.col("sheet_name").isin(*STATIC_SHEETS), F.lit(False))
         annual = self.manifest.filter(~static_name).select(
-            "workbook_id",
-            normalize_name(F.col("sheet_name")).alias("table_name"),
-            F.col("sheet_name").alias("sheet"),
-            F.lit("annual").alias("kind"),
-            "yr_start_col",
-            "value_name",
-            F.col("row_num").alias("manifest_row"),
-        )
+            "workbook_id", normalize_name(F.col("sheet_name")).alias("table_name"), F.col("sheet_name").alias("sheet"),
+            F.lit("annual").alias("kind"), "yr_start_col", "value_name", F.col("row_num").alias("manifest_row"))
         static = self.manifest_workbooks.select(
-            "workbook_id", F.explode(F.array(*[F.lit(s) for s in STATIC_SHEETS])).alias("sheet"))
-        static = static.select(
-            "workbook_id",
-            F.col("sheet").alias("table_name"),
-            "sheet",
-            F.lit("static").alias("kind"),
-            F.lit(None).cast("int").alias("yr_start_col"),
-            F.lit(None).cast("string").alias("value_name"),
-            F.lit(None).cast("int").alias("manifest_row"),
-        )
-        return self._keep(annual.unionByName(static))
+            "workbook_id", F.explode(F.array(*[F.lit(s) for s in STATIC_SHEETS])).alias("sheet")).select(
+            "workbook_id", F.col("sheet").alias("table_name"), "sheet", F.lit("static").alias("kind"),
+            F.lit(None).cast("int").alias("yr_start_col"), F.lit(None).cast("string").alias("value_name"),
+            F.lit(None).cast("int").alias("manifest_row"))
+        return self.stored(annual.unionByName(static))
 
     # ------------------------------------------------------------ sheet checks
+    @cached_property
+    def sized_entries(self) -> DataFrame:
+        """One row per annual manifest entry with the extent of its sheet and the year-start check."""
+        return (
+            self.manifest_tables.filter(F.col("kind") == "annual").join(self.extent, SHEET_KEY, "left")
+            .withColumn("n_cols", F.coalesce("n_cols", F.lit(0)))
+            .withColumn("has_data", F.coalesce("has_data", F.lit(False)))
+            .withColumn("start_ok", F.col("yr_start_col").isNotNull() & (F.col("n_cols") >= F.col("yr_start_col")))
+        )
+
+    @cached_property
+    def year_columns(self) -> DataFrame:
+        """Year columns of entries that pass the year-start check, with headers and parsed years."""
+        first = F.greatest(F.col("yr_start_col"), F.lit(1))
+        span = F.when(F.col("n_cols") >= first, F.sequence(first, F.col("n_cols"))) \
+            .otherwise(F.array().cast("array<int>"))
+        cols = self.sized_entries.filter("start_ok").select(
+            "workbook_id", "manifest_row", "sheet", "table_name", "yr_start_col", F.explode(span).alias("col_num"))
+        return cols.join(self.header_cells, [*SHEET_KEY, "col_num"], "left").withColumn(
+            "year", cell_int(F.col("header_text"), F.col("header_number")))
+
+    @cached_property
+    def mixed_columns(self) -> DataFrame:
+        """Year columns with text below the header, per piece and manifest entry."""
+        entries = self.sized_entries.filter("start_ok").select(*SHEET_KEY, "manifest_row", "yr_start_col")
+        return self.text_columns.join(entries, SHEET_KEY).filter(F.col("col_num") >= F.col("yr_start_col"))
+
     @cached_property
     def annual_entries(self) -> DataFrame:
         """One row per annual manifest entry with its sheet extent and check results.
@@ -281,93 +276,46 @@ class WorkbookLoad:
         ``year_cols`` the ``(col_num, year)`` pairs of its year columns.
         """
         s = self.settings
-        entries = (
-            self.manifest_tables.filter(F.col("kind") == "annual")
-            .join(self.extent, ["workbook_id", "sheet"], "left")
-            .withColumn("n_cols", F.coalesce("n_cols", F.lit(0)))
-            .withColumn("n_data_rows", F.coalesce("n_data_rows", F.lit(0)))
-            .withColumn("start_ok", F.col("yr_start_col").isNotNull()
-                        & (F.col("n_cols") >= F.col("yr_start_col")))
-        )
-        cols = self.year_columns.groupBy("workbook_id", "manifest_row").agg(
+        entry = ["workbook_id", "manifest_row"]
+        cols = self.year_columns.groupBy(*entry).agg(
             F.count_if(F.col("year").isNull()).alias("n_bad_headers"),
             F.count_if(~F.col("year").between(s.year_min, s.year_max)).alias("n_out_of_bounds"),
-            F.sort_array(F.collect_list(F.struct("col_num", "year"))).alias("year_cols"),
-        )
-        mixed = self._mixed_cells_by_entry.groupBy("workbook_id", "manifest_row").agg(
-            F.count("*").alias("n_mixed"))
-        out = (
-            entries.join(cols, ["workbook_id", "manifest_row"], "left")
-            .join(mixed, ["workbook_id", "manifest_row"], "left")
-        )
+            F.sort_array(F.collect_list(F.struct("col_num", "year"))).alias("year_cols"))
+        mixed = self.mixed_columns.select(*entry).distinct().withColumn("mixed", F.lit(True))
         status = (
             F.when(~F.col("start_ok"), "check_year_start")
             .when(F.col("n_bad_headers") > 0, "check_year_headers")
             .when(F.col("n_out_of_bounds") > 0, "check_year_bounds")
-            .when(F.coalesce("n_mixed", F.lit(0)) > 0, "mixed_year_values")
+            .when(F.col("mixed"), "mixed_year_values")
         )
-        return self._keep(out.withColumn("status", status))
-
-    @cached_property
-    def _start_ok_entries(self) -> DataFrame:
-        return (
-            self.manifest_tables.filter(F.col("kind") == "annual")
-            .join(self.extent.select("workbook_id", "sheet", "n_cols"), ["workbook_id", "sheet"], "left")
-            .withColumn("n_cols", F.coalesce("n_cols", F.lit(0)))
-            .filter(F.col("yr_start_col").isNotNull() & (F.col("n_cols") >= F.col("yr_start_col")))
-        )
-
-    @cached_property
-    def year_columns(self) -> DataFrame:
-        """Year columns of entries that pass the year-start check, with headers and parsed years."""
-        first = F.greatest(F.col("yr_start_col"), F.lit(1))
-        span = F.when(F.col("n_cols") >= first, F.sequence(first, F.col("n_cols"))) \
-            .otherwise(F.array().cast("array<int>"))
-        cols = self._start_ok_entries.select(
-            "workbook_id", "manifest_row", "sheet", "table_name", "yr_start_col",
-            F.explode(span).alias("col_num"))
-        headers = self.header_cells.select("workbook_id", "sheet", "col_num", "header",
-                                           "header_text", "header_number")
-        return cols.join(headers, ["workbook_id", "sheet", "col_num"], "left").withColumn(
-            "year", cell_int(F.col("header_text"), F.col("header_number")))
-
-    @cached_property
-    def _mixed_cells_by_entry(self) -> DataFrame:
-        """Text cells at or right of the year-start column in data rows, per manifest entry."""
-        entries = self._start_ok_entries.select("workbook_id", "sheet", "manifest_row", "yr_start_col")
-        joined = self.rows_with_spec(self.data_rows, entries)
-        cells = joined.select(
-            "workbook_id", "sheet", "manifest_row", "row_num", "yr_start_col",
-            F.explode("cells").alias("col_num", "cell"))
-        return cells.filter((F.col("col_num") >= F.col("yr_start_col")) & F.col("cell.text").isNotNull()).select(
-            "workbook_id", "sheet", "manifest_row", "row_num", "col_num", F.col("cell.text").alias("cell_text"))
+        return self.stored(self.sized_entries.join(cols, entry, "left").join(mixed, entry, "left").withColumn("status", status))
 
     def check_year_start(self) -> DataFrame:
-        return self.annual_entries.filter(~F.col("start_ok")).select(
-            "workbook_id", "sheet", "n_cols", "yr_start_col")
+        return self.sized_entries.filter(~F.col("start_ok")).select(*SHEET_KEY, "n_cols", "yr_start_col")
 
     def check_year_headers(self) -> DataFrame:
         return (
             self.year_columns.filter(F.col("year").isNull())
-            .select("workbook_id", "sheet", "col_num", "header")
-            .dropDuplicates(["workbook_id", "sheet", "col_num"])
+            .select(*SHEET_KEY, "col_num", "header")
+            .dropDuplicates([*SHEET_KEY, "col_num"])
         )
 
     def check_year_bounds(self) -> DataFrame:
         s = self.settings
-        headers_ok = self.annual_entries.filter(
-            F.col("start_ok") & (F.col("n_bad_headers") == 0)).select("workbook_id", "manifest_row")
+        bad_headers = self.year_columns.filter(F.col("year").isNull()).select("workbook_id", "manifest_row")
         return (
-            self.year_columns.join(headers_ok, ["workbook_id", "manifest_row"], "left_semi")
+            self.year_columns.join(bad_headers, ["workbook_id", "manifest_row"], "left_anti")
             .filter(~F.col("year").between(s.year_min, s.year_max))
-            .select("workbook_id", "sheet", "col_num", "header", "year")
-            .dropDuplicates(["workbook_id", "sheet", "col_num"])
+            .select(*SHEET_KEY, "col_num", "header", "year")
+            .dropDuplicates([*SHEET_KEY, "col_num"])
         )
 
     def mixed_year_cells(self) -> DataFrame:
-        return self._mixed_cells_by_entry.select(
-            "workbook_id", "sheet", "row_num", "col_num", "cell_text"
-        ).dropDuplicates(["workbook_id", "sheet", "row_num", "col_num"])
+        """Text cells in year columns; only columns known to have some are read from the cells."""
+        columns = self.mixed_columns.select(*PIECE_KEY, "col_num").distinct()
+        cells = self.data_cells.filter(F.col("cell_text").isNotNull()).withColumn("piece", _piece(F.col("row_num")))
+        return cells.join(columns, [*PIECE_KEY, "col_num"], "left_semi").select(
+            *SHEET_KEY, "row_num", "col_num", "cell_text").dropDuplicates([*SHEET_KEY, "row_num", "col_num"])
 
     # --------------------------------------------------- workbook-level checks
     @cached_property
@@ -403,7 +351,7 @@ class WorkbookLoad:
         These are exactly the ``(table, year)`` pairs of the reshaped tables, found
         from sheet-level facts without touching the data rows.
         """
-        return self.valid_entries.filter(F.col("n_data_rows") > 0).select(
+        return self.valid_entries.filter("has_data").select(
             "workbook_id", "table_name", F.inline("year_cols")).select(
             "workbook_id", "table_name", "col_num", "year")
 
@@ -441,7 +389,7 @@ class WorkbookLoad:
             .otherwise("ok")
         )
         sheet = F.when(F.col("has_manifest").isNotNull() & F.col("sheet_status").isNotNull(), F.col("sheet"))
-        return self._keep(joined.select("workbook_id", status.alias("status"), sheet.cast("string").alias("sheet")))
+        return self.stored(joined.select("workbook_id", status.alias("status"), sheet.cast("string").alias("sheet")))
 
     @cached_property
     def loaded_workbooks(self) -> DataFrame:
@@ -455,62 +403,43 @@ class WorkbookLoad:
         cells included as null values.
         """
         entries = self.valid_entries if entries is None else entries
-        spec = entries.select("workbook_id", "sheet", "table_name", "value_name", "year_cols")
-        joined = self.rows_with_spec(self.data_rows, spec)
-        return joined.select(
-            "workbook_id", "table_name", "sheet", "row_num", "value_name", "cells",
-            F.inline("year_cols"),
-        ).select(
+        spec = entries.select(*SHEET_KEY, "table_name", "value_name", "year_cols")
+        return self._with_spec(self.annual_rows(), spec).select(
+            "workbook_id", "table_name", "sheet", "row_num", "value_name", "cells", F.inline("year_cols")).select(
             "workbook_id", "table_name", "sheet", "row_num", "year",
-            cell_number_at(F.col("cells"), F.col("col_num")).alias("value"),
-            "value_name",
-        )
+            cell_number_at(F.col("cells"), F.col("col_num")).alias("value"), "value_name")
 
     def identifier_spec(self, headers: list[str], entries: DataFrame | None = None) -> DataFrame:
-        """Per annual entry: its year columns and the column of each identifier header.
+        """Per annual entry: its year columns, the column of each identifier header, and its workbook's salts.
 
         Identifier columns lie left of the year columns; a repeated header takes
         its leftmost column. One row per entry, so this is a small table.
         """
         entries = self.valid_entries if entries is None else entries
         index = (
-            self.header_cells.join(entries.select("workbook_id", "sheet", "manifest_row", "yr_start_col"),
-                                   ["workbook_id", "sheet"])
+            self.header_cells.join(entries.select(*SHEET_KEY, "manifest_row", "yr_start_col"), SHEET_KEY)
             .filter((F.col("col_num") < F.col("yr_start_col")) & F.col("header").isin(*headers))
             .groupBy("workbook_id", "manifest_row")
             .agg(*[F.min(F.when(F.col("header") == h, F.col("col_num"))).alias(f"__id{i}")
                    for i, h in enumerate(headers)])
         )
-        return entries.join(index, ["workbook_id", "manifest_row"], "left").select(
-            "workbook_id", "sheet", "table_name", "value_name", "year_cols",
-            *[f"__id{i}" for i in range(len(headers))])
+        return entries.join(index, ["workbook_id", "manifest_row"], "left").join(self.salts, "workbook_id").select(
+            *SHEET_KEY, "table_name", "value_name", "year_cols", "salts", *[f"__id{i}" for i in range(len(headers))])
+
+    def long_from_spec(self, spec: DataFrame, headers: list[str], table_name: str | None = None) -> DataFrame:
+        """Long rows for the entries of ``spec``, each with its identifier cells as a map ``header -> text``.
 
-    def long_from_spec(self, spec: DataFrame, headers: list[str]) -> DataFrame:
-        """Long rows for the entries of ``spec``, each with its identifier cells as a map ``header -> text``."""
-        joined = self.rows_with_spec(self.data_rows, spec)
+        ``table_name`` says that all entries are of this table, so that no other sheet is read.
+        """
         pairs = []
         for i, h in enumerate(headers):
             pairs += [F.lit(h), cell_text_at(F.col("cells"), F.col(f"__id{i}"))]
         ids = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,string>")
-        return joined.select(
-            "workbook_id", "table_name", "sheet", "row_num", "value_name", "cells", ids.alias("ids"),
-            F.inline("year_cols"),
-        ).select(
+        return self._with_spec(self.annual_rows(table_name), spec).select(
+            "workbook_id", "table_name", "sheet", "row_num", "value_name", "salts", "cells", ids.alias("ids"),
+            F.inline("year_cols")).select(
             "workbook_id", "table_name", "sheet", "row_num", "year",
-            cell_number_at(F.col("cells"), F.col("col_num")).alias("value"), "value_name", "ids",
-        )
-
-    def long_with_identifiers(self, headers: list[str], entries: DataFrame | None = None) -> DataFrame:
-        """Long rows of every loaded sheet with its identifier cells as a map ``header -> text``.
-
-        One pass over the row table serves every annual table: a typed series
-        is then a projection of its ``table_name``.
-        """
-        return self.long_from_spec(self.identifier_spec(headers, entries), headers)
-
-    def stored(self, df: DataFrame) -> DataFrame:
-        """Store a small derived table once (see ``_keep``)."""
-        return self._keep(df)
+            cell_number_at(F.col("cells"), F.col("col_num")).alias("value"), "value_name", "salts", "ids")
 
     def annual_series(self, table_name: str, identifiers: dict[str, str], value_column: str,
                       horizon_only: bool = True, loaded_only: bool = True) -> DataFrame:
@@ -527,8 +456,8 @@ class WorkbookLoad:
             s = self.settings
             entries = entries.withColumn(
                 "year_cols", F.filter("year_cols", lambda c: s.in_horizon(c["year"])))
-        long_rows = self.long_with_identifiers(list(identifiers.values()), entries)
-        return long_rows.select(
+        headers = list(identifiers.values())
+        return self.long_from_spec(self.identifier_spec(headers, entries), headers, table_name).select(
             "workbook_id", "row_num", *[F.col("ids")[h].alias(out) for out, h in identifiers.items()],
             "year", F.col("value").alias(value_column))
 
@@ -537,17 +466,15 @@ class WorkbookLoad:
         """Typed rows of a static sheet: text columns as read, number columns null unless numeric."""
         headers = {**text_columns, **number_columns}
         positions = (
-            self.extent.filter(F.col("sheet") == sheet).select("workbook_id", "sheet")
-            .join(self.header_cells.filter(F.col("header").isin(*headers.values())),
-                  ["workbook_id", "sheet"], "left")
-            .groupBy("workbook_id", "sheet")
+            self.extent.filter(F.col("sheet") == sheet).select(*SHEET_KEY)
+            .join(self.header_cells.filter(F.col("header").isin(*headers.values())), SHEET_KEY, "left")
+            .groupBy(*SHEET_KEY)
             .agg(*[F.min(F.when(F.col("header") == h, F.col("col_num"))).alias(f"__c_{out}")
                    for out, h in headers.items()])
         )
-        body = self.data_rows.filter(F.col("sheet") == sheet)
         if loaded_only:
-            body = body.join(self.loaded_workbooks, "workbook_id", "left_semi")
-        joined = self.rows_with_spec(body, positions)
+            positions = positions.join(self.loaded_workbooks, "workbook_id", "left_semi")
+        joined = self._with_spec(self._row_maps(self.data_cells.filter(F.col("sheet") == sheet)), positions)
         cols = [cell_text_at(F.col("cells"), F.col(f"__c_{out}")).alias(out) for out in text_columns]
         cols += [cell_number_at(F.col("cells"), F.col(f"__c_{out}")).alias(out) for out in number_columns]
         return joined.select("workbook_id", "row_num", *cols)
@@ -560,7 +487,7 @@ class WorkbookLoad:
     def profile_tables(self) -> DataFrame:
         """Row and column counts of every loaded table, ordered by workbook then table name."""
         entries = self.manifest_tables.join(self._profiled_workbooks, "workbook_id", "left_semi") \
-            .join(self.extent, ["workbook_id", "sheet"], "left")
+            .join(self.extent, SHEET_KEY, "left").join(self.data_row_counts, SHEET_KEY, "left")
         n_data = F.coalesce(F.col("n_data_rows"), F.lit(0))
         n_year_cols = F.coalesce(F.col("n_cols"), F.lit(0)) - F.greatest(F.col("yr_start_col"), F.lit(1)) + 1
         annual = F.col("kind") == "annual"

@@ -70,12 +70,11 @@ class Planning:
 
     @cached_property
     def allocation(self) -> DataFrame:
-        return B.fuel_allocation(self.need, self.inputs["fuel_mix_series"], hot=self.inputs.hot_workbooks)
+        return B.fuel_allocation(self.need, self.inputs["fuel_mix_series"])
 
     @cached_property
     def consumption(self) -> DataFrame:
-        return B.fuel_consumption(self.allocation, self.inputs["baseline_efficiency_series"],
-                                  hot=self.inputs.hot_workbooks)
+        return B.fuel_consumption(self.allocation, self.inputs["baseline_efficiency_series"])
 
     @cached_property
     def baseline_failures(self) -> DataFrame:
@@ -242,7 +241,7 @@ def profile_year_span(spark, folder):
 # ------------------------------------------------------------------ typed inputs
 def _series(name):
     def query(spark, folder):
-        return Planning(spark, folder).inputs[name]
+        return Planning(spark, folder).inputs[name].drop("salts")
     query.__name__ = name
     query.__doc__ = f"Typed ``{name}`` rows of loaded workbooks."
     return query
@@ -276,12 +275,12 @@ def series_year_over_year_change(spark, folder):
 # ---------------------------------------------------------------------- baseline
 def service_need(spark, folder):
     """Residential service need per zone, year and demand: stock times demand scaler."""
-    return Planning(spark, folder).need
+    return Planning(spark, folder).need.drop("salts")
 
 
 def fuel_allocation(spark, folder):
     """Service need split across fuels by the fuel mix, lighting demand left out."""
-    return Planning(spark, folder).allocation
+    return Planning(spark, folder).allocation.drop("salts")
 
 
 def fuel_consumption(spark, folder):
