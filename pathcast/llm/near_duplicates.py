@@ -4,11 +4,11 @@
    ``SKETCH`` smallest are its sketch, halved so that they keep their order as
    signed numbers. Documents with equal sets form a class
    and go on as one.
-2. Each sketch value has an inverted list of the classes that retain it. Two
-   sets with a Jaccard similarity of 0.8 share at least ``SURELY_SHARED`` of 64
-   values but for a chance below one in ten million, so each class can leave its
-   ``SURELY_SHARED - 1`` longest lists and still meets every partner in another.
-   Common phrases thus give no candidates.
+2. Sketch values have inverted lists of the classes that retain them. Two sets with
+   a Jaccard similarity of 0.8 share at least ``SURELY_SHARED`` of 64 values but for
+   a chance below one in ten million, so each class can leave its longest lists and
+   still meets every partner under some pair of values. Common phrases thus give
+   no candidates, and neither do single values that unlike texts share by chance.
 3. Classes that share a list form neighbourhoods. Where one has two members only,
    the union sketch of the pair estimates its similarity and drops clear misses.
 4. All others are confirmed on the full shingle sets of the whole texts, within
@@ -17,6 +17,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,11 +27,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathcast.llm.set_links import linked_components, neighbourhoods
-from pathcast.llm.text import WordHashes, shingle_set, sliced_rows
+from pathcast.llm.text import WordHashes, mix, shingle_set, sliced_rows
 
 SKETCH = 64
 SURELY_SHARED = 32
 
+# Groups of sketch values; lists are kept for pairs of values of one group.
+VALUE_GROUPS = 16
+
 # A union-sketch estimate this far under the threshold is over five standard deviations away.
 ESTIMATE_MARGIN = 0.3
 
@@ -56,13 +60,41 @@ def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def inverted_lists(classes: DataFrame, similarity: float) -> DataFrame:
-    """``(value, doc_id)``: the lists in which each class looks for partners."""
+    """``(value, doc_id)``: the lists in which each class looks for partners.
+
+    Similar classes share ``SURELY_SHARED`` retained values or, if small, the part
+    of them that ``similarity`` demands. Each leaves its longest lists until
+    ``VALUE_GROUPS + 1`` shared values are certain to remain. Two of these are in one
+    group of values, so classes are listed under pairs of values of a group. Classes
+    too small for this are listed under single values, and so are all that can be
+    similar to them.
+    """
     values = classes.select("doc_id", "n_shingles", F.explode("sketch").alias("value"))
     lengths = values.groupBy("value").agg(F.count("*").alias("length")).filter("length > 1")
     by_length = Window.partitionBy("doc_id").orderBy(F.desc("length"), "value")
-    spare = F.least(F.lit(SURELY_SHARED - 1), F.ceil(F.col("n_shingles") * similarity) - 1)
-    return (values.join(lengths, "value").withColumn("rank", F.row_number().over(by_length))
-            .filter(F.col("rank") > spare).select("value", "doc_id"))
+    shared = F.least(F.lit(SURELY_SHARED), F.ceil(F.col("n_shingles") * similarity))
+    ranked = values.join(lengths, "value").withColumn("rank", F.row_number().over(by_length)).withColumn("shared", shared)
+    small = math.ceil((VALUE_GROUPS + 1) / similarity ** 2)
+    single = ranked.filter((F.col("n_shingles") <= small) & (F.col("rank") >= F.col("shared"))).select("value", "doc_id")
+    kept = ranked.filter(F.col("rank") >= F.col("shared") - VALUE_GROUPS).filter(F.col("shared") > VALUE_GROUPS).groupBy("doc_id").agg(
+        F.collect_list("value").alias("kept"))
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("kept")
+            owner = np.repeat(batch.column("doc_id").to_numpy(), lists.value_lengths().to_numpy())
+            value = lists.flatten().to_numpy().view(np.uint64)
+            group = value % np.uint64(VALUE_GROUPS)
+            order = np.lexsort((value, group, owner))
+            owner, value, group = owner[order], value[order], group[order]
+            for step in range(1, len(value)):
+                same = (owner[step:] == owner[:-step]) & (group[step:] == group[:-step])
+                if not same.any():
+                    break
+                pairs = mix(mix(value[:-step][same]) + value[step:][same])
+                yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(owner[step:][same])], ["value", "doc_id"])
+
+    return single.unionByName(kept.mapInArrow(pair, "value long, doc_id long"))
 
 
 def estimated(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
