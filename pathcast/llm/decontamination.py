@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pathcast.llm.text import WordHashes, rows, shingle_hashes
+from pathcast.llm.text import WordHashes, shingle_hashes, sliced_rows
 from pathcast.operators.relational import bounded_broadcast
 
 SPAN = 10
@@ -53,7 +53,7 @@ def _windows(table: DataFrame, key: str, spans: list[int] | None, wanted: np.nda
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_hashes = WordHashes()
-        for batch in rows(batches):
+        for batch in sliced_rows(batches):
             out = []
             for row_key, text in batch:
                 words = (text or b"").translate(WORD_BYTES).split()

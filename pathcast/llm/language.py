@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pathcast.llm.text import slices
+
 # Bytes read in one go; a longer text is several segments.
 SEGMENT = 128
 
@@ -198,7 +200,7 @@ def identify_languages(docs: DataFrame, model: ByteLanguageModel | None) -> Data
         return names, scores
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             names, scores = label(batch.column(0).field("text").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                              ["document", "lang_pred", "score"])

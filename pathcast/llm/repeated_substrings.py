@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathcast.llm.prefix_hashes import PrefixHashes, sort_suffixes
-from pathcast.llm.text import WordHashes, mix, rows
+from pathcast.llm.text import WordHashes, mix, sliced_rows, slices
 
 # Bytes of a long text that are searched for anchors at a time, and the bits that hold a place in them.
 PIECE = 1 << 20
@@ -79,7 +79,7 @@ def _stretch_table(docs: DataFrame, length: int) -> DataFrame:
     names = ["doc_id", "anchor", "digest", "start", "windows", "lead"]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows(batches):
+        for batch in sliced_rows(batches):
             found = [(np.full(len(part[0]), doc_id), *part)
                      for doc_id, text in batch for part in stretches(text or b"", length)]
             if found:
@@ -143,7 +143,7 @@ def _sorted_spans(stretch_texts: DataFrame, length: int, step: int) -> DataFrame
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, kinds)], schema=kinds)
 
         slab, size = [], 0
-        for batch in rows(batches):
+        for batch in sliced_rows(batches):
             for row in batch:
                 if size > SORTED_BYTES and row[:2] != slab[-1][:2]:
                     yield out(slab)
@@ -192,7 +192,7 @@ def word_codes(docs: DataFrame) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in slices(batches):
             codes = [hashes.of([word.strip(MARKS) or word for word in WORD.findall(text or b"")]).tobytes()
                      for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes, pa.binary())], ["doc_id", "text"])
@@ -240,7 +240,7 @@ def cut_repeats(docs: DataFrame, length: int = 400, whole_characters: bool = Fal
         return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), runs
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = batch.column(0).field("text").cast(pa.binary()).to_pylist()
             cuts = [cut(text or b"", spans or []) for text, spans in zip(texts, batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays(

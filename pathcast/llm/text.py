@@ -53,11 +53,16 @@ def shingle_set(hashes: WordHashes, text: bytes | None, size: int) -> np.ndarray
     return np.unique(shingle_hashes(hashes.of((text or b"").lower().split()), size))
 
 
-def sliced_rows(batches: Iterator[pa.RecordBatch], size: int = 500) -> Iterator[list[tuple]]:
-    """The rows of Arrow batches as tuples, at most ``size`` at a time."""
+def slices(batches: Iterator[pa.RecordBatch], size: int = 500) -> Iterator[pa.RecordBatch]:
+    """Arrow batches in parts of at most ``size`` rows, so that little is held as Python objects at once."""
     for batch in batches:
         for start in range(0, batch.num_rows, size):
-            yield list(zip(*(column.slice(start, size).to_pylist() for column in batch.columns)))
+            yield batch.slice(start, size)
+
+
+def sliced_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """The rows of Arrow batches as tuples, slice by slice."""
+    return rows(slices(batches))
 
 
 def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
