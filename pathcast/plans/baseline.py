@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from pathcast.functions.values import clean_sum, null_sum, ratio_or_null, safe_divide
 from pathcast.operators.relational import bounded_broadcast, null_safe_join, salted_join, tagged_union
+from pathcast.plans.workbooks import ModelSettings
 
-RESIDENTIAL_STOCK = "Residential Households"
-EXCLUDED_DEMAND = "Residential Lighting"
-SHARE_TOLERANCE = 1e-6
+RESIDENTIAL_STOCK = ModelSettings.stock_name
+EXCLUDED_DEMAND = ModelSettings.excluded_demand
+SHARE_TOLERANCE = ModelSettings.share_tolerance
 
 # Keys of the four baseline input tables, as checked for repeats.
 BASELINE_KEYS = {
@@ -172,23 +173,27 @@ def zone_service_need_share(need: DataFrame) -> DataFrame:
                          ratio_or_null(F.col("zone_need"), F.col("__total")).alias("share"))
 
 
-def baseline_failures(inputs, tolerance: float = SHARE_TOLERANCE) -> DataFrame:
-    """Per loaded workbook, the first failed baseline check (shares before unique keys)."""
-    shares = check_shares_sum(inputs["fuel_mix_series"], tolerance).select("workbook_id").distinct() \
-        .withColumn("rank", F.lit(1))
-    keys = check_unique_keys(inputs).select("workbook_id").distinct().withColumn("rank", F.lit(2))
-    failed = shares.unionByName(keys).groupBy("workbook_id").agg(F.min("rank").alias("rank"))
-    return failed.select(
+def failures_by_year(inputs, tolerance: float = SHARE_TOLERANCE) -> DataFrame:
+    """``(workbook_id, year, rank)`` of every failed baseline check (shares before unique keys)."""
+    shares = check_shares_sum(inputs["fuel_mix_series"], tolerance).select("workbook_id", "year", F.lit(1).alias("rank"))
+    keys = check_unique_keys(inputs).select("workbook_id", "year", F.lit(2).alias("rank"))
+    return shares.unionByName(keys).distinct()
+
+
+def first_failures(failures: DataFrame) -> DataFrame:
+    """``(workbook_id, status)``: the first check that failed in any year."""
+    return failures.groupBy("workbook_id").agg(F.min("rank").alias("rank")).select(
         "workbook_id",
         F.when(F.col("rank") == 1, "check_shares_sum").otherwise("check_unique_keys").alias("status"))
 
 
-def computed_workbooks(inputs, tolerance: float = SHARE_TOLERANCE) -> DataFrame:
-    """Loaded workbooks that pass the baseline checks."""
-    return inputs.loaded_workbooks.join(baseline_failures(inputs, tolerance), "workbook_id", "left_anti")
+def baseline_failures(inputs) -> DataFrame:
+    """Per loaded workbook, the first failed baseline check."""
+    return first_failures(failures_by_year(inputs, inputs.settings.share_tolerance))
 
 
 def baseline_consumption(inputs) -> DataFrame:
-    need = service_need(inputs["stock_series"], inputs["demand_scaling_series"])
-    allocation = fuel_allocation(need, inputs["fuel_mix_series"])
+    settings = inputs.settings
+    need = service_need(inputs["stock_series"], inputs["demand_scaling_series"], settings.stock_name)
+    allocation = fuel_allocation(need, inputs["fuel_mix_series"], settings.excluded_demand)
     return fuel_consumption(allocation, inputs["baseline_efficiency_series"])

@@ -87,16 +87,6 @@ def typed_series(long_rows: DataFrame, name: str) -> DataFrame:
         "year", F.col("value").alias(spec.value_column), "salts")
 
 
-def tech_characteristics(load: WorkbookLoad) -> DataFrame:
-    sheet, text, numbers = TECH_CHARACTERISTICS
-    return load.static_table(sheet, text, numbers)
-
-
-def stock_turnover(load: WorkbookLoad) -> DataFrame:
-    sheet, text, numbers = STOCK_TURNOVER
-    return load.static_table(sheet, text, numbers)
-
-
 class ModelInputs:
     """The typed tables one model run reads, for every loaded workbook.
 
@@ -112,12 +102,16 @@ class ModelInputs:
         self.settings = settings
 
     @classmethod
-    def from_load(cls, load: WorkbookLoad) -> "ModelInputs":
-        """Every typed series from one stored identifier spec of the loaded workbooks' annual entries."""
+    def from_load(cls, load: WorkbookLoad, loaded: DataFrame | None = None) -> "ModelInputs":
+        """Every typed series from one stored identifier spec of the annual entries of ``loaded`` workbooks.
+
+        These are the load's own unless named.
+        """
+        loaded = load.loaded_workbooks if loaded is None else load.stored(loaded)
         headers = identifier_headers()
         names = [spec.table_name for spec in SERIES.values()]
         entries = load.valid_entries.filter(F.col("table_name").isin(*names)).join(
-            load.loaded_workbooks, "workbook_id", "left_semi")
+            loaded, "workbook_id", "left_semi")
         spec = load.stored(load.identifier_spec(headers, entries))
         tables = {}
         for name, series_spec in SERIES.items():
@@ -127,9 +121,9 @@ class ModelInputs:
                 entry_spec = entry_spec.withColumn(
                     "year_cols", F.filter("year_cols", lambda c: settings.in_horizon(c["year"])))
             tables[name] = typed_series(load.long_from_spec(entry_spec, headers, series_spec.table_name), name)
-        tables["tech_characteristics"] = tech_characteristics(load)
-        tables["stock_turnover"] = stock_turnover(load)
-        return cls(tables, load.loaded_workbooks, load.settings)
+        for name, (sheet, text, numbers) in {"tech_characteristics": TECH_CHARACTERISTICS, "stock_turnover": STOCK_TURNOVER}.items():
+            tables[name] = load.static_table(sheet, text, numbers, loaded_only=False).join(loaded, "workbook_id", "left_semi")
+        return cls(tables, loaded, load.settings)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]

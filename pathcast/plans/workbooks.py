@@ -62,13 +62,16 @@ KEY_YEAR_TABLES = (
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Years and bounds of a model run; defaults are those of the planning model."""
+    """Years, bounds and names of a model run; defaults are those of the planning model."""
 
     horizon_start: int = 2025
     horizon_end: int = 2030
     base_year: int = 2025
     year_min: int = 1900
     year_max: int = 2100
+    stock_name: str = "Residential Households"
+    excluded_demand: str = "Residential Lighting"
+    share_tolerance: float = 1e-6
 
     def __post_init__(self):
         if not self.horizon_start <= self.base_year <= self.horizon_end:
@@ -122,6 +125,13 @@ class WorkbookLoad:
         self.source = cells
         self.settings = settings
 
+    def with_settings(self, settings: ModelSettings) -> "WorkbookLoad":
+        """The same load under another horizon; facts about sheets are shared."""
+        other = WorkbookLoad(self.source, settings)
+        for fact in ("pieces", "header_cells", "manifest_tables", "annual_entries"):
+            setattr(other, fact, getattr(self, fact))
+        return other
+
     def stored(self, df: DataFrame) -> DataFrame:
         """Store a small table of facts (reliable checkpoint in the shared folder)."""
         return df.checkpoint(eager=True)

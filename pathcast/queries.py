@@ -4,7 +4,8 @@ Each public function takes ``(spark, folder)``, where ``folder`` holds
 ``sheet_cells``, ``workbook_uploads``, ``adoption_scenarios`` and
 ``emission_factors`` as Parquet, and returns a DataFrame. Queries that store
 results (the jobs) write under the session's shared folder
-(``spark.checkpoint.dir``) and return what they stored.
+(``spark.checkpoint.dir``) and return what they stored. Queries that depend on the model's years or names
+take ``settings`` as well.
 """
 
 from __future__ import annotations
@@ -18,10 +19,13 @@ from pyspark.sql import functions as F
 
 from pathcast.functions.values import clean_sum
 from pathcast.plans import baseline as B
+from pathcast.plans import comparisons as C
 from pathcast.plans import jobs as J
 from pathcast.plans import profile as P
+from pathcast.plans import publish
 from pathcast.plans import reports as R
 from pathcast.plans import scenario as S
+from pathcast.plans import technologies
 from pathcast.plans import uploads as U
 from pathcast.plans.series import ModelInputs
 from pathcast.plans.workbooks import ModelSettings, WorkbookLoad
@@ -66,11 +70,11 @@ class Planning:
     # baseline
     @cached_property
     def need(self) -> DataFrame:
-        return B.service_need(self.inputs["stock_series"], self.inputs["demand_scaling_series"])
+        return B.service_need(self.inputs["stock_series"], self.inputs["demand_scaling_series"], self.settings.stock_name)
 
     @cached_property
     def allocation(self) -> DataFrame:
-        return B.fuel_allocation(self.need, self.inputs["fuel_mix_series"])
+        return B.fuel_allocation(self.need, self.inputs["fuel_mix_series"], self.settings.excluded_demand)
 
     @cached_property
     def consumption(self) -> DataFrame:
@@ -145,29 +149,29 @@ def dedupe_cells(spark, folder):
     return T.dedupe_cells(T.read_cells(spark, folder))
 
 
-def sheet_cell_profile(spark, folder):
+def sheet_cell_profile(spark, folder, settings=ModelSettings()):
     """Per workbook and sheet: text, number and blank cell counts, distinct rows, extent."""
-    return P.sheet_cell_profile(Planning(spark, folder).load)
+    return P.sheet_cell_profile(Planning(spark, folder, settings).load)
 
 
-def header_inventory(spark, folder):
+def header_inventory(spark, folder, settings=ModelSettings()):
     """Which header texts appear at which column of which table, counted over workbooks."""
-    return P.header_inventory(Planning(spark, folder).load)
+    return P.header_inventory(Planning(spark, folder, settings).load)
 
 
-def manifest_scan(spark, folder):
+def manifest_scan(spark, folder, settings=ModelSettings()):
     """Typed rows of every workbook's Input_Params manifest."""
-    return Planning(spark, folder).load.manifest
+    return Planning(spark, folder, settings).load.manifest
 
 
-def manifest_load(spark, folder):
+def manifest_load(spark, folder, settings=ModelSettings()):
     """Per workbook, the sheets that load as annual or static tables and their table names."""
-    return Planning(spark, folder).load.manifest_tables.drop("manifest_row")
+    return Planning(spark, folder, settings).load.manifest_tables.drop("manifest_row")
 
 
-def manifest_sheet_mismatch(spark, folder):
+def manifest_sheet_mismatch(spark, folder, settings=ModelSettings()):
     """Manifest rows naming missing sheets, and sheets no manifest row names."""
-    load = Planning(spark, folder).load
+    load = Planning(spark, folder, settings).load
     sheets = load.extent.join(load.manifest_workbooks, "workbook_id", "left_semi").select("workbook_id", "sheet")
     annual = load.manifest_tables.filter(F.col("kind") == "annual").select("workbook_id", "sheet")
     listed_not_found = annual.filter(F.col("sheet").isNotNull()).join(sheets, ["workbook_id", "sheet"], "left_anti") \
@@ -180,44 +184,44 @@ def manifest_sheet_mismatch(spark, folder):
             .dropDuplicates(["workbook_id", "sheet", "issue"]))
 
 
-def check_year_start(spark, folder):
+def check_year_start(spark, folder, settings=ModelSettings()):
     """Annual sheets whose year-start column lies past their last column."""
-    return Planning(spark, folder).load.check_year_start()
+    return Planning(spark, folder, settings).load.check_year_start()
 
 
-def check_year_headers(spark, folder):
+def check_year_headers(spark, folder, settings=ModelSettings()):
     """Year-column headers that are not numbers."""
-    return Planning(spark, folder).load.check_year_headers()
+    return Planning(spark, folder, settings).load.check_year_headers()
 
 
-def check_year_bounds(spark, folder):
+def check_year_bounds(spark, folder, settings=ModelSettings()):
     """Year headers outside the allowed year bounds."""
-    return Planning(spark, folder).load.check_year_bounds()
+    return Planning(spark, folder, settings).load.check_year_bounds()
 
 
-def mixed_year_cells(spark, folder):
+def mixed_year_cells(spark, folder, settings=ModelSettings()):
     """Text cells inside year columns, which stop a sheet from reshaping."""
-    return Planning(spark, folder).load.mixed_year_cells()
+    return Planning(spark, folder, settings).load.mixed_year_cells()
 
 
-def check_required_tables(spark, folder):
+def check_required_tables(spark, folder, settings=ModelSettings()):
     """Required tables a workbook's manifest does not provide."""
-    return Planning(spark, folder).load.check_required_tables()
+    return Planning(spark, folder, settings).load.check_required_tables()
 
 
-def check_year_coverage(spark, folder):
+def check_year_coverage(spark, folder, settings=ModelSettings()):
     """Horizon years missing from the key annual tables of a workbook."""
-    return Planning(spark, folder).load.check_year_coverage()
+    return Planning(spark, folder, settings).load.check_year_coverage()
 
 
-def unpivot_years(spark, folder):
+def unpivot_years(spark, folder, settings=ModelSettings()):
     """Every valid annual sheet as long rows of (row, year, value), blanks included."""
-    return Planning(spark, folder).load.unpivot_years()
+    return Planning(spark, folder, settings).load.unpivot_years()
 
 
-def load_validation_report(spark, folder):
+def load_validation_report(spark, folder, settings=ModelSettings()):
     """Load status per workbook; the cells of failing workbooks are stored in quarantine with their status."""
-    p = Planning(spark, folder)
+    p = Planning(spark, folder, settings)
     layout = p.layout("load_validation_report")
     status = p.load.load_status
     J.write_table(status, layout.path("load_status"))
@@ -228,20 +232,20 @@ def load_validation_report(spark, folder):
     return stored
 
 
-def profile_tables(spark, folder):
+def profile_tables(spark, folder, settings=ModelSettings()):
     """Row and column counts of every loaded table, ordered by workbook and table name."""
-    return Planning(spark, folder).load.profile_tables()
+    return Planning(spark, folder, settings).load.profile_tables()
 
 
-def profile_year_span(spark, folder):
+def profile_year_span(spark, folder, settings=ModelSettings()):
     """Earliest and latest year of each annual table, before the horizon filter."""
-    return Planning(spark, folder).load.profile_year_span()
+    return Planning(spark, folder, settings).load.profile_year_span()
 
 
 # ------------------------------------------------------------------ typed inputs
 def _series(name):
-    def query(spark, folder):
-        return Planning(spark, folder).inputs[name].drop("salts")
+    def query(spark, folder, settings=ModelSettings()):
+        return Planning(spark, folder, settings).inputs[name].drop("salts")
     query.__name__ = name
     query.__doc__ = f"Typed ``{name}`` rows of loaded workbooks."
     return query
@@ -257,92 +261,92 @@ tech_characteristics = _series("tech_characteristics")
 stock_turnover = _series("stock_turnover")
 
 
-def approx_value_quantiles(spark, folder):
+def approx_value_quantiles(spark, folder, settings=ModelSettings()):
     """Approximate deciles of annual input values per table and year, with exact counts."""
-    load = Planning(spark, folder).load
+    load = Planning(spark, folder, settings).load
     return P.approx_value_quantiles(load.unpivot_years(load.valid_entries.join(
         load.loaded_workbooks, "workbook_id", "left_semi")))
 
 
-def series_year_over_year_change(spark, folder):
+def series_year_over_year_change(spark, folder, settings=ModelSettings()):
     """Year-over-year change of every stock series; series with repeated years are left out."""
-    load = Planning(spark, folder).load
+    load = Planning(spark, folder, settings).load
     stock = load.annual_series("Stock", {"stock_name": "Stock", "climate_zone": "Climate Zone"}, "stock_value",
                                horizon_only=False)
     return P.series_year_over_year_change(stock)
 
 
 # ---------------------------------------------------------------------- baseline
-def service_need(spark, folder):
+def service_need(spark, folder, settings=ModelSettings()):
     """Residential service need per zone, year and demand: stock times demand scaler."""
-    return Planning(spark, folder).need.drop("salts")
+    return Planning(spark, folder, settings).need.drop("salts")
 
 
-def fuel_allocation(spark, folder):
+def fuel_allocation(spark, folder, settings=ModelSettings()):
     """Service need split across fuels by the fuel mix, lighting demand left out."""
-    return Planning(spark, folder).allocation.drop("salts")
+    return Planning(spark, folder, settings).allocation.drop("salts")
 
 
-def fuel_consumption(spark, folder):
+def fuel_consumption(spark, folder, settings=ModelSettings()):
     """Baseline fuel input per zone, year, service and fuel, summed over demands."""
-    return Planning(spark, folder).consumption
+    return Planning(spark, folder, settings).consumption
 
 
-def annual_emissions(spark, folder):
+def annual_emissions(spark, folder, settings=ModelSettings()):
     """Baseline emissions per workbook and year; fuels without a factor add nothing."""
-    p = Planning(spark, folder)
+    p = Planning(spark, folder, settings)
     return B.annual_emissions(p.consumption, p.factors)
 
 
-def emissions_by_zone_fuel(spark, folder):
+def emissions_by_zone_fuel(spark, folder, settings=ModelSettings()):
     """Emissions per consumption row, keeping fuels without a factor visible."""
-    p = Planning(spark, folder)
+    p = Planning(spark, folder, settings)
     return B.emissions_by_zone_fuel(p.consumption, p.factors)
 
 
-def missing_emission_factor_fuels(spark, folder):
+def missing_emission_factor_fuels(spark, folder, settings=ModelSettings()):
     """Fuels consumed in the baseline that have no emission factor."""
-    p = Planning(spark, folder)
+    p = Planning(spark, folder, settings)
     return B.missing_emission_factor_fuels(p.consumption, p.factors)
 
 
-def unmatched_join_rows(spark, folder):
+def unmatched_join_rows(spark, folder, settings=ModelSettings()):
     """Rows each baseline inner join drops, per workbook and join step."""
-    i = Planning(spark, folder).inputs
+    i = Planning(spark, folder, settings).inputs
     return B.unmatched_join_rows(i["stock_series"], i["demand_scaling_series"], i["fuel_mix_series"],
                                  i["baseline_efficiency_series"])
 
 
-def zone_service_need_share(spark, folder):
+def zone_service_need_share(spark, folder, settings=ModelSettings()):
     """Each zone's share of a workbook's service need per year and service."""
-    return B.zone_service_need_share(Planning(spark, folder).need)
+    return B.zone_service_need_share(Planning(spark, folder, settings).need)
 
 
-def check_shares_sum(spark, folder):
+def check_shares_sum(spark, folder, settings=ModelSettings()):
     """Service-years whose fuel shares do not sum to one."""
-    return B.check_shares_sum(Planning(spark, folder).inputs["fuel_mix_series"])
+    return B.check_shares_sum(Planning(spark, folder, settings).inputs["fuel_mix_series"])
 
 
-def check_unique_keys(spark, folder):
+def check_unique_keys(spark, folder, settings=ModelSettings()):
     """Repeated keys in the four baseline input tables."""
-    return B.check_unique_keys(Planning(spark, folder).inputs)
+    return B.check_unique_keys(Planning(spark, folder, settings).inputs)
 
 
-def baseline_forecast(spark, folder):
+def baseline_forecast(spark, folder, settings=ModelSettings()):
     """Check, compute and store the baseline of every loaded workbook; returns stored annual emissions."""
-    p = Planning(spark, folder)
+    p = Planning(spark, folder, settings)
     return J.forecast_baseline(spark, p.inputs, p.factors, p.layout("baseline_forecast"))
 
 
-def emissions_change_vs_base_year(spark, folder):
+def emissions_change_vs_base_year(spark, folder, settings=ModelSettings()):
     """Each computed workbook's emissions against its base-year emissions."""
-    p = Planning(spark, folder)
+    p = Planning(spark, folder, settings)
     return B.emissions_change_vs_base_year(p.computed_emissions, p.settings.base_year)
 
 
-def statewide_consumption_by_fuel(spark, folder):
+def statewide_consumption_by_fuel(spark, folder, settings=ModelSettings()):
     """Fuel consumption by year and fuel over the current revision of every plan."""
-    p = Planning(spark, folder)
+    p = Planning(spark, folder, settings)
     wbs = p.current.select("workbook_id").distinct().join(p.computed, "workbook_id", "left_semi")
     rows = p.computed_consumption.join(wbs, "workbook_id", "left_semi")
     return rows.groupBy("year", "fuel_type").agg(
@@ -350,9 +354,9 @@ def statewide_consumption_by_fuel(spark, folder):
         F.countDistinct("workbook_id").alias("n_workbooks"))
 
 
-def consumption_wide_export(spark, folder):
+def consumption_wide_export(spark, folder, settings=ModelSettings()):
     """Consumption with one column per horizon year, stored as one export folder per workbook."""
-    p = Planning(spark, folder)
+    p = Planning(spark, folder, settings)
     key = ["workbook_id", "climate_zone", "service_demand", "fuel_type"]
     wide = p.computed_consumption.groupBy(*key).agg(*[
         F.first(F.when(F.col("year") == y, F.col("consumption_mmbtu")), ignorenulls=True).alias(str(y))
@@ -362,91 +366,121 @@ def consumption_wide_export(spark, folder):
     return J.read_stored(spark, layout.path("export"), wide).join(p.computed, "workbook_id", "left_semi")
 
 
-def utility_emissions_ranking(spark, folder):
+def utility_emissions_ranking(spark, folder, settings=ModelSettings()):
     """Top plans by final-horizon-year emissions among current revisions."""
-    p = Planning(spark, folder)
+    p = Planning(spark, folder, settings)
     return U.utility_emissions_ranking(p.current, p.computed_emissions, p.settings.horizon_end)
 
 
 # ---------------------------------------------------------------------- scenarios
-def starting_market_share(spark, folder):
+def starting_market_share(spark, folder, settings=ModelSettings()):
     """Each technology's base-year fuel share times its starting saturation."""
-    return Planning(spark, folder).start_share
+    return Planning(spark, folder, settings).start_share
 
 
-def adoption_ramp(spark, folder):
+def adoption_ramp(spark, folder, settings=ModelSettings()):
     """Saturation increase of every scenario row per horizon year, linear from the base year."""
-    p = Planning(spark, folder)
+    p = Planning(spark, folder, settings)
     return p.ramp
 
 
-def saturation_forecast(spark, folder):
+def saturation_forecast(spark, folder, settings=ModelSettings()):
     """Starting share plus ramp per scenario technology and year."""
-    p = Planning(spark, folder)
+    p = Planning(spark, folder, settings)
     return S.saturation_forecast(p.ramp, p.start_share, p.inputs.loaded_workbooks)
 
 
-def technology_energy(spark, folder):
+def technology_energy(spark, folder, settings=ModelSettings()):
     """Service need and fuel input served by each scenario technology per zone and year."""
-    p = Planning(spark, folder)
+    p = Planning(spark, folder, settings)
     return p.scenario_energy(p.ramp)
 
 
-def scenario_consumption(spark, folder):
+def scenario_consumption(spark, folder, settings=ModelSettings()):
     """Scenario technology fuel input per scenario, zone, year, service and fuel."""
-    p = Planning(spark, folder)
+    p = Planning(spark, folder, settings)
     return S.scenario_consumption(p.scenario_energy(p.ramp))
 
 
-def check_join_cardinality(spark, folder):
+def check_join_cardinality(spark, folder, settings=ModelSettings()):
     """Scenario technology-years that would match more than one efficiency row."""
-    return Planning(spark, folder).cardinality
+    return Planning(spark, folder, settings).cardinality
 
 
-def missing_tech_efficiency(spark, folder):
+def missing_tech_efficiency(spark, folder, settings=ModelSettings()):
     """Scenario technology-years without a technology efficiency (their fuel use counts as zero)."""
-    p = Planning(spark, folder)
+    p = Planning(spark, folder, settings)
     return S.missing_tech_efficiency(p.ramp, p.start_share, p.inputs["tech_efficiency_series"],
                                      p.inputs.loaded_workbooks)
 
 
-def unknown_scenario_technologies(spark, folder):
+def unknown_scenario_technologies(spark, folder, settings=ModelSettings()):
     """Scenario technologies unknown to their workbook, with a near match by case and spaces."""
-    p = Planning(spark, folder)
+    p = Planning(spark, folder, settings)
     return S.unknown_scenario_technologies(p.scenarios, p.inputs.loaded_workbooks,
                                            p.inputs["tech_characteristics"])
 
 
-def adoption_scenario_forecast(spark, folder):
+def adoption_scenario_forecast(spark, folder, settings=ModelSettings()):
     """Check and run every scenario against its workbook's stored baseline; returns stored consumption."""
-    p = Planning(spark, folder)
+    p = Planning(spark, folder, settings)
     layout = p.layout("adoption_scenario_forecast")
     J.forecast_baseline(spark, p.inputs, p.factors, layout)
     return J.forecast_scenarios(spark, p.inputs, p.scenarios, layout, p.settings)
 
 
-def scenario_emissions(spark, folder):
+def scenario_emissions(spark, folder, settings=ModelSettings()):
     """Emissions of each running scenario's technology fuel use per year."""
-    p = Planning(spark, folder)
+    p = Planning(spark, folder, settings)
     return S.scenario_emissions(p.forecast_consumption, p.factors)
 
 
-def scenario_emissions_change(spark, folder):
+def scenario_emissions_change(spark, folder, settings=ModelSettings()):
     """Each running scenario's yearly emissions against the baseline emissions of its workbook."""
-    p = Planning(spark, folder)
+    p = Planning(spark, folder, settings)
     return S.emissions_change(S.scenario_emissions(p.forecast_consumption, p.factors), p.computed_emissions)
 
 
+def adoption_headroom(spark, folder, settings=ModelSettings()):
+    """Each scenario's yearly increase against what equipment turnover and new households allow."""
+    p = Planning(spark, folder, settings)
+    return technologies.adoption_headroom(p.scenarios, p.inputs)
+
+
+def technology_mix_efficiency(spark, folder, settings=ModelSettings()):
+    """Baseline efficiency derived from the technology mix, beside the typed-in one."""
+    p = Planning(spark, folder, settings)
+    return technologies.technology_mix_efficiency(p.inputs, p.computed)
+
+
+# -------------------------------------------------------------------- comparisons
+def horizon_comparison(spark, folder, settings=ModelSettings(), runs=C.DEFAULT_RUNS):
+    """Emissions of the whole model under several (first year, last year, base year) runs.
+
+    The status of every run and workbook is stored beside it, under ``status``.
+    """
+    p = Planning(spark, folder, settings)
+    compared = C.HorizonComparison(p.load, p.scenarios, p.factors, runs)
+    J.write_table(compared.status(), p.layout("horizon_comparison").path("status"))
+    return compared.emissions()
+
+
+def emissions_change_drivers(spark, folder, settings=ModelSettings()):
+    """What households, need, fuel mix and efficiency add to each workbook's change in emissions."""
+    p = Planning(spark, folder, settings)
+    return C.emissions_change_drivers(p.inputs, p.factors, p.computed)
+
+
 # ------------------------------------------------------------------------ uploads
-def current_revision_upsert(spark, folder):
+def current_revision_upsert(spark, folder, settings=ModelSettings()):
     """Merge upload notifications into the stored current-plans table and return it."""
     from pathcast.streaming.plans import upsert_current_plans
-    p = Planning(spark, folder)
+    p = Planning(spark, folder, settings)
     return upsert_current_plans(spark, p.uploads, p.layout("current_revision_upsert").path("current_plans"))
 
 
-def plan_revision_history(spark, folder):
-    p = Planning(spark, folder)
+def plan_revision_history(spark, folder, settings=ModelSettings()):
+    p = Planning(spark, folder, settings)
     history = U.plan_revision_history(p.uploads)
     layout = p.layout("plan_revision_history")
     J.write_table(history, layout.path("history"))
@@ -458,40 +492,49 @@ def out_of_order_uploads(spark, folder):
     return U.out_of_order_uploads(T.read_uploads(spark, folder))
 
 
-def undecoded_uploads(spark, folder):
+def undecoded_uploads(spark, folder, settings=ModelSettings()):
     """Uploads whose workbook has no cells, flagged when current."""
-    p = Planning(spark, folder)
+    p = Planning(spark, folder, settings)
     return U.undecoded_uploads(p.uploads, p.cells)
 
 
-def revision_diff(spark, folder):
+def revision_diff(spark, folder, settings=ModelSettings()):
     """Stock values that changed between a plan's current and previous loaded revision."""
-    p = Planning(spark, folder)
+    p = Planning(spark, folder, settings)
     return U.revision_diff(U.plan_revision_history(p.uploads), p.inputs.loaded_workbooks, p.inputs["stock_series"])
 
 
-def workbook_catalog(spark, folder):
+def workbook_catalog(spark, folder, settings=ModelSettings()):
     """One row per workbook: plan, revision, size, load status and whether it is current."""
-    p = Planning(spark, folder)
+    p = Planning(spark, folder, settings)
     return U.workbook_catalog(p.uploads, P.sheet_totals(p.load), p.load.load_status)
 
 
+def publish_plan_results(spark, folder, settings=ModelSettings(), strict=False):
+    """Release each plan's baseline emissions from its best revision that passes every check."""
+    p = Planning(spark, folder, settings)
+    emissions = J.forecast_baseline(spark, p.inputs, p.factors, p.layout("publish_plan_results"))
+    released = publish.released_results(p.uploads, emissions).checkpoint()
+    held = publish.held_back(p.uploads, released, p.run_status, R.validation_messages(p.load, p.run_status)).checkpoint()
+    return publish.release(released, held, p.layout("publish_plan_results").path("plans"), strict)
+
+
 # ------------------------------------------------------------------- whole runs
-def validation_messages(spark, folder):
+def validation_messages(spark, folder, settings=ModelSettings()):
     """The error message for each workbook that fails a load check or the shares check."""
-    p = Planning(spark, folder)
+    p = Planning(spark, folder, settings)
     return R.validation_messages(p.load, p.run_status)
 
 
-def workbook_ingest(spark, folder):
+def workbook_ingest(spark, folder, settings=ModelSettings()):
     """Load, check and store every landed workbook; returns the stored long rows of loaded workbooks."""
-    p = Planning(spark, folder)
+    p = Planning(spark, folder, settings)
     return J.ingest_workbooks(spark, p.cells, p.layout("workbook_ingest"), p.settings)
 
 
-def planning_run(spark, folder):
+def planning_run(spark, folder, settings=ModelSettings()):
     """Ingest, baseline and scenarios for every landed workbook, each stage from the previous one's tables."""
-    p = Planning(spark, folder)
+    p = Planning(spark, folder, settings)
     layout = p.layout("planning_run")
     J.ingest_workbooks(spark, p.cells, layout, p.settings)
     inputs = J.stored_inputs(spark, layout, p.settings)
