@@ -205,11 +205,10 @@ class WorkbookLoad:
         A sheet's table name is its own name with white space as underscores, so both
         start alike up to the first underscore. This part of the filter reaches the scan.
         """
-        cells = self.data_cells.filter(~F.col("sheet").isin(MANIFEST_SHEET, *STATIC_SHEETS))
-        if table_name is not None:
-            cells = cells.filter(F.col("sheet").startswith(table_name.split("_")[0])
-                                 & (normalize_name(F.col("sheet")) == table_name))
-        return self._row_maps(cells)
+        if table_name is None:
+            return self._row_maps(self.data_cells.filter(~F.col("sheet").isin(MANIFEST_SHEET, *STATIC_SHEETS)))
+        return self._row_maps(self.data_cells.filter(
+            F.col("sheet").startswith(table_name.split("_")[0]) & (normalize_name(F.col("sheet")) == table_name)))
 
     # --------------------------------------------------------------- manifest
     @cached_property

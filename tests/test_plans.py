@@ -28,3 +28,11 @@ def test_cell_scan_prunes_columns_and_pushes_sheet_filter(spark, data_dir):
     plan = physical(cells.filter(F.col("sheet") == "Input_Params").select("workbook_id", "row_num"))
     assert "PushedFilters: [IsNotNull(sheet), EqualTo(sheet,Input_Params)]" in plan
     assert "ReadSchema: struct<workbook_id:bigint,sheet:string,row_num:int>" in plan
+
+
+@pytest.mark.parametrize("name, pushed", [("manifest_scan", ["EqualTo(sheet,Input_Params)"]),
+                                          ("stock_series", ["GreaterThan(row_num,1)", "StringStartsWith(sheet,Stock)"])])
+def test_queries_push_their_filters_to_the_cells(spark, data_dir, name, pushed):
+    plan = getattr(Q, name)(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().toString()
+    for condition in pushed:
+        assert condition in plan, (name, condition)
