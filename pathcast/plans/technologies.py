@@ -10,6 +10,12 @@ from pathcast.operators.relational import null_safe_join
 from pathcast.plans.series import ModelInputs
 
 
+def households_by_year(inputs: ModelInputs) -> DataFrame:
+    """``(workbook_id, year, households)`` over all zones."""
+    return inputs["stock_series"].filter(F.col("stock_name") == inputs.settings.stock_name).groupBy("workbook_id", "year").agg(
+        clean_sum(F.col("stock_value")).alias("households"))
+
+
 def adoption_headroom(scenarios: DataFrame, inputs: ModelInputs) -> DataFrame:
     """Each scenario row's yearly increase against what turnover and new households allow.
 
@@ -19,8 +25,7 @@ def adoption_headroom(scenarios: DataFrame, inputs: ModelInputs) -> DataFrame:
     A part that cannot be computed is null, and so is the headroom.
     """
     settings = inputs.settings
-    households = inputs["stock_series"].filter(F.col("stock_name") == settings.stock_name).groupBy("workbook_id", "year").agg(
-        clean_sum(F.col("stock_value")).alias("households"))
+    households = households_by_year(inputs)
     before = households.select("workbook_id", (F.col("year") + 1).alias("year"), F.col("households").alias("before"))
     growth = households.join(before, ["workbook_id", "year"]).select("workbook_id", "year", F.when(
         (F.col("households") != 0) & (F.col("before") != 0),

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pathcast.functions.values import clean_sum
 from pathcast.plans import baseline as B
 from pathcast.plans import comparisons as C
+from pathcast.plans import impact
 from pathcast.plans import jobs as J
 from pathcast.plans import profile as P
 from pathcast.plans import publish
@@ -453,6 +454,32 @@ def technology_mix_efficiency(spark, folder, settings=ModelSettings()):
     return technologies.technology_mix_efficiency(p.inputs, p.computed)
 
 
+def scenario_system_impact(spark, folder, settings=ModelSettings()):
+    """Fuel use and emissions of all households per year and fuel, without and with each running scenario.
+
+    Scenario technologies that do not count are stored beside it with the reason, under ``not_counted``.
+    """
+    p = Planning(spark, folder, settings)
+    running = p.running_scenarios.checkpoint()
+    matches = impact.scenario_matches(p.ramp.join(running, ["scenario_id", "workbook_id"], "left_semi"), p.start_share,
+                                      p.inputs["tech_efficiency_series"]).checkpoint()
+    not_counted = matches.filter("reason is not null").select("scenario_id", "workbook_id", "technology", "year", "reason")
+    J.write_table(not_counted.distinct(), p.layout("scenario_system_impact").path("not_counted"))
+    return impact.scenario_system_impact(running, matches, p.consumption, p.allocation, p.factors)
+
+
+def scenario_cost_impact(spark, folder, settings=ModelSettings()):
+    """What the equipment that each running scenario adds costs per year, by technology and unit."""
+    p = Planning(spark, folder, settings)
+    return impact.scenario_cost_impact(p.scenarios, p.running_scenarios, p.inputs)
+
+
+def abatement_unit_cost(spark, folder, settings=ModelSettings()):
+    """Unit cost of each technology per emissions that it could avoid."""
+    p = Planning(spark, folder, settings)
+    return impact.abatement_unit_cost(p.inputs, p.computed, p.allocation, B.emissions_by_zone_fuel(p.consumption, p.factors), p.factors)
+
+
 # -------------------------------------------------------------------- comparisons
 def horizon_comparison(spark, folder, settings=ModelSettings(), runs=C.DEFAULT_RUNS):
     """Emissions of the whole model under several (first year, last year, base year) runs.
