@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pathcast.plans.uploads import PLAN, current_revisions, distinct_uploads, rank_struct
@@ -75,3 +75,34 @@ def latest_release(spark: SparkSession, path: str, table: str = "results") -> Da
     """``results`` or ``held_back`` of the last complete release."""
     name = spark.read.parquet(f"{path}/releases").orderBy(F.desc("released_at"), "name").first()["name"]
     return spark.read.parquet(f"{path}/{name}/{table}")
+
+
+def forecast_history(uploads: DataFrame, emissions: DataFrame) -> DataFrame:
+    """Released emissions of all plans together, as they stood at the end of each month (UTC) with uploads.
+
+    A month knows the uploads received before its end, so a late upload counts from
+    its receipt, and later ones never change an earlier month. ``revision_change`` is
+    what plans changed by that had a finite value for the year in the month before too.
+    Only the months themselves are read by the driver; a plan has one row per month.
+    """
+    received = F.to_utc_timestamp("received_at", F.current_timezone())
+    uploads = distinct_uploads(uploads).withColumn("month", F.trunc(received, "month"))
+    found = [row["month"] for row in uploads.select("month").distinct().orderBy("month").collect()]
+    months = F.array(*(F.lit(month) for month in found)).cast("array<date>")
+
+    passed = uploads.join(emissions.select("workbook_id").distinct(), "workbook_id", "left_semi")
+    in_order = Window.partitionBy(*PLAN).orderBy("n")
+    best = passed.groupBy(*PLAN, F.array_position(months, F.col("month")).alias("n")).agg(F.max(rank_struct()).alias("rank"))
+    standing = best.select(
+        *PLAN, "n", F.max("rank").over(in_order)["workbook_id"].alias("workbook_id"),
+        F.coalesce(F.lead("n").over(in_order) - 1, F.lit(len(found)).cast("long")).alias("last"))
+
+    value = F.col("emissions")
+    finite = emissions.filter(value.isNotNull() & ~F.isnan(value) & (F.abs(value) < float("inf")))
+    rows = standing.select(*PLAN, "workbook_id", F.explode(F.sequence("n", "last")).alias("n")).join(finite, "workbook_id")
+    of_year = Window.partitionBy(*PLAN, "year").orderBy("n")
+    change = F.when(F.lag("n").over(of_year) == F.col("n") - 1, value - F.lag("emissions").over(of_year))
+    return rows.withColumn("change", change).groupBy("n", "year").agg(
+        F.sum("emissions").alias("emissions"), F.count("*").alias("n_plans"),
+        F.coalesce(F.sum("change"), F.lit(0.0)).alias("revision_change")).select(
+        F.get(months, (F.col("n") - 1).cast("int")).alias("month"), "year", "emissions", "n_plans", "revision_change")

@@ -546,6 +546,12 @@ def publish_plan_results(spark, folder, settings=ModelSettings(), strict=False):
     return publish.release(released, held, p.layout("publish_plan_results").path("plans"), strict)
 
 
+def statewide_forecast_history(spark, folder, settings=ModelSettings()):
+    """How the emissions forecast of all plans together moved from month to month."""
+    p = Planning(spark, folder, settings)
+    return publish.forecast_history(p.uploads, p.computed_emissions.checkpoint())
+
+
 # ------------------------------------------------------------------- whole runs
 def validation_messages(spark, folder, settings=ModelSettings()):
     """The error message for each workbook that fails a load check or the shares check."""
