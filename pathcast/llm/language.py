@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathcast.llm.text import slices
+from pathcast.operators.relational import bounded_broadcast
 
 # Bytes read in one go; a longer text is several segments.
 SEGMENT = 128
@@ -143,13 +144,16 @@ def train_language_model(labelled: DataFrame) -> ByteLanguageModel | None:
     """A model of the languages in ``labelled`` (columns ``text`` and ``lang``); None if it has no usable row.
 
     It learns from a stretch of at most ``SAMPLE_CHARACTERS`` characters, at a
-    random place, of at most ``SAMPLE_DOCUMENTS`` documents per language.
+    random place, of at most ``SAMPLE_DOCUMENTS`` different texts per language.
     """
-    draw = F.xxhash64("text")
+    usable = labelled.filter("lang is not null and length(text) > 0").withColumn("draw", F.xxhash64("text"))
     latest = F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARACTERS + 2)
-    sample = (labelled.filter("lang is not null and length(text) > 0")
-              .select("lang", draw.alias("draw"), F.substring(
-                  "text", (1 + F.pmod(draw, latest)).cast("int"), F.lit(SAMPLE_CHARACTERS)).alias("text"))
+    stretch = F.substring("text", (1 + F.pmod("draw", latest)).cast("int"), F.lit(SAMPLE_CHARACTERS))
+    # Only texts with a low draw are ranked: somewhat more than are needed, however many there are.
+    texts = usable.groupBy("lang").agg(F.approx_count_distinct("draw", 0.02).alias("texts")).checkpoint()
+    low = F.col("draw") / 2.0 ** 64 + 0.5 < 1.5 * SAMPLE_DOCUMENTS / F.col("texts")
+    sample = (usable.join(bounded_broadcast(texts), "lang").filter(low)
+              .groupBy("lang", "draw").agg(F.min(stretch).alias("text"))
               .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")))
               .filter(F.col("place") <= SAMPLE_DOCUMENTS).orderBy("lang", "place").toPandas())
     if sample.empty:

@@ -3,6 +3,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
+from pathcast.llm import language
 from pathcast.llm.language import ByteLanguageModel, _softmax, identify_languages, train_language_model
 
 
@@ -25,6 +26,18 @@ def test_nothing_to_learn_from(spark):
     assert [r.lang_pred for r in identify_languages(empty, None).collect()] == ["und", "und"]
 
 
+def test_copies_do_not_crowd_out_other_texts(spark, monkeypatch):
+    """Made-up texts, one of them repeated very often; the sample has different texts only."""
+    seen = []
+    monkeypatch.setattr(ByteLanguageModel, "fit", lambda model, segments, labels: seen.append((segments, labels)) or model)
+    monkeypatch.setattr(language, "SAMPLE_DOCUMENTS", 50)
+    copies = spark.range(20_000).selectExpr("'the same' as text", "'en' as lang")
+    others = spark.range(2000).selectExpr("concat('text ', id) as text", "if(id % 2 = 0, 'en', 'de') as lang")
+    assert train_language_model(copies.unionByName(others)).languages == ["de", "en"]
+    [(segments, labels)] = seen
+    assert np.bincount(labels).tolist() == [50, 50] and len(np.unique(segments, axis=0)) == 100
+
+
 def test_gradients_match_differences():
     draw = np.random.default_rng(1)
     model = ByteLanguageModel(["a", "b"], units=3)
