@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -49,13 +50,29 @@ NEARLY_ALL = 0.9
 # Votes that a page shares out among its containers.
 VOTES = 1000
 
+# Containers in a path; text nested deeper counts for the last of them.
+DEEPEST = 64
+
+
+class _Open(NamedTuple):
+    """An element that is not closed yet."""
+
+    tag: str
+    skipped: bool
+    path: str
+    depth: int  # containers in the path; DEEPEST if it goes no deeper
+
+
+OUTSIDE = _Open("", False, "", 0)
+
 
 class _Blocks(HTMLParser):
     """Collects ``[path, text, characters in links]`` of each block of a page, in page order."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []
+        self.open: list[_Open] = []
+        self.counts: Counter = Counter()
         self.blocks: list[tuple[str, str, int]] = []
         self.parts: list[str] = []
         self.linked = 0
@@ -63,15 +80,18 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            path = []
-            for tag, name, _ in self.open:
-                if tag in CONTAINERS:
-                    path.append(name)
-                    if tag in ARTICLE:
-                        break
-            self.blocks.append((">".join(path), text, self.linked))
+            self.blocks.append((self.innermost().path, text, self.linked))
         self.parts, self.linked = [], 0
 
+    def innermost(self) -> _Open:
+        return self.open[-1] if self.open else OUTSIDE
+
+    def leave(self) -> _Open:
+        """Take the innermost element off the open ones."""
+        left = self.open.pop()
+        self.counts[left.tag] -= 1
+        return left
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
             if tag == "hr":
@@ -81,42 +101,46 @@ class _Blocks(HTMLParser):
             return
         if tag in TEXT_BLOCKS or tag in CONTAINERS:
             self.end_block()
-            if any(entry[0] == "p" for entry in self.open):
-                self.close("p")
-            if tag == "li" and self.open and self.open[-1][0] == "li":
-                self.open.pop()
+            self.handle_endtag("p")
+            if tag == "li" and self.innermost().tag == "li":
+                self.leave()
         given = dict(attrs)
         names = {name.rstrip("-_0123456789") for name in f"{given.get('class') or ''} {given.get('id') or ''}".lower().split()}
-        within = self.open[-1][2] if self.open else False
-        skipped = within or tag in SKIPPED or (
+        around = self.innermost()
+        skipped = around.skipped or tag in SKIPPED or (
             tag not in ARTICLE | PAGE and not SKIPPED_NAMES.isdisjoint(names)) or (
-            tag == "header" and not any(entry[0] in ARTICLE for entry in self.open))
-        if skipped and not within:
+            tag == "header" and not any(self.counts[name] for name in ARTICLE))
+        if skipped and not around.skipped:
             self.end_block()
-        classes = ".".join(sorted((given.get("class") or "").split()))
-        self.open.append((tag, re.sub(r"\d+", "0", f"{tag}.{classes}" if classes else tag), skipped))
+        path, depth = around.path, around.depth
+        if tag in CONTAINERS and depth < DEEPEST:
+            classes = ".".join(sorted((given.get("class") or "").split()))
+            name = re.sub(r"\d+", "0", f"{tag}.{classes}" if classes else tag)
+            path, depth = f"{path}>{name}" if depth else name, DEEPEST if tag in ARTICLE else depth + 1
+        self.open.append(_Open(tag, skipped, path, depth))
+        self.counts[tag] += 1
 
-    def close(self, tag: str | None = None) -> None:
-        """Close the innermost open ``tag`` and all within it; without a tag, end the page."""
-        if tag is None:
-            super().close()
-            self.end_block()
+    def handle_endtag(self, tag: str) -> None:
+        """Close the innermost open ``tag``, if there is one, and all within it."""
+        if not self.counts[tag]:
             return
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                if tag in TEXT_BLOCKS or tag in CONTAINERS or self.open[i][2]:
+        for entry in reversed(self.open):
+            if entry.tag == tag:
+                if tag in TEXT_BLOCKS or tag in CONTAINERS or entry.skipped:
                     self.end_block()
-                del self.open[i:]
-                return
+                break
+        while self.leave().tag != tag:
+            pass
 
-    def handle_endtag(self, tag: str) -> None:
-        self.close(tag)
+    def close(self) -> None:
+        super().close()
+        self.end_block()
 
     def handle_data(self, data: str) -> None:
-        if self.open and self.open[-1][2]:
+        if self.innermost().skipped:
             return
         self.parts.append(data)
-        if any(entry[0] == "a" for entry in self.open):
+        if self.counts["a"]:
             self.linked += len(data)
 
 

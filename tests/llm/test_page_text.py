@@ -1,4 +1,4 @@
-from pathcast.llm.page_text import blocks, main_text
+from pathcast.llm.page_text import DEEPEST, blocks, main_text
 
 SCHEMA = "page_id long, url string, html string, text string"
 
@@ -52,5 +52,15 @@ def test_nested_sections_belong_to_the_article(spark):
     assert got == {i: "\n\n".join(part.strip() for part in parts) for i, (_, parts) in enumerate(pages.values())}
 
 
+def test_deeply_nested_pages():
+    """Made-up pages with very many open elements."""
+    count = 100_000
+    found = blocks("<div>word" * count)
+    assert len(found) == count and {text for _, text, _ in found} == {"word"}
+    assert len({path for path, _, _ in found}) == DEEPEST
+    assert [text for _, text, _ in blocks("<b>" * count + "a" + "</i>" * count + "<p>b</p>" + "</b>" * count + "c")] == ["a", "b", "c"]
+    assert [text for _, text, _ in blocks("<article>" + "<a>x<p>y" * count)] == ["x", *["yx"] * (count - 1), "y"]
+
+
 def test_empty_table(spark):
     assert main_text(spark.createDataFrame([], SCHEMA)).collect() == []
