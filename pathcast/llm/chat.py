@@ -28,15 +28,17 @@ def fold_events(events: DataFrame) -> DataFrame:
     ``events`` has ``conv_id``, ``seq`` (order within the conversation),
     ``message_id``, ``kind``, ``role`` and ``text``. A ``delta`` adds its text to the
     message; any other kind, such as ``edit`` or ``regenerate``, replaces all of it.
-    An event delivered twice counts once. Null texts are empty, and a message has
-    the role of its first event. Messages are folded apart from each other, so a
+    An event delivered twice counts once, and events with the same ``seq`` follow by
+    kind, then text. Null texts are empty, and a message has the role of its first
+    event. Other columns are ignored. Messages are folded apart from each other, so a
     long conversation is spread over many tasks until its turns are listed.
     """
     messages = events.groupBy("conv_id", "message_id").agg(
         F.array_sort(F.collect_set(F.struct("seq", "kind", F.coalesce("text", F.lit("")).alias("text")))).alias("log"),
         F.min(F.struct("seq", "role")).alias("first"))
-    text = F.aggregate("log", F.lit(""), lambda so_far, event: F.when(
-        event.kind == "delta", F.concat(so_far, event.text)).otherwise(event.text))
+    # the text starts with the last event that replaces it, so it is put together only once
+    start = F.array_max(F.transform("log", lambda event, i: F.when(event.kind == "delta", 0).otherwise(i))) + 1
+    text = F.array_join(F.transform(F.slice("log", start, F.size("log")), lambda event: event.text), "")
     return messages.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct(
         F.col("first.seq").alias("seq"), "message_id", F.coalesce("first.role", F.lit("")).alias("role"),
         text.alias("text")))).alias("turns"))

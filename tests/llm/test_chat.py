@@ -35,5 +35,15 @@ def test_round_trip(spark):
         assert got[conv_id] == (len(turns), sha("".join(f"{r}\n{t}\n" for r, t in turns)), len(loss), sha(loss))
 
 
+def test_long_streams_and_equal_places(spark):
+    """A made-up message of very many pieces, edited half-way, and events with the same place."""
+    count = 40_000
+    pieces = [(1, i, 1, "edit" if i == count // 2 else "delta", "assistant", f"{i} ") for i in range(count)]
+    same = [(2, 5, 1, "edit", "user", "b"), (2, 5, 1, "delta", "user", "z"), (2, 5, 1, "edit", "user", "a"), (2, 6, 1, "delta", "user", "!")]
+    log = spark.createDataFrame([(*event, "clash") for event in pieces + same], f"{SCHEMA}, turns string")
+    assert {r.conv_id: r.turns[0].text for r in fold_events(log).collect()} == {
+        1: "".join(f"{i} " for i in range(count // 2, count)), 2: "b!"}
+
+
 def test_empty_log(spark):
     assert conversation_digests(render(fold_events(spark.createDataFrame([], SCHEMA)))).collect() == []
