@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pathcast.functions.values import clean_sum, safe_divide
 from pathcast.operators.relational import bounded_broadcast, null_safe_join
 from pathcast.plans.series import ModelInputs
-from pathcast.plans.technologies import households_by_year
+from pathcast.plans.technologies import growth_by_year, households_by_year
 
 SERVICE_YEAR = ["workbook_id", "year", "service_demand"]
 
@@ -135,3 +135,49 @@ def abatement_unit_cost(inputs: ModelInputs, computed: DataFrame, allocation: Da
         "reduction", F.when(F.abs(difference) <= LEAST_REDUCTION, 0.0).otherwise(difference)).select(
         "workbook_id", "row_num", "technology", "service_demand", "fuel_type", "unit", "year", "unit_cost", "reduction",
         F.when(reduction > 0, safe_divide(F.col("unit_cost"), reduction)).alias("cost_per_reduction"))
+
+
+def replacement_potential(start_share: DataFrame, allocation: DataFrame, inputs: ModelInputs, factors: DataFrame) -> DataFrame:
+    """Shares and emissions of a service's technologies if all that is replaced or new gets the cleanest of them.
+
+    From year to year a technology keeps what does not wear out, by its shortest
+    lifetime, and makes room for new households. What all technologies of a service
+    lose goes to the one with the lowest emissions per MMBtu of service that year, so
+    their shares keep their sum. If none has known emissions, nothing changes.
+    Years are columns until the end; all steps work on one shuffle by service.
+    """
+    settings = inputs.settings
+    years = range(settings.base_year, settings.horizon_end + 1)
+
+    def by_year(rows: DataFrame, keys: list[str], value: Column, how, name: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(*(how(F.when((F.col("year") == y) & _finite(value), value)).alias(f"{name}_{y}") for y in years))
+
+    item = ["service_demand", "technology", "fuel_type"]
+    share = F.col("starting_share")
+    items = start_share.groupBy("workbook_id", *item).agg(
+        F.coalesce(F.sum(F.when(_finite(share), share)), F.lit(0.0)).alias(f"share_{years[0]}"))
+    efficiency, lifetime = F.col("tech_efficiency"), F.col("lifetime")
+    efficiencies = by_year(inputs["tech_efficiency_series"].filter(efficiency > 0), ["workbook_id", "technology"], efficiency, F.min, "efficiency")
+    lifetimes = inputs["stock_turnover"].filter((lifetime > 0) & ~F.isnan(lifetime)).groupBy("workbook_id", "technology").agg(
+        F.greatest(F.min(lifetime), F.lit(1.0)).alias("lifetime"))
+    growth = by_year(growth_by_year(inputs).filter("growth_share between 0 and 1"), ["workbook_id"], F.col("growth_share"), F.max, "growth")
+    needs = by_year(allocation, ["workbook_id", "service_demand"], F.col("service_need_by_fuel"), F.sum, "need")
+
+    state = items.join(growth, "workbook_id", "left").join(
+        bounded_broadcast(factors.select("fuel_type", "emissions_factor")), "fuel_type", "left")
+    for facts, key in ((efficiencies, "technology"), (lifetimes, "technology"), (needs, "service_demand")):
+        state = null_safe_join(state, facts, [key], "left", exact=["workbook_id"])
+    service = Window.partitionBy("workbook_id", "service_demand")
+    state = state.withColumns({f"intensity_{y}": F.col("emissions_factor") / F.col(f"efficiency_{y}") for y in years})
+    place = {y: F.when(F.col(f"intensity_{y}").isNotNull(), F.struct(f"intensity_{y}", "technology", "fuel_type")) for y in years}
+    state = state.withColumns({f"cleanest_{y}": F.min(place[y]).over(service) for y in years[1:]})
+    for y in years[1:]:
+        before, cleanest = F.col(f"share_{y - 1}"), F.col(f"cleanest_{y}")
+        kept = before * (1 - F.coalesce(1 / lifetime, F.lit(0.0))) * (1 - F.coalesce(f"growth_{y}", F.lit(0.0)))
+        # nulls inside the structs compare as equal
+        gained = F.when(place[y] == cleanest, F.sum(before - kept).over(service)).otherwise(0.0)
+        state = state.withColumn(f"share_{y}", F.when(cleanest.isNull(), before).otherwise(kept + gained))
+    rows = F.explode(F.array(*(F.struct(
+        F.lit(y).alias("year"), F.col(f"share_{y}").alias("share"),
+        (F.col(f"share_{y}") * F.coalesce(f"need_{y}", F.lit(0.0)) * F.col(f"intensity_{y}")).alias("emissions")) for y in years)))
+    return state.select("workbook_id", *item, rows.alias("of")).select("workbook_id", *item, "of.*")

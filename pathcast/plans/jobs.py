@@ -1,16 +1,19 @@
 """Whole jobs that store their results: ingest, baseline forecast, scenario forecast and the planning run.
 
-Every stored table is written with dynamic partition overwrite, partitioned by
-``workbook_id``: a rerun, or a restart after a stop, replaces exactly the
-partitions it produces, so no workbook appears twice. A write job commits
-atomically (tasks write to a staging area; the job commit moves the files), so
-a stopped write leaves no half-written workbook. Each stage reads the previous
-stage's stored tables, which also cuts the lineage of the long check plans.
+Every run writes its tables to a folder of its own, partitioned by ``workbook_id``,
+and is listed as complete by one last small write. So a workbook that changed its
+status, or lost a table, is only where the latest run put it, and a run that stops
+leaves the one before as it was. Each stage reads the previous stage's stored
+tables, which also cuts the lineage of the long check plans. Old runs stay; remove
+them when nobody reads them.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +26,13 @@ from pathcast.plans.workbooks import ModelSettings, WorkbookLoad
 
 
 def write_by_workbook(df: DataFrame, path: str, extra_partitions: tuple[str, ...] = ()) -> None:
-    """Replace the workbook partitions ``df`` covers, leaving the others in place.
+    """Write a new table, partitioned by workbook.
 
     The ``rebalance`` hint lets adaptive execution pack small workbooks into few
     files and split a very large workbook over several tasks before the write.
     """
     balanced = df.hint("rebalance", *extra_partitions, "workbook_id")
-    (balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*extra_partitions, "workbook_id").parquet(path))
+    balanced.write.partitionBy(*extra_partitions, "workbook_id").parquet(path)
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -44,7 +46,7 @@ def read_stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
 
 
 class JobLayout:
-    """Folder layout of one planning run under a shared output folder."""
+    """Folder layout of a job, or of one of its runs, under a shared output folder."""
 
     def __init__(self, root: str):
         self.root = root
@@ -52,6 +54,19 @@ class JobLayout:
     def path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
 
+    @contextmanager
+    def new_run(self, spark: SparkSession) -> Iterator[JobLayout]:
+        """A fresh folder for one run, listed as complete if nothing fails inside the block."""
+        name = uuid.uuid4().hex
+        yield JobLayout(self.path(name))
+        spark.range(1).select(F.lit(name).alias("name"), F.current_timestamp().alias("completed_at")).coalesce(
+            1).write.mode("append").parquet(self.path("runs"))
+
+    def latest_run(self, spark: SparkSession) -> JobLayout:
+        """The last complete run."""
+        runs = spark.read.parquet(self.path("runs"))
+        return JobLayout(self.path(runs.orderBy(F.desc("completed_at"), "name").first()["name"]))
+
 
 # ---------------------------------------------------------------------- ingest
 def ingest_workbooks(spark: SparkSession, cells: DataFrame, layout: JobLayout,

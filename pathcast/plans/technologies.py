@@ -16,6 +16,15 @@ def households_by_year(inputs: ModelInputs) -> DataFrame:
         clean_sum(F.col("stock_value")).alias("households"))
 
 
+def growth_by_year(inputs: ModelInputs) -> DataFrame:
+    """``(workbook_id, year, growth_share)``: new households as a share of all; null if either year has none."""
+    households = households_by_year(inputs)
+    before = households.select("workbook_id", (F.col("year") + 1).alias("year"), F.col("households").alias("before"))
+    return households.join(before, ["workbook_id", "year"]).select("workbook_id", "year", F.when(
+        (F.col("households") != 0) & (F.col("before") != 0),
+        (F.col("households") - F.col("before")) / F.col("households")).alias("growth_share"))
+
+
 def adoption_headroom(scenarios: DataFrame, inputs: ModelInputs) -> DataFrame:
     """Each scenario row's yearly increase against what turnover and new households allow.
 
@@ -25,11 +34,6 @@ def adoption_headroom(scenarios: DataFrame, inputs: ModelInputs) -> DataFrame:
     A part that cannot be computed is null, and so is the headroom.
     """
     settings = inputs.settings
-    households = households_by_year(inputs)
-    before = households.select("workbook_id", (F.col("year") + 1).alias("year"), F.col("households").alias("before"))
-    growth = households.join(before, ["workbook_id", "year"]).select("workbook_id", "year", F.when(
-        (F.col("households") != 0) & (F.col("before") != 0),
-        (F.col("households") - F.col("before")) / F.col("households")).alias("growth_share"))
     turnover = inputs["stock_turnover"].filter("lifetime > 0").groupBy("workbook_id", "technology").agg(
         (1 / F.min("lifetime")).alias("turnover_share"))
     years = F.explode(F.sequence(F.lit(settings.base_year + 1), F.lit(settings.horizon_end))) \
@@ -37,7 +41,8 @@ def adoption_headroom(scenarios: DataFrame, inputs: ModelInputs) -> DataFrame:
     return (
         scenarios.join(inputs.loaded_workbooks, "workbook_id", "left_semi")
         .select("scenario_id", "workbook_id", "technology", "annual_increase", years.alias("year"))
-        .join(turnover, ["workbook_id", "technology"], "left").join(growth, ["workbook_id", "year"], "left")
+        .join(turnover, ["workbook_id", "technology"], "left").join(
+            growth_by_year(inputs), ["workbook_id", "year"], "left")
         .select("scenario_id", "workbook_id", "technology", "year", "annual_increase", "turnover_share", "growth_share",
                 (F.col("turnover_share") + F.col("growth_share") - F.col("annual_increase")).alias("headroom"))
     )

@@ -223,13 +223,12 @@ def unpivot_years(spark, folder, settings=ModelSettings()):
 def load_validation_report(spark, folder, settings=ModelSettings()):
     """Load status per workbook; the cells of failing workbooks are stored in quarantine with their status."""
     p = Planning(spark, folder, settings)
-    layout = p.layout("load_validation_report")
     status = p.load.load_status
-    J.write_table(status, layout.path("load_status"))
-    stored = J.read_stored(spark, layout.path("load_status"), status)
-    failing = stored.filter(F.col("status") != "ok")
-    J.write_by_workbook(p.cells.join(failing.select("workbook_id", "status"), "workbook_id"),
-                        layout.path("quarantine"))
+    with p.layout("load_validation_report").new_run(spark) as run:
+        J.write_table(status, run.path("load_status"))
+        stored = J.read_stored(spark, run.path("load_status"), status)
+        failing = stored.filter(F.col("status") != "ok")
+        J.write_by_workbook(p.cells.join(failing.select("workbook_id", "status"), "workbook_id"), run.path("quarantine"))
     return stored
 
 
@@ -336,7 +335,8 @@ def check_unique_keys(spark, folder, settings=ModelSettings()):
 def baseline_forecast(spark, folder, settings=ModelSettings()):
     """Check, compute and store the baseline of every loaded workbook; returns stored annual emissions."""
     p = Planning(spark, folder, settings)
-    return J.forecast_baseline(spark, p.inputs, p.factors, p.layout("baseline_forecast"))
+    with p.layout("baseline_forecast").new_run(spark) as run:
+        return J.forecast_baseline(spark, p.inputs, p.factors, run)
 
 
 def emissions_change_vs_base_year(spark, folder, settings=ModelSettings()):
@@ -362,9 +362,9 @@ def consumption_wide_export(spark, folder, settings=ModelSettings()):
     wide = p.computed_consumption.groupBy(*key).agg(*[
         F.first(F.when(F.col("year") == y, F.col("consumption_mmbtu")), ignorenulls=True).alias(str(y))
         for y in p.settings.horizon])
-    layout = p.layout("consumption_wide_export")
-    J.write_by_workbook(wide, layout.path("export"))
-    return J.read_stored(spark, layout.path("export"), wide).join(p.computed, "workbook_id", "left_semi")
+    with p.layout("consumption_wide_export").new_run(spark) as run:
+        J.write_by_workbook(wide, run.path("export"))
+    return J.read_stored(spark, run.path("export"), wide)
 
 
 def utility_emissions_ranking(spark, folder, settings=ModelSettings()):
@@ -425,9 +425,9 @@ def unknown_scenario_technologies(spark, folder, settings=ModelSettings()):
 def adoption_scenario_forecast(spark, folder, settings=ModelSettings()):
     """Check and run every scenario against its workbook's stored baseline; returns stored consumption."""
     p = Planning(spark, folder, settings)
-    layout = p.layout("adoption_scenario_forecast")
-    J.forecast_baseline(spark, p.inputs, p.factors, layout)
-    return J.forecast_scenarios(spark, p.inputs, p.scenarios, layout, p.settings)
+    with p.layout("adoption_scenario_forecast").new_run(spark) as run:
+        J.forecast_baseline(spark, p.inputs, p.factors, run)
+        return J.forecast_scenarios(spark, p.inputs, p.scenarios, run, p.settings)
 
 
 def scenario_emissions(spark, folder, settings=ModelSettings()):
@@ -480,6 +480,12 @@ def abatement_unit_cost(spark, folder, settings=ModelSettings()):
     return impact.abatement_unit_cost(p.inputs, p.computed, p.allocation, B.emissions_by_zone_fuel(p.consumption, p.factors), p.factors)
 
 
+def replacement_potential(spark, folder, settings=ModelSettings()):
+    """How far emissions could fall if worn-out equipment and new households always got the cleanest technology."""
+    p = Planning(spark, folder, settings)
+    return impact.replacement_potential(p.start_share.join(p.computed, "workbook_id", "left_semi"), p.allocation, p.inputs, p.factors)
+
+
 # -------------------------------------------------------------------- comparisons
 def horizon_comparison(spark, folder, settings=ModelSettings(), runs=C.DEFAULT_RUNS):
     """Emissions of the whole model under several (first year, last year, base year) runs.
@@ -540,7 +546,8 @@ def workbook_catalog(spark, folder, settings=ModelSettings()):
 def publish_plan_results(spark, folder, settings=ModelSettings(), strict=False):
     """Release each plan's baseline emissions from its best revision that passes every check."""
     p = Planning(spark, folder, settings)
-    emissions = J.forecast_baseline(spark, p.inputs, p.factors, p.layout("publish_plan_results"))
+    with p.layout("publish_plan_results").new_run(spark) as run:
+        emissions = J.forecast_baseline(spark, p.inputs, p.factors, run)
     released = publish.released_results(p.uploads, emissions).checkpoint()
     held = publish.held_back(p.uploads, released, p.run_status, R.validation_messages(p.load, p.run_status)).checkpoint()
     return publish.release(released, held, p.layout("publish_plan_results").path("plans"), strict)
@@ -562,21 +569,22 @@ def validation_messages(spark, folder, settings=ModelSettings()):
 def workbook_ingest(spark, folder, settings=ModelSettings()):
     """Load, check and store every landed workbook; returns the stored long rows of loaded workbooks."""
     p = Planning(spark, folder, settings)
-    return J.ingest_workbooks(spark, p.cells, p.layout("workbook_ingest"), p.settings)
+    with p.layout("workbook_ingest").new_run(spark) as run:
+        return J.ingest_workbooks(spark, p.cells, run, p.settings)
 
 
 def planning_run(spark, folder, settings=ModelSettings()):
     """Ingest, baseline and scenarios for every landed workbook, each stage from the previous one's tables."""
     p = Planning(spark, folder, settings)
-    layout = p.layout("planning_run")
-    J.ingest_workbooks(spark, p.cells, layout, p.settings)
-    inputs = J.stored_inputs(spark, layout, p.settings)
-    J.forecast_baseline(spark, inputs, p.factors, layout)
-    J.forecast_scenarios(spark, inputs, p.scenarios, layout, p.settings)
-    load_status = spark.read.parquet(layout.path("load_status"))
-    failures = spark.read.parquet(layout.path("baseline_skipped"))
-    ran = spark.read.parquet(layout.path("scenario_reasons")).filter(F.col("reason").isNull())
-    status = R.run_status(load_status.select("workbook_id", "status"), failures,
-                          ran.select("scenario_id", "workbook_id"))
-    J.write_table(status, layout.path("run_status"))
-    return J.read_stored(spark, layout.path("run_status"), status)
+    with p.layout("planning_run").new_run(spark) as run:
+        J.ingest_workbooks(spark, p.cells, run, p.settings)
+        inputs = J.stored_inputs(spark, run, p.settings)
+        J.forecast_baseline(spark, inputs, p.factors, run)
+        J.forecast_scenarios(spark, inputs, p.scenarios, run, p.settings)
+        load_status = spark.read.parquet(run.path("load_status"))
+        failures = spark.read.parquet(run.path("baseline_skipped"))
+        ran = spark.read.parquet(run.path("scenario_reasons")).filter(F.col("reason").isNull())
+        status = R.run_status(load_status.select("workbook_id", "status"), failures,
+                              ran.select("scenario_id", "workbook_id"))
+        J.write_table(status, run.path("run_status"))
+    return J.read_stored(spark, run.path("run_status"), status)
