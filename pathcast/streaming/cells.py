@@ -2,8 +2,9 @@
 
 Each micro-batch collapses its own repeats, then keeps only cell positions not
 already stored (an anti join against the stored table, restricted to the
-workbooks present in the batch so partition pruning reads only those folders)
-and appends them partitioned by workbook. Stream progress lives in the
+workbooks present in the batch) and appends them partitioned by workbook. The
+number of partitions is fixed, so a batch adds few files, however many workbooks
+it has. Stream progress lives in the
 checkpoint folder. A batch replayed after a stop finds its rows already
 stored and adds nothing, so the stored table never loses or doubles a cell.
 """
@@ -14,7 +15,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pathcast.sources.tables import CELL_SCHEMA, dedupe_cells
+from pathcast.sources.tables import CELL_SCHEMA, WORKBOOK_PARTITION, dedupe_cells, workbook_partition
 
 CELL_KEY = ["workbook_id", "sheet", "row_num", "col_num"]
 
@@ -33,10 +34,11 @@ def append_new_cells(spark: SparkSession, batch: DataFrame, path: str) -> None:
     """Append the cell positions of ``batch`` that the table at ``path`` does not hold yet."""
     fresh = dedupe_cells(batch)
     if _exists(spark, path):
-        workbooks = fresh.select("workbook_id").distinct()
+        workbooks = batch.select("workbook_id").distinct()
         stored = read_cell_table(spark, path).select(*CELL_KEY).join(workbooks, "workbook_id", "left_semi")
         fresh = fresh.join(stored, CELL_KEY, "left_anti")
-    fresh.select(*CELL_SCHEMA.fieldNames()).write.mode("append").partitionBy("workbook_id").parquet(path)
+    fresh.select(*CELL_SCHEMA.fieldNames(), workbook_partition().alias(WORKBOOK_PARTITION)).hint(
+        "rebalance", WORKBOOK_PARTITION).write.mode("append").partitionBy(WORKBOOK_PARTITION).parquet(path)
 
 
 def stream_cells(spark: SparkSession, source: str, table_path: str, checkpoint_path: str,

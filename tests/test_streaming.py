@@ -9,8 +9,8 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from pathcast.plans.uploads import current_revisions, distinct_uploads
-from pathcast.sources.tables import dedupe_cells
-from pathcast.streaming.cells import stream_cells
+from pathcast.sources.tables import WORKBOOK_PARTITIONS, dedupe_cells
+from pathcast.streaming.cells import append_new_cells, read_cell_table, stream_cells
 from pathcast.streaming.plans import stream_current_plans, upsert_current_plans
 from test_uploads import made_up_uploads
 from workbook_fixtures import UPLOAD_TYPES, golden_sheets, sheet_cells, write_tables
@@ -56,6 +56,16 @@ def test_upload_stream_with_restart(spark, scratch):
     assert rows(final) == rows(current_revisions(distinct_uploads(spark.createDataFrame(frame))))
 
 
+def test_batch_of_many_workbooks_adds_few_files(spark, scratch):
+    path = os.path.join(scratch, "cells")
+    cells = spark.range(300).selectExpr("id as workbook_id", "'Stock' as sheet", "1 as row_num", "1 as col_num",
+                                        "'made up' as cell_text", "cast(null as double) as cell_number")
+    for _ in range(2):
+        append_new_cells(spark, cells, path)
+    assert read_cell_table(spark, path).count() == 300
+    assert sum(name.endswith(".parquet") for _, _, names in os.walk(path) for name in names) <= WORKBOOK_PARTITIONS
+
+
 def test_cell_stream_with_restart(spark, scratch):
     cells = pd.DataFrame(sheet_cells(5001, golden_sheets()) * 2,
                          columns=["workbook_id", "sheet", "row_num", "col_num", "cell_text", "cell_number"]).astype(
