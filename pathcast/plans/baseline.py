@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathcast.functions.values import clean_sum, null_sum, ratio_or_null, safe_divide
-from pathcast.operators.relational import bounded_broadcast, null_safe_join, salted_join, tagged_union
+from pathcast.operators.relational import bounded_broadcast, deal, null_safe_join, salted_join, tagged_union
 from pathcast.plans.workbooks import ModelSettings
 
 RESIDENTIAL_STOCK = ModelSettings.stock_name
@@ -32,22 +32,25 @@ CONSUMPTION_KEY = ["workbook_id", "climate_zone", "year", "service_demand", "fue
 
 
 def _residential_stock(stock: DataFrame, stock_name: str) -> DataFrame:
-    return stock.filter(F.col("stock_name") == stock_name).select(
-        "workbook_id", "climate_zone", "year", "stock_name", F.col("stock_value").alias("stock_count"), "salts")
+    return deal(stock.filter(F.col("stock_name") == stock_name), "climate_zone").select(
+        "workbook_id", "salt", "climate_zone", "year", "stock_name", F.col("stock_value").alias("stock_count"), "salts")
 
 
 def _residential_scaling(scaling: DataFrame, stock_name: str) -> DataFrame:
-    return scaling.filter(F.col("stock_name") == stock_name).select(
-        "workbook_id", "climate_zone", "year", "demand", "service_demand", "scale")
+    return deal(scaling.filter(F.col("stock_name") == stock_name), "climate_zone").select(
+        "workbook_id", "salt", "climate_zone", "year", "demand", "service_demand", "scale")
 
 
 def service_need(stock: DataFrame, scaling: DataFrame, stock_name: str = RESIDENTIAL_STOCK) -> DataFrame:
-    """``total_service_need = stock_count x scale`` per zone, year and demand."""
-    joined = null_safe_join(_residential_stock(stock, stock_name), _residential_scaling(scaling, stock_name),
-                            ["climate_zone"], exact=["workbook_id", "year"])
+    """``total_service_need = stock_count x scale`` per zone, year and demand.
+
+    Rows are dealt by workbook and zone, and stay so for the steps that follow.
+    """
+    joined = null_safe_join(_residential_stock(stock, stock_name).hint("shuffle_hash"), _residential_scaling(scaling, stock_name),
+                            ["climate_zone"], exact=["workbook_id", "salt", "year"])
     return joined.select(
         "workbook_id", "climate_zone", "year", "demand", "service_demand", "stock_name", "stock_count",
-        "scale", (F.col("stock_count") * F.col("scale")).alias("total_service_need"), "salts")
+        "scale", (F.col("stock_count") * F.col("scale")).alias("total_service_need"), "salts", "salt")
 
 
 def _allocatable_need(need: DataFrame, excluded_demand: str) -> DataFrame:
@@ -66,7 +69,7 @@ def fuel_allocation(need: DataFrame, fuel_mix: DataFrame, excluded_demand: str =
     return joined.select(
         "workbook_id", "climate_zone", "year", "demand", "service_demand", "stock_name", "stock_count",
         "scale", "total_service_need", "fuel_type", "share",
-        (F.col("total_service_need") * F.col("share")).alias("service_need_by_fuel"), "salts")
+        (F.col("total_service_need") * F.col("share")).alias("service_need_by_fuel"), "salts", "salt")
 
 
 def fuel_consumption(allocation: DataFrame, efficiency: DataFrame) -> DataFrame:
@@ -74,7 +77,8 @@ def fuel_consumption(allocation: DataFrame, efficiency: DataFrame) -> DataFrame:
     eff = efficiency.select("workbook_id", "service_demand", "fuel_type", "year", "base_efficiency", "salts")
     joined = salted_join(allocation, eff, ["service_demand", "fuel_type"], ["workbook_id", "year"], "climate_zone")
     fuel_input = safe_divide(F.col("service_need_by_fuel"), F.col("base_efficiency"))
-    return joined.groupBy(*CONSUMPTION_KEY).agg(clean_sum(fuel_input).alias("consumption_mmbtu"))
+    # a zone has one salt, which spares the groups a shuffle
+    return joined.groupBy(*CONSUMPTION_KEY, "salt").agg(clean_sum(fuel_input).alias("consumption_mmbtu")).drop("salt")
 
 
 def _with_factor(consumption: DataFrame, factors: DataFrame) -> DataFrame:
@@ -138,16 +142,16 @@ def unmatched_join_rows(stock: DataFrame, scaling: DataFrame, fuel_mix: DataFram
     res_stock = _residential_stock(stock, stock_name)
     res_scaling = _residential_scaling(scaling, stock_name)
     zone_keys = ["climate_zone"]
-    stock_keys = res_stock.select("workbook_id", "year", "climate_zone").distinct()
-    scaling_keys = res_scaling.select("workbook_id", "year", "climate_zone").distinct()
+    stock_keys = res_stock.select("workbook_id", "salt", "year", "climate_zone").distinct()
+    scaling_keys = res_scaling.select("workbook_id", "salt", "year", "climate_zone").distinct()
     need = service_need(stock, scaling, stock_name)
     mix_keys = fuel_mix.select("workbook_id", "year", "service_demand", "salts").distinct()
     eff_keys = efficiency.select("workbook_id", "year", "service_demand", "fuel_type", "salts").distinct()
     steps = {
-        "stock_without_scaling": null_safe_join(res_stock, scaling_keys, zone_keys, "left_anti",
-                                                exact=["workbook_id", "year"]),
-        "scaling_without_stock": null_safe_join(res_scaling, stock_keys, zone_keys, "left_anti",
-                                                exact=["workbook_id", "year"]),
+        "stock_without_scaling": null_safe_join(res_stock, scaling_keys.hint("shuffle_hash"), zone_keys, "left_anti",
+                                                exact=["workbook_id", "salt", "year"]),
+        "scaling_without_stock": null_safe_join(res_scaling, stock_keys.hint("shuffle_hash"), zone_keys, "left_anti",
+                                                exact=["workbook_id", "salt", "year"]),
         "need_without_fuel_mix": salted_join(_allocatable_need(need, excluded_demand), mix_keys, ["service_demand"],
                                              ["workbook_id", "year"], "climate_zone", "left_anti"),
         "allocation_without_efficiency": salted_join(
@@ -165,7 +169,7 @@ def zone_service_need_share(need: DataFrame) -> DataFrame:
     a window, so a workbook with very many zones is never one window partition.
     """
     group = ["workbook_id", "year", "service_demand"]
-    zones = need.groupBy(*group, "climate_zone").agg(
+    zones = need.groupBy(*group, "climate_zone", "salt").agg(
         null_sum(F.col("total_service_need")).alias("zone_need"), F.max("salts").alias("salts"))
     totals = zones.groupBy(*group).agg(F.sum("zone_need").alias("__total"), F.max("salts").alias("salts"))
     joined = salted_join(zones, totals, ["service_demand"], ["workbook_id", "year"], "climate_zone")

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pathcast.operators.relational import deal
 from pathcast.plans import baseline as B
 from pathcast.plans import scenario as S
 from pathcast.plans.series import ModelInputs
@@ -113,7 +114,9 @@ def emissions_change_drivers(inputs: ModelInputs, factors: DataFrame, computed:
     settings = inputs.settings
     if settings.base_year == settings.horizon_end:
         raise ValueError("the horizon has no year after the base year")
-    moved = {name: _by_step(inputs[name], step, settings) for step, name in enumerate(DRIVERS, 1)}
+    # rows with zones are dealt before they are repeated for the steps
+    dealt = {name: deal(inputs[name], "climate_zone") if "climate_zone" in inputs[name].columns else inputs[name] for name in DRIVERS}
+    moved = {name: _by_step(dealt[name], step, settings) for step, name in enumerate(DRIVERS, 1)}
     consumption = B.baseline_consumption(ModelInputs(moved, inputs.loaded_workbooks, settings))
     by_step = B.annual_emissions(consumption, factors).join(computed, "workbook_id", "left_semi")
     at = [F.coalesce(F.max(F.when(F.col("year.step") == step, F.col("emissions"))), F.lit(0.0)).alias(f"e{step}")

@@ -54,15 +54,16 @@ def technology_energy(forecast: DataFrame, need: DataFrame, tech_efficiency: Dat
     """Service need and fuel input served by each scenario technology per zone and year.
 
     Need rows are dealt by zone over the tasks that their workbook has, as it may
-    have very many zones. Forecast rows without any need stay, with null zones.
+    have very many zones. Efficiencies are looked up before, once for all zones.
+    Forecast rows without any need stay, with null zones.
     """
     key = ["workbook_id", "year", "service_demand"]
-    need_cols = need.select(*key, "climate_zone", "total_service_need", "salts")
-    keyed = null_safe_join(forecast, need.select(*key, "salts").distinct(), ["service_demand"], "left", exact=["workbook_id", "year"])
+    need_cols = need.select(*key, "climate_zone", "total_service_need", "salts", "salt")
+    eff = tech_efficiency.select("workbook_id", "technology", "year", "tech_efficiency")
+    keyed = null_safe_join(forecast.join(eff, ["workbook_id", "technology", "year"], "left"), need.select(*key, "salts").distinct(),
+                           ["service_demand"], "left", exact=["workbook_id", "year"])
     matched = salted_join(need_cols, keyed.filter("salts is not null"), ["service_demand"], ["workbook_id", "year"], "climate_zone")
-    with_need = matched.unionByName(keyed.filter("salts is null").withColumn("salts", F.lit(1)), allowMissingColumns=True)
-    eff = tech_efficiency.select("workbook_id", "technology", "year", "tech_efficiency", "salts")
-    joined = salted_join(with_need, eff, [], ["workbook_id", "technology", "year"], "climate_zone", "left")
+    joined = matched.unionByName(keyed.filter("salts is null"), allowMissingColumns=True)
     tech_need = F.col("saturation") * F.col("total_service_need")
     return joined.select(
         "scenario_id", "workbook_id", "technology", "year", "sector", "service_demand", "fuel_type",

@@ -78,7 +78,7 @@ def identifier_headers() -> list[str]:
 
 
 def typed_series(long_rows: DataFrame, name: str) -> DataFrame:
-    """A typed series projected from long rows that carry an ``ids`` map (all years)."""
+    """A typed series projected from long rows that carry an ``ids`` struct (all years)."""
     spec = SERIES[name]
     rows = long_rows.filter(F.col("table_name") == spec.table_name)
     return rows.select(

@@ -103,7 +103,7 @@ def cell_number_at(cells: Column, col_num: Column) -> Column:
 PIECE_ROWS = 1 << 16
 
 # Cells of a workbook for each task that its largest joins are dealt to.
-CELLS_PER_SALT = 4_000_000
+CELLS_PER_SALT = 1_000_000
 
 SHEET_KEY = ["workbook_id", "sheet"]
 PIECE_KEY = [*SHEET_KEY, "piece"]
@@ -195,9 +195,12 @@ class WorkbookLoad:
             *PIECE_KEY, "row_num").agg(F.map_from_entries(F.collect_set(F.struct("col_num", cell))).alias("cells"))
 
     def _with_spec(self, rows: DataFrame, spec: DataFrame) -> DataFrame:
-        """Join row maps to the spec of their sheet, which each piece gets a copy of."""
+        """Join row maps to the spec of their sheet, which each piece gets a copy of.
+
+        Specs are looked up by hash, so the rows are not sorted for it.
+        """
         with_data = self.pieces.filter(F.col("last_row") > 1).select(*PIECE_KEY)
-        return rows.join(spec.join(with_data, SHEET_KEY), PIECE_KEY)
+        return rows.join(spec.join(with_data, SHEET_KEY).hint("shuffle_hash"), PIECE_KEY)
 
     def annual_rows(self, table_name: str | None = None) -> DataFrame:
         """Row maps of annual sheets, of one table if named.
@@ -436,14 +439,14 @@ class WorkbookLoad:
             *SHEET_KEY, "table_name", "value_name", "year_cols", "salts", *[f"__id{i}" for i in range(len(headers))])
 
     def long_from_spec(self, spec: DataFrame, headers: list[str], table_name: str | None = None) -> DataFrame:
-        """Long rows for the entries of ``spec``, each with its identifier cells as a map ``header -> text``.
+        """Long rows for the entries of ``spec``, each with its identifier cells as a struct of texts by header.
 
         ``table_name`` says that all entries are of this table, so that no other sheet is read.
         """
         pairs = []
         for i, h in enumerate(headers):
             pairs += [F.lit(h), cell_text_at(F.col("cells"), F.col(f"__id{i}"))]
-        ids = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,string>")
+        ids = F.named_struct(*pairs)
         return self._with_spec(self.annual_rows(table_name), spec).select(
             "workbook_id", "table_name", "sheet", "row_num", "value_name", "salts", "cells", ids.alias("ids"),
             F.inline("year_cols")).select(

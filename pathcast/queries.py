@@ -30,7 +30,7 @@ from pathcast.plans import technologies
 from pathcast.plans import uploads as U
 from pathcast.plans.series import ModelInputs
 from pathcast.plans.workbooks import ModelSettings, WorkbookLoad
-from pathcast.session import shared_dir
+from pathcast.session import set_join_conf, shared_dir
 from pathcast.sources import tables as T
 
 
@@ -42,6 +42,7 @@ class Planning:
         self.folder = folder
         self.settings = settings
         self.output_root = shared_dir(spark)
+        set_join_conf(spark)
 
     # inputs
     @cached_property
@@ -279,12 +280,12 @@ def series_year_over_year_change(spark, folder, settings=ModelSettings()):
 # ---------------------------------------------------------------------- baseline
 def service_need(spark, folder, settings=ModelSettings()):
     """Residential service need per zone, year and demand: stock times demand scaler."""
-    return Planning(spark, folder, settings).need.drop("salts")
+    return Planning(spark, folder, settings).need.drop("salts", "salt")
 
 
 def fuel_allocation(spark, folder, settings=ModelSettings()):
     """Service need split across fuels by the fuel mix, lighting demand left out."""
-    return Planning(spark, folder, settings).allocation.drop("salts")
+    return Planning(spark, folder, settings).allocation.drop("salts", "salt")
 
 
 def fuel_consumption(spark, folder, settings=ModelSettings()):

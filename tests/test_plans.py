@@ -5,6 +5,8 @@ import os
 import pytest
 
 from pathcast import queries as Q
+from pathcast.plans import baseline as B
+from pathcast.session import set_join_conf
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -36,3 +38,15 @@ def test_queries_push_their_filters_to_the_cells(spark, data_dir, name, pushed):
     plan = getattr(Q, name)(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().toString()
     for condition in pushed:
         assert condition in plan, (name, condition)
+
+
+def test_baseline_joins_keep_dealt_rows_in_place(spark):
+    set_join_conf(spark)
+    stock = spark.sql("select 1L workbook_id, 'Homes' stock_name, 'Z1' climate_zone, 2025 year, 2D stock_value, 3 salts")
+    scaling = spark.sql("select 1L workbook_id, 'Heat' demand, 'Heating' service_demand, 'Z1' climate_zone, 'Homes' stock_name, "
+                        "2025 year, 3D scale, 3 salts")
+    mix = spark.sql("select 1L workbook_id, 'Heating' service_demand, 'Gas' fuel_type, 2025 year, 0.5D share, 3 salts")
+    allocation = B.fuel_allocation(B.service_need(stock, scaling, "Homes"), mix)
+    consumption = B.fuel_consumption(allocation, mix.withColumnRenamed("share", "base_efficiency"))
+    assert "ENSURE_REQUIREMENTS" not in physical(consumption)
+    assert [r.consumption_mmbtu for r in consumption.collect()] == [6.0]
