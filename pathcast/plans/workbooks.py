@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pathcast.functions.values import cell_int, cell_value_text, normalize_name
+from pathcast.session import fit_partitions
 
 MANIFEST_SHEET = "Input_Params"
 MANIFEST_HEADERS = ("SheetName", "YrStartCol", "ValueName")
@@ -100,7 +101,7 @@ def cell_number_at(cells: Column, col_num: Column) -> Column:
 
 
 # Rows of a sheet, by row number, that form one piece. A task gets whole pieces.
-PIECE_ROWS = 1 << 16
+PIECE_ROWS = 1 << 14
 
 # Cells of a workbook for each task that its largest joins are dealt to.
 CELLS_PER_SALT = 1_000_000
@@ -143,9 +144,14 @@ class WorkbookLoad:
 
     @cached_property
     def pieces(self) -> DataFrame:
-        """Per piece of a sheet: its largest column and row number and its number of cells."""
-        return self.stored(self.source.groupBy(*SHEET_KEY, _piece(F.col("row_num"))).agg(
+        """Per piece of a sheet: its largest column and row number and its number of cells.
+
+        Later shuffles get as many partitions as this number of cells needs.
+        """
+        pieces = self.stored(self.source.groupBy(*SHEET_KEY, _piece(F.col("row_num"))).agg(
             F.max("col_num").alias("n_cols"), F.max("row_num").alias("last_row"), F.count("*").alias("n_cells")))
+        fit_partitions(pieces.sparkSession, pieces.agg(F.sum("n_cells")).first()[0] or 0)
+        return pieces
 
     @cached_property
     def extent(self) -> DataFrame:

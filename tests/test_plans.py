@@ -5,8 +5,11 @@ import os
 import pytest
 
 from pathcast import queries as Q
+from pathcast import session
 from pathcast.plans import baseline as B
+from pathcast.plans.workbooks import WorkbookLoad
 from pathcast.session import set_join_conf
+from pathcast.sources.tables import read_cells
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -50,3 +53,12 @@ def test_baseline_joins_keep_dealt_rows_in_place(spark):
     consumption = B.fuel_consumption(allocation, mix.withColumnRenamed("share", "base_efficiency"))
     assert "ENSURE_REQUIREMENTS" not in physical(consumption)
     assert [r.consumption_mmbtu for r in consumption.collect()] == [6.0]
+
+
+def test_shuffles_get_partitions_for_their_cells(spark, data_dir, monkeypatch):
+    cells = read_cells(spark, os.path.join(data_dir, "sf0.001"))
+    monkeypatch.setattr(session, "CELLS_PER_PARTITION", 1000)
+    WorkbookLoad(cells).pieces
+    partitions = int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum"))
+    session.fit_partitions(spark, 0)
+    assert partitions * 1000 >= cells.count() > 4000
