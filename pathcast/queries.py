@@ -343,7 +343,7 @@ def baseline_forecast(spark, folder, settings=ModelSettings()):
 def emissions_change_vs_base_year(spark, folder, settings=ModelSettings()):
     """Each computed workbook's emissions against its base-year emissions."""
     p = Planning(spark, folder, settings)
-    return B.emissions_change_vs_base_year(p.computed_emissions, p.settings.base_year)
+    return B.emissions_change_vs_base_year(p.computed_emissions.checkpoint(), p.settings.base_year)
 
 
 def statewide_consumption_by_fuel(spark, folder, settings=ModelSettings()):

@@ -62,3 +62,8 @@ def test_shuffles_get_partitions_for_their_cells(spark, data_dir, monkeypatch):
     partitions = int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum"))
     session.fit_partitions(spark, 0)
     assert partitions * 1000 >= cells.count() > 4000
+
+
+def test_emissions_change_reads_the_cells_once(spark, data_dir):
+    change = Q.emissions_change_vs_base_year(spark, os.path.join(data_dir, "sf0.001"))
+    assert "sheet_cells" not in physical(change)  # emissions are stored, not computed again for the base year
