@@ -194,11 +194,15 @@ class WorkbookLoad:
         """One row per sheet row, with a map ``col_num -> (text, number)`` of its cells.
 
         Cells are dealt by pieces, so that the rows can meet facts about their
-        sheet without being sent again.
+        sheet without being sent again. Copies of a cell are only looked for in rows
+        that have a column twice.
         """
         cell = F.struct(F.col("cell_text").alias("text"), F.col("cell_number").alias("number"))
-        return cells.withColumn("piece", _piece(F.col("row_num"))).repartition(*PIECE_KEY).groupBy(
-            *PIECE_KEY, "row_num").agg(F.map_from_entries(F.collect_set(F.struct("col_num", cell))).alias("cells"))
+        rows = cells.withColumn("piece", _piece(F.col("row_num"))).repartition(*PIECE_KEY).groupBy(
+            *PIECE_KEY, "row_num").agg(F.collect_list(F.struct("col_num", cell.alias("cell"))).alias("found"))
+        found = F.col("found")
+        once = F.size(F.array_distinct(found["col_num"])) == F.size(found)
+        return rows.select(*PIECE_KEY, "row_num", F.map_from_entries(F.when(once, found).otherwise(F.array_distinct(found))).alias("cells"))
 
     def _with_spec(self, rows: DataFrame, spec: DataFrame) -> DataFrame:
         """Join row maps to the spec of their sheet, which each piece gets a copy of.
@@ -216,8 +220,10 @@ class WorkbookLoad:
         """
         if table_name is None:
             return self._row_maps(self.data_cells.filter(~F.col("sheet").isin(MANIFEST_SHEET, *STATIC_SHEETS)))
+        sheet = F.col("sheet")
+        # most names need no change, and comparing is much cheaper than changing the name of every cell's sheet
         return self._row_maps(self.data_cells.filter(
-            F.col("sheet").startswith(table_name.split("_")[0]) & (normalize_name(F.col("sheet")) == table_name)))
+            sheet.startswith(table_name.split("_")[0]) & ((sheet == table_name) | (normalize_name(sheet) == table_name))))
 
     # --------------------------------------------------------------- manifest
     @cached_property
@@ -452,10 +458,11 @@ class WorkbookLoad:
         pairs = []
         for i, h in enumerate(headers):
             pairs += [F.lit(h), cell_text_at(F.col("cells"), F.col(f"__id{i}"))]
-        ids = F.named_struct(*pairs)
-        return self._with_spec(self.annual_rows(table_name), spec).select(
-            "workbook_id", "table_name", "sheet", "row_num", "value_name", "salts", "cells", ids.alias("ids"),
-            F.inline("year_cols")).select(
+        # identifiers are read once per row, before it is repeated for its years
+        rows = self._with_spec(self.annual_rows(table_name), spec).select(
+            "workbook_id", "table_name", "sheet", "row_num", "value_name", "salts", "cells", "year_cols", F.named_struct(*pairs).alias("ids"))
+        return rows.select(
+            "workbook_id", "table_name", "sheet", "row_num", "value_name", "salts", "cells", "ids", F.inline("year_cols")).select(
             "workbook_id", "table_name", "sheet", "row_num", "year",
             cell_number_at(F.col("cells"), F.col("col_num")).alias("value"), "value_name", "salts", "ids")
 

@@ -1,9 +1,20 @@
 """Putting sheets together from landed cells. All workbook content is made up for the tests."""
 
 from pathcast import queries as Q
+from workbook_fixtures import golden_sheets, sheet_cells, write_tables
+
+WORKBOOK = 9501
 
 
 def test_landed_cells_are_read_in_small_parts(spark, scratch):
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
     Q.Planning(spark, scratch)
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
+
+
+def test_copies_of_cells_change_nothing(spark, scratch):
+    cells = sheet_cells(WORKBOOK, golden_sheets())
+    once = Q.demand_scaling_series(spark, write_tables(f"{scratch}/once", cells))
+    copied = Q.demand_scaling_series(spark, write_tables(f"{scratch}/copied", cells + cells[::3] + cells[::7]))
+    assert once.count() > 0
+    assert sorted(map(str, copied.collect())) == sorted(map(str, once.collect()))
