@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +53,7 @@ TECH_CHARACTERISTICS = (
     {"starting_saturation": "Starting Saturation_percent"},
 )
 STOCK_TURNOVER = ("Stock_Turnover", {"technology": "Demand Technology"}, {"lifetime": "Lifetime"})
+STATIC = {"tech_characteristics": TECH_CHARACTERISTICS, "stock_turnover": STOCK_TURNOVER}
 
 
 def series_schema(name: str) -> T.StructType:
@@ -96,34 +99,64 @@ class ModelInputs:
     rows of one key. It is the same in all rows of a workbook.
     """
 
-    def __init__(self, tables: dict[str, DataFrame], loaded_workbooks: DataFrame, settings):
+    def __init__(self, tables: Mapping[str, DataFrame], loaded_workbooks: DataFrame, settings):
         self.tables = tables
         self.loaded_workbooks = loaded_workbooks
         self.settings = settings
 
     @classmethod
     def from_load(cls, load: WorkbookLoad, loaded: DataFrame | None = None) -> "ModelInputs":
-        """Every typed series from one stored identifier spec of the annual entries of ``loaded`` workbooks.
-
-        These are the load's own unless named.
-        """
+        """Every typed table of ``loaded`` workbooks, which are the load's own unless named."""
         loaded = load.loaded_workbooks if loaded is None else load.stored(loaded)
-        headers = identifier_headers()
-        names = [spec.table_name for spec in SERIES.values()]
-        entries = load.valid_entries.filter(F.col("table_name").isin(*names)).join(
-            loaded, "workbook_id", "left_semi")
-        spec = load.stored(load.identifier_spec(headers, entries))
-        tables = {}
-        for name, series_spec in SERIES.items():
-            entry_spec = spec.filter(F.col("table_name") == series_spec.table_name)
-            if series_spec.horizon_only:
-                settings = load.settings
-                entry_spec = entry_spec.withColumn(
-                    "year_cols", F.filter("year_cols", lambda c: settings.in_horizon(c["year"])))
-            tables[name] = typed_series(load.long_from_spec(entry_spec, headers, series_spec.table_name), name)
-        for name, (sheet, text, numbers) in {"tech_characteristics": TECH_CHARACTERISTICS, "stock_turnover": STOCK_TURNOVER}.items():
-            tables[name] = load.static_table(sheet, text, numbers, loaded_only=False).join(loaded, "workbook_id", "left_semi")
-        return cls(tables, loaded, load.settings)
+        return cls(LoadedTables(load, loaded), loaded, load.settings)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
+
+
+class LoadedTables(Mapping):
+    """Typed tables of a load, put together from cells when first asked for.
+
+    A model uses most series several times, for its checks and in several joins. So
+    series are stored as they are put together, and every use reads the stored rows.
+    The largest series is stored by itself, and all others in one pass over their sheets.
+    """
+
+    LARGEST = "demand_scaling_series"
+
+    def __init__(self, load: WorkbookLoad, loaded: DataFrame):
+        self.load = load
+        self.loaded = loaded
+
+    def __iter__(self):
+        return iter((*SERIES, *STATIC))
+
+    def __len__(self) -> int:
+        return len(SERIES) + len(STATIC)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name in STATIC:
+            return self.load.static_table(*STATIC[name], loaded_only=False).join(self.loaded, "workbook_id", "left_semi")
+        return self.largest if name == self.LARGEST else typed_series(self.others, name)
+
+    @cached_property
+    def largest(self) -> DataFrame:
+        return self.load.kept(typed_series(self._long_rows([self.LARGEST]), self.LARGEST))
+
+    @cached_property
+    def others(self) -> DataFrame:
+        rows = self._long_rows([name for name in SERIES if name != self.LARGEST])
+        return self.load.kept(rows.select("workbook_id", "table_name", "row_num", "year", "value", "salts", "ids"), "table_name")
+
+    def _long_rows(self, names: list[str]) -> DataFrame:
+        """Long rows of these series, with the years that each is read for."""
+        settings = self.load.settings
+        specs = [SERIES[name] for name in names]
+        headers = list(dict.fromkeys(header for spec in specs for header in spec.identifiers.values()))
+        all_years = [spec.table_name for spec in specs if not spec.horizon_only]
+        entries = self.load.valid_entries.filter(F.col("table_name").isin([spec.table_name for spec in specs])).join(
+            self.loaded, "workbook_id", "left_semi")
+        in_horizon = F.filter("year_cols", lambda c: settings.in_horizon(c["year"]))
+        entries = entries.withColumn("year_cols", F.when(F.col("table_name").isin(all_years), F.col("year_cols")).otherwise(in_horizon))
+        return self.load.long_from_spec(
+            self.load.identifier_spec(headers, entries), headers, [spec.table_name for spec in specs])

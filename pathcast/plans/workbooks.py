@@ -23,14 +23,17 @@ Sheets are therefore cut into pieces by row number, and cells are dealt by piece
 
 from __future__ import annotations
 
+import os
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pathcast.functions.values import cell_int, cell_value_text, normalize_name
-from pathcast.session import fit_partitions
+from pathcast.session import fit_partitions, shared_dir
 
 MANIFEST_SHEET = "Input_Params"
 MANIFEST_HEADERS = ("SheetName", "YrStartCol", "ValueName")
@@ -137,6 +140,13 @@ class WorkbookLoad:
         """Store a small table of facts (reliable checkpoint in the shared folder)."""
         return df.checkpoint(eager=True)
 
+    def kept(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Store a large table in a new shared folder, compressed, and read it from there."""
+        spark = rows.sparkSession
+        path = os.path.join(shared_dir(spark), "pathcast", "inputs", uuid.uuid4().hex)
+        rows.write.partitionBy(*partition_by).parquet(path)
+        return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
     # ------------------------------------------------------------------ cells
     @cached_property
     def data_cells(self) -> DataFrame:
@@ -212,18 +222,19 @@ class WorkbookLoad:
         with_data = self.pieces.filter(F.col("last_row") > 1).select(*PIECE_KEY)
         return rows.join(spec.join(with_data, SHEET_KEY).hint("shuffle_hash"), PIECE_KEY)
 
-    def annual_rows(self, table_name: str | None = None) -> DataFrame:
-        """Row maps of annual sheets, of one table if named.
+    def annual_rows(self, table_names: Sequence[str] = ()) -> DataFrame:
+        """Row maps of annual sheets, of these tables if named.
 
         A sheet's table name is its own name with white space as underscores, so both
         start alike up to the first underscore. This part of the filter reaches the scan.
         """
-        if table_name is None:
+        if not table_names:
             return self._row_maps(self.data_cells.filter(~F.col("sheet").isin(MANIFEST_SHEET, *STATIC_SHEETS)))
         sheet = F.col("sheet")
+        starts = reduce(Column.__or__, (sheet.startswith(start) for start in sorted({name.split("_")[0] for name in table_names})))
         # most names need no change, and comparing is much cheaper than changing the name of every cell's sheet
-        return self._row_maps(self.data_cells.filter(
-            sheet.startswith(table_name.split("_")[0]) & ((sheet == table_name) | (normalize_name(sheet) == table_name))))
+        named = F.when(sheet.isin(*REQUIRED_TABLES), sheet.isin(*table_names)).otherwise(normalize_name(sheet).isin(*table_names))
+        return self._row_maps(self.data_cells.filter(starts & named))
 
     # --------------------------------------------------------------- manifest
     @cached_property
@@ -450,16 +461,16 @@ class WorkbookLoad:
         return entries.join(index, ["workbook_id", "manifest_row"], "left").join(self.salts, "workbook_id").select(
             *SHEET_KEY, "table_name", "value_name", "year_cols", "salts", *[f"__id{i}" for i in range(len(headers))])
 
-    def long_from_spec(self, spec: DataFrame, headers: list[str], table_name: str | None = None) -> DataFrame:
+    def long_from_spec(self, spec: DataFrame, headers: list[str], table_names: Sequence[str] = ()) -> DataFrame:
         """Long rows for the entries of ``spec``, each with its identifier cells as a struct of texts by header.
 
-        ``table_name`` says that all entries are of this table, so that no other sheet is read.
+        ``table_names`` says that all entries are of these tables, so that no other sheet is read.
         """
         pairs = []
         for i, h in enumerate(headers):
             pairs += [F.lit(h), cell_text_at(F.col("cells"), F.col(f"__id{i}"))]
         # identifiers are read once per row, before it is repeated for its years
-        rows = self._with_spec(self.annual_rows(table_name), spec).select(
+        rows = self._with_spec(self.annual_rows(table_names), spec).select(
             "workbook_id", "table_name", "sheet", "row_num", "value_name", "salts", "cells", "year_cols", F.named_struct(*pairs).alias("ids"))
         return rows.select(
             "workbook_id", "table_name", "sheet", "row_num", "value_name", "salts", "cells", "ids", F.inline("year_cols")).select(
@@ -482,7 +493,7 @@ class WorkbookLoad:
             entries = entries.withColumn(
                 "year_cols", F.filter("year_cols", lambda c: s.in_horizon(c["year"])))
         headers = list(identifiers.values())
-        return self.long_from_spec(self.identifier_spec(headers, entries), headers, table_name).select(
+        return self.long_from_spec(self.identifier_spec(headers, entries), headers, [table_name]).select(
             "workbook_id", "row_num", *[F.col("ids")[h].alias(out) for out, h in identifiers.items()],
             "year", F.col("value").alias(value_column))
 

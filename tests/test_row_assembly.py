@@ -1,6 +1,7 @@
 """Putting sheets together from landed cells. All workbook content is made up for the tests."""
 
 from pathcast import queries as Q
+from pathcast.plans.series import SERIES
 from workbook_fixtures import golden_sheets, sheet_cells, write_tables
 
 WORKBOOK = 9501
@@ -18,3 +19,12 @@ def test_copies_of_cells_change_nothing(spark, scratch):
     copied = Q.demand_scaling_series(spark, write_tables(f"{scratch}/copied", cells + cells[::3] + cells[::7]))
     assert once.count() > 0
     assert sorted(map(str, copied.collect())) == sorted(map(str, once.collect()))
+
+
+def test_series_are_put_together_once(spark, scratch):
+    inputs = Q.Planning(spark, write_tables(scratch, sheet_cells(WORKBOOK, golden_sheets()))).inputs
+    for name in SERIES:
+        first, again = inputs[name], inputs[name]
+        assert first.count() > 0
+        assert not [path for path in first.inputFiles() if "sheet_cells" in path], name
+        assert sorted(first.inputFiles()) == sorted(again.inputFiles())
