@@ -26,15 +26,17 @@ from pathcast.plans.workbooks import ModelSettings, WorkbookLoad
 from pathcast.sources.tables import WORKBOOK_PARTITION, workbook_partition
 
 
-def write_by_workbook(df: DataFrame, path: str, extra_partitions: tuple[str, ...] = ()) -> None:
+def write_by_workbook(df: DataFrame, path: str, extra_partitions: tuple[str, ...] = (), in_place: bool = False) -> None:
     """Write a new table, partitioned by workbook.
 
     Workbooks share a fixed number of partitions, so that the number of files grows
     with the rows and not with the workbooks. The ``rebalance`` hint lets adaptive
-    execution split a large partition over several tasks before the write.
+    execution split a large partition over several tasks before the write. Rows read
+    from such a table are together already; ``in_place`` writes them without a shuffle.
     """
     keys = [*extra_partitions, WORKBOOK_PARTITION]
-    df.withColumn(WORKBOOK_PARTITION, workbook_partition()).hint("rebalance", *keys).write.partitionBy(*keys).parquet(path)
+    rows = df.withColumn(WORKBOOK_PARTITION, workbook_partition())
+    (rows if in_place else rows.hint("rebalance", *keys)).write.partitionBy(*keys).parquet(path)
 
 
 def write_workbook_folders(df: DataFrame, path: str) -> None:
@@ -105,7 +107,7 @@ def ingest_workbooks(spark: SparkSession, cells: DataFrame, layout: JobLayout,
 
     for name in SERIES:
         # Each typed table reads only its own table_name partition of the stored long rows.
-        write_by_workbook(typed_series(stored_long, name), layout.path("series", name))
+        write_by_workbook(typed_series(stored_long, name), layout.path("series", name), in_place=True)
     for sheet, text, numbers in (TECH_CHARACTERISTICS, STOCK_TURNOVER):
         typed = load.static_table(sheet, text, numbers, loaded_only=False).join(loaded, "workbook_id", "left_semi")
         write_by_workbook(typed, layout.path("static", sheet))

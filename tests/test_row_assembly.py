@@ -1,7 +1,10 @@
 """Putting sheets together from landed cells. All workbook content is made up for the tests."""
 
+from pyspark.sql import functions as F
+
 from pathcast import queries as Q
 from pathcast.plans import baseline as B
+from pathcast.plans import jobs as J
 from pathcast.plans.series import SERIES
 from workbook_fixtures import golden_sheets, sheet_cells, write_tables
 
@@ -41,3 +44,11 @@ def test_repeated_keys_are_exact(spark):
     found = B.check_unique_keys({"fuel_mix_series": series, "baseline_efficiency_series": series.limit(3),
                                  "stock_series": none, "demand_scaling_series": none})
     assert [tuple(r) for r in found.collect()] == [(1, "Baseline_Demand_Fuel_Mix", ["Cook", None], 2024, 2)]
+
+
+def test_rows_that_are_together_are_written_in_place(spark, scratch):
+    rows = spark.range(100).select((F.col("id") % 9).alias("workbook_id"), "id")
+    J.write_by_workbook(rows, f"{scratch}/first")
+    stored = J.read_stored(spark, f"{scratch}/first", rows)
+    J.write_by_workbook(stored, f"{scratch}/second", in_place=True)
+    assert sorted(J.read_stored(spark, f"{scratch}/second", rows).collect()) == sorted(rows.collect())
