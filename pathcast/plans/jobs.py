@@ -137,14 +137,16 @@ def stored_inputs(spark: SparkSession, layout: JobLayout,
 
 # -------------------------------------------------------------------- baseline
 def forecast_baseline(spark: SparkSession, inputs: ModelInputs, factors: DataFrame,
-                      layout: JobLayout) -> DataFrame:
+                      layout: JobLayout, failures: DataFrame | None = None) -> DataFrame:
     """Check each loaded workbook's baseline inputs, then store fuel consumption and annual emissions.
 
+    ``failures`` are those of the checks, if they are known already.
+
     Stored: ``baseline_skipped`` (workbook, failed check); ``fuel_consumption``
     and ``annual_emissions`` partitioned by workbook. Returns the stored
     emissions of the workbooks computed in this run.
     """
-    failures = B.baseline_failures(inputs)
+    failures = B.baseline_failures(inputs) if failures is None else failures
     write_table(failures, layout.path("baseline_skipped"))
     skipped = read_stored(spark, layout.path("baseline_skipped"), failures).select("workbook_id")
     computed = inputs.loaded_workbooks.join(skipped, "workbook_id", "left_anti")

@@ -84,7 +84,8 @@ class Planning:
 
     @cached_property
     def baseline_failures(self) -> DataFrame:
-        return B.baseline_failures(self.inputs)
+        # few rows, which most plans need more than once
+        return B.baseline_failures(self.inputs).checkpoint()
 
     @cached_property
     def computed(self) -> DataFrame:
@@ -548,7 +549,7 @@ def publish_plan_results(spark, folder, settings=ModelSettings(), strict=False):
     """Release each plan's baseline emissions from its best revision that passes every check."""
     p = Planning(spark, folder, settings)
     with p.layout("publish_plan_results").new_run(spark) as run:
-        emissions = J.forecast_baseline(spark, p.inputs, p.factors, run)
+        emissions = J.forecast_baseline(spark, p.inputs, p.factors, run, p.baseline_failures)
     released = publish.released_results(p.uploads, emissions).checkpoint()
     held = publish.held_back(p.uploads, released, p.run_status, R.validation_messages(p.load, p.run_status)).checkpoint()
     return publish.release(released, held, p.layout("publish_plan_results").path("plans"), strict)

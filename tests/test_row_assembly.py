@@ -52,3 +52,8 @@ def test_rows_that_are_together_are_written_in_place(spark, scratch):
     stored = J.read_stored(spark, f"{scratch}/first", rows)
     J.write_by_workbook(stored, f"{scratch}/second", in_place=True)
     assert sorted(J.read_stored(spark, f"{scratch}/second", rows).collect()) == sorted(rows.collect())
+
+
+def test_baseline_checks_run_once(spark, scratch):
+    failures = Q.Planning(spark, write_tables(scratch, sheet_cells(WORKBOOK, golden_sheets()))).baseline_failures
+    assert not failures.inputFiles()
